@@ -141,3 +141,122 @@ def multi_year_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     return summary.distinct_values(_t(spark, folder).declarations, "MONEDA")
+
+
+# ---- products -------------------------------------------------------------------------------
+from tradeflow.plans import importers as _imp  # noqa: E402
+from tradeflow.plans import lookups as _lk  # noqa: E402
+from tradeflow.plans import products as _prod  # noqa: E402
+from tradeflow.sources import dims as _dims  # noqa: E402
+
+
+def product_text(spark: SparkSession, folder: str) -> DataFrame:
+    return _prod.product_texts(_t(spark, folder).declarations)
+
+
+def unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    return _prod.unit_prices(_t(spark, folder).declarations)
+
+
+def strip_accents(spark: SparkSession, folder: str) -> DataFrame:
+    return _prod.plain_names(_t(spark, folder).declarations)
+
+
+def top_products_freq(spark: SparkSession, folder: str) -> DataFrame:
+    return _prod.top_products_by_lines(_t(spark, folder).declarations)
+
+
+def top_products_value(spark: SparkSession, folder: str) -> DataFrame:
+    return _prod.top_products_by_value(_t(spark, folder).declarations)
+
+
+def top_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _prod.top_transactions(t.declarations, t.dictionary, t.registry_raw)
+
+
+def industry_label(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _prod.industry_label(t.declarations, t.read("industry_headings"))
+
+
+# ---- importers ------------------------------------------------------------------------------
+
+def registry_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder).registry
+
+
+def importer_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _imp.importer_names(t.declarations, t.registry)
+
+
+def matched_importers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _imp.matched_importers(t.declarations, t.registry)
+
+
+def matched_importer_count(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _imp.matched_importer_count(t.declarations, t.registry)
+
+
+def registry_search(spark: SparkSession, folder: str) -> DataFrame:
+    return _imp.registry_search(_t(spark, folder).registry, "0012")
+
+
+def share_by_importer(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _imp.share_by_importer(t.declarations, t.registry_raw)
+
+
+def importer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _imp.importer_concentration(t.declarations, t.registry_raw)
+
+
+def normalise_rut(spark: SparkSession, folder: str) -> DataFrame:
+    return _imp.normalised_ids(_t(spark, folder).declarations)
+
+
+# ---- dimensions and lookups -----------------------------------------------------------------
+
+def code_dictionary_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder).dictionary
+
+
+def dictionary_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return _dims.dictionary_refresh_merge(_t(spark, folder).read("code_glosses"))
+
+
+def hs_category_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder).hs
+
+
+def place_coordinates_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _dims.place_coordinates(t.read("comuna_places"), t.read("port_places"))
+
+
+def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _lk.decode_codes(t.declarations, t.dictionary)
+
+
+def decode_strict(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _lk.decode_codes(t.declarations, t.dictionary, strict=True)
+
+
+def decode_comuna_padded(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _lk.decode_comuna_padded(t.declarations, t.dictionary)
+
+
+def dict_reverse_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return _lk.dict_reverse_lookup(_t(spark, folder).dictionary, "PAIS", " quí ".strip())
+
+
+def hs_join(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _lk.hs_join(t.declarations, t.hs)

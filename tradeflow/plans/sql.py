@@ -45,9 +45,9 @@ L_CTE = f"WITH L AS ({DECLARATIONS_SQL}) "
 
 # Code dictionaries in use: last sheet row per (dictionary, trimmed code) of the workbook.
 DICTIONARY_SQL = (
-    "SELECT dict_name, code, arg_max(gloss, sheet_row) AS gloss FROM ("
-    "SELECT dict_name, trim(code) AS code, gloss, sheet_row FROM code_glosses "
-    "WHERE origin = 'book' AND trim(code) <> '') GROUP BY dict_name, code"
+    "SELECT dict_name, code, gloss FROM (SELECT dict_name, trim(code) AS code, gloss, "
+    "row_number() OVER (PARTITION BY dict_name, trim(code) ORDER BY sheet_row DESC) AS rn FROM code_glosses "
+    "WHERE origin = 'book' AND trim(code) <> '') t WHERE rn = 1"
 )
 
 HS_SQL = "SELECT substr(lpad(trim(chapter), 2, '0'), 1, 2) AS chapter, hs_description, section FROM hs_chapters"
