@@ -260,3 +260,97 @@ def dict_reverse_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def hs_join(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _lk.hs_join(t.declarations, t.hs)
+
+
+# ---- maps and flows -------------------------------------------------------------------------
+from tradeflow.plans import geo as _geo  # noqa: E402
+
+
+def comuna_map(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _geo.comuna_map(t.declarations, t.dictionary, t.read("comuna_places"))
+
+
+def port_volume_map(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _geo.port_volume_map(t.declarations, t.dictionary, t.read("port_places"))
+
+
+def port_flows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _geo.port_flows(t.declarations, t.dictionary)
+
+
+def port_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _geo.port_matrix(t.declarations, t.dictionary)
+
+
+# ---- searches -------------------------------------------------------------------------------
+import datetime as _dt  # noqa: E402
+
+from pyspark.sql import functions as _F  # noqa: E402
+
+from tradeflow.operators.filters import ImportFilter  # noqa: E402
+from tradeflow.plans import searches as _s  # noqa: E402
+
+
+def filter_tariff_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    return _s.search(_t(spark, folder).declarations, ImportFilter(tariff_prefixes="01, 4 ,,"))
+
+
+def filter_importer(spark: SparkSession, folder: str) -> DataFrame:
+    return _s.search(_t(spark, folder).declarations, ImportFilter(importer="6000001, 59871204"))
+
+
+def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    flt = ImportFilter(date_from=(1, 3, 2019), date_to=(31, 8, 2020))
+    return _s.search(_t(spark, folder).declarations, flt)
+
+
+def filter_product_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return _s.search(_t(spark, folder).declarations, ImportFilter(product="zor, ÑA ,"))
+
+
+def filter_origin_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _s.lookup_search(t.declarations, t.dictionary, "PA_ORIG", "quil, 999")
+
+
+def filter_acquisition_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _s.lookup_search(t.declarations, t.dictionary, "PA_ADQ", "ña, 64")
+
+
+def filter_comuna_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _s.lookup_search(t.declarations, t.dictionary, "CODCOMUN", "tequi")
+
+
+def filter_section_hs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _s.section_search(t.declarations, t.hs, ["Textiles", "Base metals"])
+
+
+def drill_down_filter(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    value = _s.drill_value_of(t.dictionary, "TRANSPORTE", "4")
+    return _s.drill_search(t.declarations, t.dictionary, "VIA_TRAN", value)
+
+
+def filter_combined(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    flt = ImportFilter(tariff_prefixes="84,85", importer="5987",
+                       date_from=_dt.date(2020, 1, 1), date_to=_dt.date(2025, 12, 31),
+                       product="o", origin="999, ve")
+    return _s.search(t.declarations, flt, t.dictionary, t.hs)
+
+
+def raw_select(spark: SparkSession, folder: str) -> DataFrame:
+    return _s.raw_select(_t(spark, folder).declarations, _F.col("VIA_TRAN") == "4",
+                         ["DD", "ARANC_NAC", "NUM_UNICO_IMPORTADOR", "CIF_ITEM", "CANT_MERC"])
+
+
+def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    flt = ImportFilter(tariff_prefixes="84", date_from=_dt.date(2024, 1, 1), date_to=_dt.date(2024, 12, 31))
+    return summary.row_count(flt.apply(_t(spark, folder).declarations))
