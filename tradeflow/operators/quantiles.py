@@ -84,7 +84,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
                             F.col(f"_k0{i}").alias("k0"), F.col(f"_k1{i}").alias("k1"),
                             F.col(f"_f{i}").alias("frac")))
             for i in range(len(qs))])).alias("_b")).where(F.col("_b").isNotNull())
-    w = Window.partitionBy(*gkeys, "_b.qi").orderBy("_x")
+    w = Window.partitionBy(*gkeys, "qi").orderBy("_x")
     ranked = inside.select(*gkeys, "_x", "_b.*").withColumn(
         "_rank", F.col("below") + F.row_number().over(w) - 1)
     picked = ranked.where((F.col("_rank") == F.col("k0")) | (F.col("_rank") == F.col("k1")))

@@ -354,3 +354,34 @@ def raw_select(spark: SparkSession, folder: str) -> DataFrame:
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     flt = ImportFilter(tariff_prefixes="84", date_from=_dt.date(2024, 1, 1), date_to=_dt.date(2024, 12, 31))
     return summary.row_count(flt.apply(_t(spark, folder).declarations))
+
+
+# ---- distributions --------------------------------------------------------------------------
+from tradeflow.plans import distributions as _dist  # noqa: E402
+
+
+def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return _dist.price_histogram(_t(spark, folder).declarations, top=5000)
+
+
+def price_histogram_full(spark: SparkSession, folder: str) -> DataFrame:
+    return _dist.price_histogram(_t(spark, folder).declarations, top=None)
+
+
+def price_box_origin(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _dist.price_box_origin(t.declarations, t.dictionary, top_prices=10000)
+
+
+def price_box_origin_full(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _dist.price_box_origin(t.declarations, t.dictionary, top_prices=None)
+
+
+def dispatch_days(spark: SparkSession, folder: str) -> DataFrame:
+    return _dist.dispatch_days(_t(spark, folder).declarations)
+
+
+def unit_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _dist.unit_price_quantiles_approx(t.declarations, t.dictionary)
