@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions import file_year, normalise_dd, null_if_token, parse_amount
-from tradeflow.schema import AMOUNT_COLUMNS, LINE_COLUMNS
+from tradeflow.functions import null_if_token, parse_amount
+from tradeflow.functions.numbers import PLAIN_DECIMAL
+from tradeflow.schema import AMOUNT_COLUMNS, LINE_COLUMNS, NULL_TOKENS
 
+_TOKENS = ", ".join("'" + t.replace("'", "\\'") + "'" for t in NULL_TOKENS)
 
-def _clean(c: str):
-    v = null_if_token(F.col(c))
+
+def _token_sql(c: str) -> str:
+    return f"CASE WHEN `{c}` IN ({_TOKENS}) THEN NULL ELSE `{c}` END"
+
+
+def clean_sql(c: str) -> str:
+    """Spark SQL text normalising one raw text column (see ``declarations``)."""
+    v = _token_sql(c)
     if c in AMOUNT_COLUMNS:
-        return parse_amount(v)
+        d = f"replace({v}, ',', '.')"
+        return f"CASE WHEN {d} RLIKE '{PLAIN_DECIMAL}' THEN try_cast({d} AS DOUBLE) END AS `{c}`"
     if c == "DD":
-        return normalise_dd(v)
-    return v
+        p = f"lpad({v}, 8, '0')"
+        return f"CASE WHEN {p} RLIKE '^[0-9]{{8}}$' AND {p} <> '00000000' THEN {p} END AS `DD`"
+    return f"{v} AS `{c}`"
 
 
 def declarations(lines: DataFrame) -> DataFrame:
@@ -27,17 +37,19 @@ def declarations(lines: DataFrame) -> DataFrame:
       impossible days; ``ano`` is the integer of its characters 5-8;
     * ``file_year`` is the first run of four digits in the file name.
 
-    One output row per input row: nothing is dropped or de-duplicated.  All
-    expressions are built-ins, so the projection stays in whole-stage codegen
-    and Catalyst prunes the columns a report does not use.
+    One output row per input row: nothing is dropped or de-duplicated.  The
+    projection is handed to Spark as one SQL select list (built-in functions
+    only), so it is analysed once, stays in whole-stage codegen, and Catalyst
+    prunes the columns a report does not use.
     """
     present = set(lines.columns)
-    cleaned = [(_clean(c) if c in present else F.lit(None).cast(
-        "double" if c in AMOUNT_COLUMNS else "string")).alias(c) for c in LINE_COLUMNS]
-    base = lines.select("src_file", "src_mtime", file_year(F.col("src_file")).alias("file_year"), *cleaned)
-    return (base
-            .withColumn("fecha", F.try_to_date(F.col("DD"), "ddMMyyyy"))
-            .withColumn("ano", F.substring("DD", 5, 4).try_cast("int")))
+    cols = [clean_sql(c) if c in present else
+            f"CAST(NULL AS {'DOUBLE' if c in AMOUNT_COLUMNS else 'STRING'}) AS `{c}`" for c in LINE_COLUMNS]
+    base = lines.selectExpr(
+        "src_file", "src_mtime",
+        "try_cast(nullif(regexp_extract(src_file, '([0-9]{4})', 1), '') AS INT) AS file_year",
+        *cols)
+    return base.selectExpr("*", "try_to_date(DD, 'ddMMyyyy') AS fecha", "try_cast(substring(DD, 5, 4) AS INT) AS ano")
 
 
 def amount_rejects(lines: DataFrame) -> DataFrame:

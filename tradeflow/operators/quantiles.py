@@ -23,18 +23,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.operators.joins import small_side
-from tradeflow.session import materialize
+
 
 DEFAULT_ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None,
-                    names: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    names: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
+                    max_groups: int | None = None) -> DataFrame:
     """One row per group of ``keys`` (one row overall when empty) with column ``names[i]`` = q_i quantile.
 
     Quantiles use linear interpolation at the 0-based position (n - 1)·q of the
     n sorted non-null values.  Groups without values are absent.
+
+    The per-group statistics (one row per group) are broadcast back to the rows
+    when their count is proven small: always without ``keys``, or when the
+    caller passes ``max_groups`` (e.g. the groups are a top-k).  Otherwise they
+    are joined on the keys without a hint; AQE then broadcasts them at runtime
+    or splits a skewed group's partition.
     """
     keys = list(keys or [])
     names = names or [f"q{i}" for i in range(len(qs))]
@@ -57,11 +63,13 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
         per_q += [F.col("_lo")[i].alias(f"_l{i}"), F.col("_hi")[i].alias(f"_h{i}"),
                   F.floor(pos).cast("long").alias(f"_k0{i}"), F.ceil(pos).cast("long").alias(f"_k1{i}"),
                   (pos - F.floor(pos)).alias(f"_f{i}")]
-    stats = materialize(stats.select(*gkeys, "_n", "_min", "_max", *per_q))
+    stats = stats.select(*gkeys, "_n", "_min", "_max", *per_q)
+
+    def bounded(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if (not keys or max_groups) else d
 
     # Pass 2: prove each bracket holds ranks k0..k1, else widen it to the whole group.
-    sized_stats = small_side(stats)
-    with_b = data.join(sized_stats, gkeys)
+    with_b = data.join(bounded(stats), gkeys)
     counts = with_b.groupBy(*gkeys).agg(*[
         agg for i in range(len(qs)) for agg in (
             F.count_if(F.col("_x") < F.col(f"_l{i}")).alias(f"_below{i}"),
@@ -74,10 +82,10 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
                   F.when(ok, F.col(f"_h{i}")).otherwise(F.col("_max")).alias(f"_H{i}"),
                   F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_B{i}"),
                   F.col(f"_k0{i}"), F.col(f"_k1{i}"), F.col(f"_f{i}")]
-    brackets = materialize(checked.select(*final))
+    brackets = checked.select(*final)
 
     # Pass 3: rank only the rows inside a bracket.
-    inside = data.join(small_side(brackets), gkeys).select(
+    inside = data.join(bounded(brackets), gkeys).select(
         *gkeys, "_x", F.explode(F.array(*[
             F.when((F.col("_x") >= F.col(f"_L{i}")) & (F.col("_x") <= F.col(f"_H{i}")),
                    F.struct(F.lit(i).alias("qi"), F.col(f"_B{i}").alias("below"),
@@ -106,10 +114,14 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
     """
     x = F.col(value)
     vals = df.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    span = vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    # The span is one aggregate row; its two numbers enter the bin expression as literals.
+    span = vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return vals.select(F.lit(1).alias("bin"), F.lit(0.0).alias("bin_lo"), F.lit(0.0).alias("bin_hi"),
+                           F.lit(0).cast("long").alias("n")).where(F.lit(False))
+    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
     w = (hi - lo) / F.lit(bins)
-    b = F.when(hi == lo, F.lit(1)).otherwise(
+    b = F.lit(1) if span["lo"] == span["hi"] else (
         F.least(F.lit(bins), (F.lit(1) + F.floor((F.col("_x") - lo) / w)).cast("int")))
     counted = vals.select(b.cast("int").alias("bin")).groupBy("bin").agg(F.count("*").alias("n"))
     return counted.select(

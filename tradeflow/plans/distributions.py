@@ -14,6 +14,7 @@ from tradeflow.functions import parse_ddmmyyyy, ratio
 from tradeflow.operators.decode import decode
 from tradeflow.operators.joins import small_side
 from tradeflow.operators.quantiles import equal_width_histogram, exact_quantiles
+from tradeflow.session import materialize
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
 
 BINS = 50
@@ -26,8 +27,11 @@ def _positive_prices(decl: DataFrame) -> DataFrame:
 
 
 def _below_p99(prices: DataFrame) -> DataFrame:
-    p99 = exact_quantiles(prices, "price", [0.99], names=["p99"])
-    return prices.where(F.col("price") < p99.scalar())
+    """Prices strictly below their exact 0.99-quantile (one aggregate row, applied as a literal)."""
+    p99 = exact_quantiles(prices, "price", [0.99], names=["p99"]).first()
+    if p99 is None:
+        return prices.where(F.lit(False))
+    return prices.where(F.col("price") < F.lit(p99["p99"]))
 
 
 def price_histogram(decl: DataFrame, top: int | None = 5000, bins: int = BINS) -> DataFrame:
@@ -38,7 +42,8 @@ def price_histogram(decl: DataFrame, top: int | None = 5000, bins: int = BINS) -
     """
     prices = _positive_prices(decl)
     if top:
-        prices = prices.orderBy(F.desc("price")).limit(top)
+        # At most ``top`` rows: kept once so the quantile passes do not redo the scan.
+        prices = materialize(prices.orderBy(F.desc("price")).limit(top))
     return equal_width_histogram(_below_p99(prices), "price", bins)
 
 
@@ -68,15 +73,15 @@ def price_box_origin(decl: DataFrame, dictionary: DataFrame, top_prices: int | N
     rows = decl.where(F.col("CIF_ITEM") > 0).select(
         "PA_ORIG", ratio(F.col("CIF_ITEM"), F.col("CANT_MERC")).alias("price")).where(F.col("price").isNotNull())
     if top_prices:
-        rows = rows.orderBy(F.desc("price"), F.asc_nulls_last("PA_ORIG")).limit(top_prices)
+        rows = materialize(rows.orderBy(F.desc("price"), F.asc_nulls_last("PA_ORIG")).limit(top_prices))
     kept = _below_p99(rows).where(F.col("PA_ORIG").isNotNull())
-    per_code = kept.groupBy("PA_ORIG").agg(F.count("*").alias("n"))
-    labels = decode(per_code, "PA_ORIG", dictionary, "PAIS").groupBy("label").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "label").limit(top_labels)
-    code_label = decode(per_code, "PA_ORIG", dictionary, "PAIS").select("PA_ORIG", "label") \
-        .join(F.broadcast(labels.select("label")), "label", "left_semi")
+    per_code = decode(kept.groupBy("PA_ORIG").agg(F.count("*").alias("n")), "PA_ORIG", dictionary, "PAIS")
+    labels = per_code.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").limit(top_labels)
+    code_label = materialize(
+        per_code.select("PA_ORIG", "label").join(F.broadcast(labels.select("label")), "label", "left_semi"))
     chosen = kept.join(small_side(code_label), "PA_ORIG", "inner")
-    q = exact_quantiles(chosen, "price", [0.25, 0.5, 0.75], keys=["label"], names=["q1", "median", "q3"])
+    q = exact_quantiles(chosen, "price", [0.25, 0.5, 0.75], keys=["label"], names=["q1", "median", "q3"],
+                        max_groups=top_labels)
     ext = chosen.groupBy("label").agg(F.count("*").alias("n"), F.min("price").alias("p_min"),
                                       F.max("price").alias("p_max"))
     return ext.join(q, "label").select("label", "n", "p_min", "q1", "median", "q3", "p_max")

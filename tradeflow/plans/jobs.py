@@ -385,3 +385,36 @@ def dispatch_days(spark: SparkSession, folder: str) -> DataFrame:
 def unit_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _dist.unit_price_quantiles_approx(t.declarations, t.dictionary)
+
+
+# ---- loads ----------------------------------------------------------------------------------
+from tradeflow.plans import loads as _loads  # noqa: E402
+from tradeflow.session import new_work_dir  # noqa: E402
+
+
+def declarations_full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the partitioned table and ledger from every raw line; return the table's rows."""
+    t = _t(spark, folder)
+    work = new_work_dir(spark, "full_build")
+    _loads.full_build(t.lines, f"{work}/table", f"{work}/ledger")
+    return _loads.read_table(spark, f"{work}/table")
+
+
+def pending_files_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _loads.pending_files(_loads.file_listing(t.lines), t.read("load_ledger"))
+
+
+def declarations_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Start from the table of already-loaded deliveries and the folder's ledger, then load the pending ones."""
+    t = _t(spark, folder)
+    work = new_work_dir(spark, "incremental")
+    table, ledger = f"{work}/table", f"{work}/ledger"
+    given = t.read("load_ledger").select("archivo", "mtime", "filas", "procesado",
+                                         _F.lit(None).cast("long").alias("amount_rejects"))
+    _loads.append_ledger(given, ledger, "given")
+    pending = _loads.pending_files(_loads.file_listing(t.lines), given)
+    base = _loads.deliveries_of(t.lines, pending, keep=False)
+    _loads.write_table(_loads.declarations(base), table)
+    _loads.incremental_load(t.lines, table, ledger)
+    return _loads.read_table(spark, table, ledger)

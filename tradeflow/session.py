@@ -62,4 +62,7 @@ def materialize(df):
     so a lost executor never forces the upstream scan to run again.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -36,6 +36,10 @@ def dictionary_refresh_merge(code_glosses: DataFrame) -> DataFrame:
     return book.select(*cols).unionByName(added.select(*cols))
 
 
+# Chapter tables already proven free of repeated chapters in this session (by plan hash).
+_unique_checked: set[int] = set()
+
+
 def hs_categories(hs_chapters: DataFrame, check_unique: bool = True) -> DataFrame:
     """Chapter table keyed by the two-digit chapter (``'7'`` -> ``'07'``).
 
@@ -46,9 +50,12 @@ def hs_categories(hs_chapters: DataFrame, check_unique: bool = True) -> DataFram
         F.substring(F.lpad(F.trim("chapter"), 2, "0"), 1, 2).alias("chapter"),
         "hs_description", "section")
     if check_unique:
-        dup = hs.groupBy("chapter").count().where(F.col("count") > 1).limit(5).collect()
-        if dup:
-            raise ValueError(f"chapter table repeats chapters {[r['chapter'] for r in dup]}")
+        key = hs.semanticHash()
+        if key not in _unique_checked:
+            dup = hs.groupBy("chapter").count().where(F.col("count") > 1).limit(5).collect()
+            if dup:
+                raise ValueError(f"chapter table repeats chapters {[r['chapter'] for r in dup]}")
+            _unique_checked.add(key)
     return hs
 
 
