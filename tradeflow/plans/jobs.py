@@ -8,9 +8,22 @@ that write (loads, exports) write below the session's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as _F
+
+from tradeflow.operators.filters import ImportFilter
+from tradeflow.plans import distributions as _dist
+from tradeflow.plans import geo as _geo
+from tradeflow.plans import importers as _imp
+from tradeflow.plans import loads as _loads
+from tradeflow.plans import lookups as _lk
+from tradeflow.plans import products as _prod
+from tradeflow.plans import searches as _s
 from tradeflow.plans import summary
+from tradeflow.session import new_work_dir
+from tradeflow.sources import dims as _dims
 from tradeflow.sources.tables import TableFolder
 
 
@@ -144,10 +157,6 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- products -------------------------------------------------------------------------------
-from tradeflow.plans import importers as _imp  # noqa: E402
-from tradeflow.plans import lookups as _lk  # noqa: E402
-from tradeflow.plans import products as _prod  # noqa: E402
-from tradeflow.sources import dims as _dims  # noqa: E402
 
 
 def product_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +272,6 @@ def hs_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- maps and flows -------------------------------------------------------------------------
-from tradeflow.plans import geo as _geo  # noqa: E402
 
 
 def comuna_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,12 +295,8 @@ def port_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- searches -------------------------------------------------------------------------------
-import datetime as _dt  # noqa: E402
 
-from pyspark.sql import functions as _F  # noqa: E402
 
-from tradeflow.operators.filters import ImportFilter  # noqa: E402
-from tradeflow.plans import searches as _s  # noqa: E402
 
 
 def filter_tariff_prefix(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +361,6 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- distributions --------------------------------------------------------------------------
-from tradeflow.plans import distributions as _dist  # noqa: E402
 
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,8 +391,6 @@ def unit_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- loads ----------------------------------------------------------------------------------
-from tradeflow.plans import loads as _loads  # noqa: E402
-from tradeflow.session import new_work_dir  # noqa: E402
 
 
 def declarations_full_build(spark: SparkSession, folder: str) -> DataFrame:

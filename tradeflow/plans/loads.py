@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tradeflow.operators.joins import small_side
 from tradeflow.operators.normalize import amount_rejects, declarations
+from tradeflow.plans.sql import L_CTE
 from tradeflow.schema import DECLARATIONS_SCHEMA, LINE_COLUMNS, declaration_columns
 
 PARTITIONS = ["ano", "DD", "src_part"]
@@ -225,8 +226,6 @@ def incremental_load(lines: DataFrame, table: str, ledger: str, years: list[int]
 
 
 # ---- reference SQL (DuckDB, views named like the tables) ------------------------------------
-from tradeflow.plans.sql import L_CTE  # noqa: E402
-
 FULL_BUILD_SQL = L_CTE + "SELECT * FROM L"
 
 PENDING_FILES_SQL = """
