@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as _F
 
 from tradeflow.operators.filters import ImportFilter
+from tradeflow.plans import activities as _act
 from tradeflow.plans import distributions as _dist
 from tradeflow.plans import geo as _geo
 from tradeflow.plans import importers as _imp
@@ -419,3 +420,27 @@ def declarations_incremental_load(spark: SparkSession, folder: str) -> DataFrame
     _loads.write_table(_loads.declarations(base), table)
     _loads.incremental_load(t.lines, table, ledger)
     return _loads.read_table(spark, table, ledger)
+
+
+# ---- activities ---------------------------------------------------------------------------
+
+def _mapping(t: TableFolder) -> DataFrame:
+    return _act.activity_section_mapping(t.read("taxpayer_activities"), t.hs, t.read("section_keywords"))
+
+
+def activity_section_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the mapping, write it as a table, return the table."""
+    t = _t(spark, folder)
+    return _act.write_mapping(_mapping(t), f"{new_work_dir(spark, 'activity_mapping')}/mapping")
+
+
+def activity_match_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return _act.activity_match_stats(_mapping(_t(spark, folder)))
+
+
+# ---- quality ------------------------------------------------------------------------------
+
+def table_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from tradeflow.operators.quality import profile
+    from tradeflow.schema import EXPECTED_PROFILE_COLUMNS
+    return profile(_t(spark, folder).lines, EXPECTED_PROFILE_COLUMNS)
