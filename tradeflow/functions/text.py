@@ -6,7 +6,7 @@ import functools
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -45,21 +45,40 @@ def _fold_tables() -> tuple[str, str, str]:
     return "".join(src), "".join(dst), klass
 
 
-@pandas_udf(T.StringType())
-def _fold_udf(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else _ascii_fold(v))
+def _make_fold_udf():
+    """Vectorised exact NFKD fold; self-contained so workers need nothing but the standard library."""
+    def fold(s: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return s.map(lambda v: None if v is None else ud.normalize("NFKD", v).encode("ascii", "ignore").decode("ascii"))
+    return pandas_udf(fold, T.StringType())
 
 
 def strip_accents(c: Column) -> Column:
-    """Decompose (NFKD) and drop every non-ASCII character: ``'ÑA'`` -> ``'NA'``.
+    """Decompose and drop every non-ASCII character inside the JVM: ``'ÑA'`` -> ``'NA'``.
 
-    Letters with accents are folded inside the JVM with ``translate``; only
-    values holding a multi-letter compatibility character (a ligature, a
-    fraction) go through a vectorised pandas UDF.
+    Exact (same as NFKD + dropping non-ASCII) for every character whose
+    decomposition keeps at most one ASCII letter -- all accented letters.  A
+    multi-letter compatibility character (a ligature such as 'ﬁ', a fraction)
+    is dropped instead of expanded; ``strip_accents_exact`` handles those.
     """
-    src, dst, multi = _fold_tables()
-    fast = F.regexp_replace(F.translate(c, src, dst), r"[^\x00-\x7F]", "")
-    return F.when(c.rlike(multi), _fold_udf(c)).otherwise(fast)
+    src, dst, _ = _fold_tables()
+    return F.regexp_replace(F.translate(c, src, dst), r"[^\x00-\x7F]", "")
+
+
+def strip_accents_exact(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out`` = exact NFKD fold of ``column`` with non-ASCII characters dropped.
+
+    Rows holding a multi-letter compatibility character go through a
+    vectorised pandas UDF; every other row is folded by built-in functions in
+    the JVM.  (A UDF inside a CASE branch would still be evaluated for every
+    row, hence the split and union.)
+    """
+    _, _, multi = _fold_tables()
+    c = F.col(column)
+    needs = c.isNotNull() & c.rlike(multi)
+    rare = df.where(needs).withColumn(out, _make_fold_udf()(c))
+    common = df.where(~F.coalesce(needs, F.lit(False))).withColumn(out, strip_accents(c))
+    return common.unionByName(rare)
 
 
 def match_key(c: Column) -> Column:
