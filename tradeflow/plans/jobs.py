@@ -16,6 +16,7 @@ from pyspark.sql import functions as _F
 from tradeflow.operators.filters import ImportFilter
 from tradeflow.plans import activities as _act
 from tradeflow.plans import distributions as _dist
+from tradeflow.plans import exports as _exp
 from tradeflow.plans import geo as _geo
 from tradeflow.plans import importers as _imp
 from tradeflow.plans import loads as _loads
@@ -444,3 +445,39 @@ def table_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     from tradeflow.operators.quality import profile
     from tradeflow.schema import EXPECTED_PROFILE_COLUMNS
     return profile(_t(spark, folder).lines, EXPECTED_PROFILE_COLUMNS)
+
+
+# ---- exports ------------------------------------------------------------------------------
+
+
+def declaration_export(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    path = f"{new_work_dir(spark, 'declaration_export')}/csv"
+    return _exp.declaration_export(t.declarations, t.dictionary, t.registry_raw, path)
+
+
+def taxpayer_extract_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three extracts; return the current-address extract as written."""
+    t = _t(spark, folder)
+    ex = _exp.taxpayer_extracts(t.registry_raw, t.read("taxpayer_activities"), t.read("taxpayer_addresses"))
+    paths = _exp.export_extracts(ex, new_work_dir(spark, "taxpayer_extracts"))
+    return spark.read.parquet(paths["addresses"])
+
+
+# ---- tab bundles --------------------------------------------------------------------------
+
+def _dims_of(t: TableFolder):
+    from tradeflow.plans.bundles import Dimensions
+    return Dimensions(t.dictionary, t.hs, t.registry, t.registry_raw, t.read("comuna_places"), t.read("port_places"))
+
+
+def report_tab_bundle(spark: SparkSession, folder: str, tab: str = "Resumen") -> DataFrame:
+    """Run every report of a tab over the shared filtered lines; one summary row per report (rows, columns)."""
+    from tradeflow.plans.bundles import tab_reports
+    t = _t(spark, folder)
+    bundle = tab_reports(tab, t.declarations, _dims_of(t))
+    try:
+        summary_rows = [(tab, name, df.count(), ",".join(df.columns)) for name, df in bundle.reports.items()]
+    finally:
+        bundle.close()
+    return spark.createDataFrame(summary_rows, "tab string, report string, rows long, columns string")
