@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from tradeflow.plans import jobs, loads
-from tradeflow.plans.loads import FULL_BUILD_SQL, INCREMENTAL_LOAD_SQL, PENDING_FILES_SQL
+from tradeflow.plans.loads import AMOUNT_REJECTS_BY_FILE_SQL, FULL_BUILD_SQL, INCREMENTAL_LOAD_SQL, PENDING_FILES_SQL
 from tradeflow.sources.tables import TableFolder
 
 COLS = ["src_file", "src_mtime", "NUMENCRIPTADO", "DD", "ARANC_NAC", "CIF_ITEM", "fecha", "ano", "file_year"]
@@ -53,3 +53,30 @@ def test_incremental_rerun_and_ledger(spark):
     led = loads.read_ledger(spark, ledger)
     assert led.count() == t.lines.select("src_file").distinct().count()
     assert led.agg(F.sum("filas")).first()[0] >= 1
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_amount_rejects_by_file(spark, which):
+    from conftest import data_root
+    folder = str(data_root() / which)
+    got = jobs.amount_rejects_by_file(spark, folder)
+    assert_same(got, duck(folder, AMOUNT_REJECTS_BY_FILE_SQL))
+    assert got.agg(F.sum("amount_rejects")).first()[0] > 0
+
+
+def test_reports_read_the_built_table(spark):
+    from conftest import data_root
+    from tradeflow.plans import summary
+    folder = str(data_root() / "sf0.001")
+    work = tempfile.mkdtemp(prefix="tradeflow-built-")
+    t = TableFolder(spark, folder)
+    loads.full_build(t.lines, f"{work}/table", f"{work}/ledger")
+    built = TableFolder(spark, folder, table=f"{work}/table", ledger=f"{work}/ledger")
+    assert_same(summary.monthly_totals(built.declarations), summary.monthly_totals(t.declarations).toPandas())
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        built.declarations.where(F.col("ano") == 2020).explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(ano" in plan

@@ -403,6 +403,10 @@ def declarations_full_build(spark: SparkSession, folder: str) -> DataFrame:
     return _loads.read_table(spark, f"{work}/table")
 
 
+def amount_rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return _loads.amount_rejects_by_file(_t(spark, folder).lines)
+
+
 def pending_files_check(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _loads.pending_files(_loads.file_listing(t.lines), t.read("load_ledger"))

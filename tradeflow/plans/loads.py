@@ -102,6 +102,18 @@ def _rejects_per_delivery(lines: DataFrame) -> DataFrame:
                     "amount_rejects")
 
 
+def amount_rejects_by_file(lines: DataFrame) -> DataFrame:
+    """Per delivery: lines and amount cells holding text that is not a number (they load as null).
+
+    Lets a load be checked before it runs; the full build records the same
+    count in its ledger.  Columns: archivo, mtime, lines, amount_rejects.
+    """
+    per = lines.groupBy("src_file", "src_mtime").agg(F.count("*").alias("lines"))
+    return per.join(_rejects_per_delivery(lines), ["src_file", "src_mtime"], "left").select(
+        F.col("src_file").alias("archivo"), _epoch(F.col("src_mtime")).alias("mtime"), "lines",
+        F.coalesce("amount_rejects", F.lit(0)).cast("long").alias("amount_rejects"))
+
+
 def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Deliveries that are new (no ledger row of that name) or newer than the ledger's time.
 
@@ -246,3 +258,9 @@ UNION ALL SELECT BL.* FROM BL WHERE BL.DD IS NOT NULL AND BL.DD NOT IN (SELECT D
 UNION ALL SELECT PL.* FROM PL JOIN WU ON WU.src_file = PL.src_file AND WU.m = PL.src_mtime WHERE PL.DD IS NULL
 UNION ALL SELECT BL.* FROM BL WHERE BL.DD IS NULL AND BL.src_file NOT IN (SELECT src_file FROM P)"""
 
+
+_AMOUNTS = ["CIF_ITEM", "CANT_MERC", "FOB", "FLETE", "SEGURO", "CIF", "PRE_UNIT", "ADVAL_ALA"]
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A', '#NA')"
+AMOUNT_REJECTS_BY_FILE_SQL = "SELECT src_file AS archivo, epoch_us(src_mtime) / 1e6 AS mtime, count(*) AS lines, " + " + ".join(
+    f"count_if({c} IS NOT NULL AND {c} NOT IN {_TOKENS} AND NOT regexp_full_match(replace({c}, ',', '.'), "
+    f"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))" for c in _AMOUNTS) + " AS amount_rejects FROM import_lines GROUP BY src_file, src_mtime"

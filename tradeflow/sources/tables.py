@@ -20,9 +20,14 @@ class TableFolder:
     ``registry``     importer registry, one current name per id
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, table: str | None = None, ledger: str | None = None):
+        """``table``/``ledger``: a declarations table built by ``plans.loads``; when given, reports read
+        it (typed columns, partition pruning on ``ano`` and ``DD``, Parquet filter pushdown) instead
+        of normalising the raw lines of ``folder`` on the fly."""
         self.spark = session.configure(spark)
         self.folder = folder.rstrip("/")
+        self.table = table
+        self.ledger = ledger
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -36,6 +41,9 @@ class TableFolder:
 
     @cached_property
     def declarations(self) -> DataFrame:
+        if self.table:
+            from tradeflow.plans.loads import read_table
+            return read_table(self.spark, self.table, self.ledger)
         from tradeflow.operators.normalize import declarations
         return declarations(self.lines)
 
