@@ -14,7 +14,7 @@ from tradeflow.functions import parse_ddmmyyyy, ratio
 from tradeflow.operators.decode import decode
 from tradeflow.operators.joins import small_side
 from tradeflow.operators.quantiles import equal_width_histogram, exact_quantiles
-from tradeflow.session import materialize
+from tradeflow.session import materialize, stage
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
 
 BINS = 50
@@ -26,10 +26,18 @@ def _positive_prices(decl: DataFrame) -> DataFrame:
         .where(F.col("price").isNotNull())
 
 
-def _below_p99(prices: DataFrame) -> DataFrame:
-    """Prices strictly below their exact 0.99-quantile (one aggregate row, applied as a literal)."""
-    p99 = exact_quantiles(prices, "price", [0.99], names=["p99"]).first()
-    if p99 is None:
+def _below_p99(prices: DataFrame, bounded: bool = False) -> DataFrame:
+    """Prices strictly below their exact 0.99-quantile (one aggregate row, applied as a literal).
+
+    ``bounded``: the input is a top-k (at most k rows), so Spark's exact
+    ``percentile`` aggregate (all values in one buffer) is used directly;
+    otherwise the skew-safe ``exact_quantiles``.
+    """
+    if bounded:
+        p99 = prices.agg(F.percentile("price", 0.99).alias("p99")).first()
+    else:
+        p99 = exact_quantiles(prices, "price", [0.99], names=["p99"]).first()
+    if p99 is None or p99["p99"] is None:
         return prices.where(F.lit(False))
     return prices.where(F.col("price") < F.lit(p99["p99"]))
 
@@ -42,9 +50,11 @@ def price_histogram(decl: DataFrame, top: int | None = 5000, bins: int = BINS) -
     """
     prices = _positive_prices(decl)
     if top:
-        # At most ``top`` rows: kept once so the quantile passes do not redo the scan.
+        # At most ``top`` rows: kept once so the later passes do not redo the scan.
         prices = materialize(prices.orderBy(F.desc("price")).limit(top))
-    return equal_width_histogram(_below_p99(prices), "price", bins)
+    else:
+        prices = stage(prices, "priced_lines")
+    return equal_width_histogram(_below_p99(prices, bounded=bool(top)), "price", bins)
 
 
 def _hist_sql(src: str) -> str:
@@ -74,14 +84,21 @@ def price_box_origin(decl: DataFrame, dictionary: DataFrame, top_prices: int | N
         "PA_ORIG", ratio(F.col("CIF_ITEM"), F.col("CANT_MERC")).alias("price")).where(F.col("price").isNotNull())
     if top_prices:
         rows = materialize(rows.orderBy(F.desc("price"), F.asc_nulls_last("PA_ORIG")).limit(top_prices))
-    kept = _below_p99(rows).where(F.col("PA_ORIG").isNotNull())
+    else:
+        rows = stage(rows, "priced_lines")
+    kept = _below_p99(rows, bounded=bool(top_prices)).where(F.col("PA_ORIG").isNotNull())
     per_code = decode(kept.groupBy("PA_ORIG").agg(F.count("*").alias("n")), "PA_ORIG", dictionary, "PAIS")
     labels = per_code.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").limit(top_labels)
     code_label = materialize(
         per_code.select("PA_ORIG", "label").join(F.broadcast(labels.select("label")), "label", "left_semi"))
     chosen = kept.join(small_side(code_label), "PA_ORIG", "inner")
-    q = exact_quantiles(chosen, "price", [0.25, 0.5, 0.75], keys=["label"], names=["q1", "median", "q3"],
-                        max_groups=top_labels)
+    if top_prices:
+        # At most ``top_prices`` rows in all: Spark's exact percentile per label is bounded too.
+        q = chosen.groupBy("label").agg(F.percentile("price", [0.25, 0.5, 0.75]).alias("_q")).select(
+            "label", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    else:
+        q = exact_quantiles(chosen, "price", [0.25, 0.5, 0.75], keys=["label"], names=["q1", "median", "q3"],
+                            max_groups=top_labels)
     ext = chosen.groupBy("label").agg(F.count("*").alias("n"), F.min("price").alias("p_min"),
                                       F.max("price").alias("p_max"))
     return ext.join(q, "label").select("label", "n", "p_min", "q1", "median", "q3", "p_max")

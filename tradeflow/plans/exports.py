@@ -11,6 +11,8 @@ from tradeflow.session import materialize
 
 EXPORT_COLUMNS = ["DD", "ARANC_NAC", "importer", "CIF_ITEM", "CANT_MERC", "PA_ORIG", "PA_ADQ", "CODCOMUN",
                   "VIA_TRAN", "DNOMBRE", "DMARCA"]
+# The wide (spreadsheet) variant adds these decoded columns.
+WIDE_EXTRA = {"TPO_DOCTO": "OPERACION", "PTO_EMB": "PUERTOS", "PTO_DESEM": "PUERTOS", "ADU": "ADUANA"}
 
 
 def export_order() -> list:
@@ -20,7 +22,7 @@ def export_order() -> list:
 
 
 def declaration_export(decl: DataFrame, dictionary: DataFrame, registry_raw: DataFrame, path: str,
-                       limit: int = 50_000) -> DataFrame:
+                       limit: int = 50_000, wide: bool = False) -> DataFrame:
     """Write up to ``limit`` lines (fixed order) with decoded countries, comuna, transport and importer names.
 
     The ordered limit runs first as a per-task bounded top-k, so the decoding
@@ -34,10 +36,15 @@ def declaration_export(decl: DataFrame, dictionary: DataFrame, registry_raw: Dat
     out = decode(out, "PA_ADQ", dictionary, "PAIS", out="l_adq")
     out = decode(out, "CODCOMUN", dictionary, "COMUNA", out="l_comuna", pad_to=5)
     out = decode(out, "VIA_TRAN", dictionary, "TRANSPORTE", out="l_via")
+    extra = []
+    if wide:
+        for c, d in WIDE_EXTRA.items():
+            out = decode(out, c, dictionary, d, out=f"l_{c.lower()}")
+            extra.append(F.col(f"l_{c.lower()}").alias(c))
     rows = materialize(out.select(
         "DD", "ARANC_NAC", "importer", "CIF_ITEM", "CANT_MERC", F.col("l_orig").alias("PA_ORIG"),
         F.col("l_adq").alias("PA_ADQ"), F.col("l_comuna").alias("CODCOMUN"), F.col("l_via").alias("VIA_TRAN"),
-        "DNOMBRE", "DMARCA"))
+        "DNOMBRE", "DMARCA", *extra))
     rows.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
     return rows
 

@@ -187,12 +187,15 @@ BREAKDOWN_ALL_SQL = WITH_DIMS + " " + " UNION ALL ".join(
     for _, col, metric, top in BREAKDOWNS)
 
 
-def grouped_sum(decl: DataFrame, metric: str = "CIF_ITEM", groups: list[str] | None = None,
-                out: str = "cif") -> DataFrame:
-    """Sum of ``metric`` and line count per group, leaving out lines where the metric is null."""
+def grouped_sum(decl: DataFrame, metric: str = "CIF_ITEM", groups: list | None = None,
+                out: str = "cif", extra: list | None = None) -> DataFrame:
+    """Sum of ``metric`` and line count per group, leaving out lines where the metric is null.
+
+    ``groups`` are column names or Column expressions; ``extra`` adds more aggregate expressions.
+    """
     groups = groups or ["ano", "VIA_TRAN"]
     return decl.where(F.col(metric).isNotNull()).groupBy(*groups).agg(
-        F.sum(metric).alias(out), F.count("*").alias("lines"))
+        F.sum(metric).alias(out), F.count("*").alias("lines"), *(extra or []))
 
 
 GROUPED_SUM_SQL = L_CTE + """
@@ -242,6 +245,16 @@ def product_hierarchy(decl: DataFrame, hs: DataFrame) -> DataFrame:
         F.coalesce("_name", "ARANC_NAC").alias("example"), "cif")
 
 
+def product_hierarchy_rollup(decl: DataFrame, hs: DataFrame) -> DataFrame:
+    """The product tree with its parent totals: one row per section, per (section, description) and per
+    code, ``level`` 0 (section) to 2 (code), from one ``rollup`` over the per-code sums."""
+    leaves = product_hierarchy(decl, hs)
+    r = leaves.rollup("section", "hs_description", "ARANC_NAC").agg(
+        F.sum("cif").alias("cif"), F.grouping_id().alias("_g"))
+    level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 0)
+    return r.withColumn("level", level).where(F.col("level").isNotNull()).drop("_g")
+
+
 PRODUCT_HIERARCHY_SQL = WITH_DIMS + """
 SELECT g.ARANC_NAC, H.section, H.hs_description, coalesce(g.nm, g.ARANC_NAC) AS example, g.cif FROM (
   SELECT ARANC_NAC, sum(CIF_ITEM) AS cif, min(DNOMBRE COLLATE "C") AS nm FROM L

@@ -66,3 +66,16 @@ def materialize(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stage(df, purpose: str):
+    """Write ``df`` once as a Parquet table in a fresh folder of the shared folder and read it back.
+
+    Used for a narrow projection that several passes read: each pass then
+    scans a few typed columns instead of recomputing the upstream plan, and
+    the lineage is cut (a lost executor re-reads the table).
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -72,3 +72,20 @@ def convert_text_files(spark: SparkSession, path: str, out: str, names: list[str
                           + [T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField("file_year", T.IntegerType())])
     return spark.read.schema(schema).parquet(out)
+
+
+def read_parquet_positional(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """Monthly Parquet files whose own column names are unreliable: the first ``len(names)`` columns
+    (or fewer, if the files have fewer) take the given names by position, missing ones are null, all text.
+
+    File name and time come from ``_metadata`` as for the text files.
+    """
+    names = list(names or LINE_COLUMNS)
+    df = spark.read.parquet(path)
+    n = min(len(df.columns), len(names))
+    cols = [F.col(f"`{df.columns[i]}`").cast("string").alias(names[i]) for i in range(n)]
+    cols += [F.lit(None).cast("string").alias(c) for c in names[n:]]
+    positioned = df.select(*cols, F.col("_metadata.file_name").alias("_fn"),
+                           F.col("_metadata.file_modification_time").alias("_fm"))
+    return positioned.select(F.url_decode("_fn").alias("src_file"), F.col("_fm").alias("src_mtime"),
+                             *[null_if_token(F.col(c)).alias(c) for c in names])
