@@ -37,3 +37,13 @@ def test_report_matches_reference_sql(spark, job, sql, which):
     from conftest import data_root
     folder = str(data_root() / which)
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+ADDED = [(getattr(jobs, f"share_by_{n}"), summary.share_sql(c)) for n, c in
+         [("acquisition", "PA_ADQ"), ("cargo_type", "TPO_CARGA"), ("transport", "VIA_TRAN"),
+          ("package", "TPO_BUL1"), ("second_package", "TPO_BUL2")]]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_share_by_other_columns(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), duck(sf001, sql))

@@ -133,6 +133,23 @@ def share_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     return summary.share_by_origin(t.declarations, t.dictionary, "PA_ORIG")
 
 
+def _share(column: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        t = _t(spark, folder)
+        return summary.share_by_origin(t.declarations, t.dictionary, column)
+
+    job.__name__ = f"share_by_{column.lower()}"
+    job.__doc__ = f"Share of all CIF by {column}, top 30, decoded."
+    return job
+
+
+share_by_acquisition = _share("PA_ADQ")
+share_by_cargo_type = _share("TPO_CARGA")
+share_by_transport = _share("VIA_TRAN")
+share_by_package = _share("TPO_BUL1")
+share_by_second_package = _share("TPO_BUL2")
+
+
 def filter_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return summary.filter_metadata(_t(spark, folder).declarations)
 
@@ -268,6 +285,11 @@ def dict_reverse_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return _lk.dict_reverse_lookup(_t(spark, folder).dictionary, "PAIS", " quí ".strip())
 
 
+def decode_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _lk.decode_coverage(t.declarations, t.dictionary)
+
+
 def hs_join(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _lk.hs_join(t.declarations, t.hs)

@@ -312,7 +312,7 @@ def share_by(decl: DataFrame, key: "F.Column", top: int = 30) -> DataFrame:
     """
     rows = decl.where(F.col("CIF_ITEM").isNotNull())
     g = rows.groupBy(key.alias("key")).agg(F.sum("CIF_ITEM").alias("cif"))
-    total = rows.agg(F.sum("CIF_ITEM").alias("total"))
+    total = g.agg(F.sum("cif").alias("total"))  # from the groups: the scan and shuffle are shared
     return g.orderBy(F.desc("cif"), F.asc_nulls_last("key")).limit(top).withColumn("total", total.scalar())
 
 
@@ -323,6 +323,18 @@ def share_by_origin(decl: DataFrame, dictionary: DataFrame, column: str = "PA_OR
     return decode(s, "code", dictionary, DECODE_DICTIONARIES[column]).select("code", "label", "cif", "pct")
 
 
+def share_sql(column: str) -> str:
+    """Reference SQL of ``share_by_origin`` for any coded column."""
+    return WITH_DIMS + f"""
+SELECT g.code, {label('d', 'g.code')} AS label, g.cif,
+  round(CAST(100 * g.cif / (SELECT sum(CIF_ITEM) FROM L WHERE CIF_ITEM IS NOT NULL) AS DECIMAL(38, 12)), 2)::DOUBLE AS pct
+FROM (SELECT {column} AS code, sum(CIF_ITEM) AS cif FROM L WHERE CIF_ITEM IS NOT NULL GROUP BY 1
+      ORDER BY cif DESC, code ASC NULLS LAST LIMIT 30) g {dict_join('d', DECODE_DICTIONARIES[column], 'g.code')}"""
+
+
+# Coded columns the share chart offers besides the importer.
+SHARE_COLUMNS = ["PA_ORIG", "PA_ADQ", "TPO_CARGA", "VIA_TRAN", "TPO_BUL1", "TPO_BUL2"]
+
 SHARE_BY_ORIGIN_SQL = WITH_DIMS + f"""
 SELECT g.code, {label('d', 'g.code')} AS label, g.cif,
   round(CAST(100 * g.cif / (SELECT sum(CIF_ITEM) FROM L WHERE CIF_ITEM IS NOT NULL) AS DECIMAL(38, 12)), 2)::DOUBLE AS pct
