@@ -53,7 +53,7 @@ def fit_reference(ref: DataFrame, id_col: str, text_col: str, max_features: int
     vocab = tf.groupBy("gram").agg(F.sum("tf").alias("total"), F.count("*").alias("df")) \
         .orderBy(F.desc("total"), F.asc("gram")).limit(max_features) \
         .select("gram", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
-    vocab = F.broadcast(vocab)
+    vocab = F.broadcast(vocab)  # at most max_features rows
     return vocab, _weigh(tf, vocab, id_col)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow.operators.joins import small_side
 from tradeflow.operators.similarity import cosine_to_reference, fit_reference
 from tradeflow.operators.topk import top_k_per_group
 
@@ -18,7 +19,7 @@ def section_documents(hs: DataFrame, keywords: DataFrame) -> DataFrame:
     per = hs.groupBy("section").agg(F.sort_array(F.collect_list(F.struct("chapter", "hs_description"))).alias("_d"))
     docs = per.select("section", F.array_join(F.transform("_d", lambda x: x["hs_description"]), " ").alias("descs"))
     kw = keywords.select(F.col("section").alias("_ks"), F.col("keywords"))
-    return docs.join(F.broadcast(kw), F.col("section") == F.col("_ks"), "left").select(
+    return docs.join(small_side(kw), F.col("section") == F.col("_ks"), "left").select(
         "section", F.concat_ws(" ", "descs", "keywords").alias("text"))
 
 

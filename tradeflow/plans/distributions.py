@@ -90,7 +90,8 @@ def price_box_origin(decl: DataFrame, dictionary: DataFrame, top_prices: int | N
     per_code = decode(kept.groupBy("PA_ORIG").agg(F.count("*").alias("n")), "PA_ORIG", dictionary, "PAIS")
     labels = per_code.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").limit(top_labels)
     code_label = materialize(
-        per_code.select("PA_ORIG", "label").join(F.broadcast(labels.select("label")), "label", "left_semi"))
+        per_code.select("PA_ORIG", "label").join(F.broadcast(labels.select("label")),  # <= top_labels rows
+                                                 "label", "left_semi"))
     chosen = kept.join(small_side(code_label), "PA_ORIG", "inner")
     if top_prices:
         # At most ``top_prices`` rows in all: Spark's exact percentile per label is bounded too.

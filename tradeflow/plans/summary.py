@@ -355,7 +355,7 @@ SELECT min(fecha) AS min_fecha, max(fecha) AS max_fecha, count(fecha) AS dated_r
 def section_options(decl: DataFrame, hs: DataFrame) -> DataFrame:
     """Sections and chapter descriptions whose chapter occurs among the lines' tariff codes."""
     chapters = decl.where(F.col("ARANC_NAC").isNotNull()).select(F.substring("ARANC_NAC", 1, 2).alias("chapter")).distinct()
-    return hs.join(F.broadcast(chapters), "chapter", "left_semi").select("section", "hs_description")
+    return hs.join(small_side(chapters), "chapter", "left_semi").select("section", "hs_description")
 
 
 SECTION_OPTIONS_SQL = WITH_DIMS + """
