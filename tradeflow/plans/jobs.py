@@ -29,8 +29,16 @@ from tradeflow.sources import dims as _dims
 from tradeflow.sources.tables import TableFolder
 
 
+_folders: dict[tuple[str, str], TableFolder] = {}
+
+
 def _t(spark: SparkSession, folder: str) -> TableFolder:
-    return TableFolder(spark, folder)
+    """The folder's tables, shared by every report of this Spark application (read plans are built once)."""
+    key = (spark.sparkContext.applicationId, folder)
+    t = _folders.get(key)
+    if t is None:
+        t = _folders[key] = TableFolder(spark, folder)
+    return t
 
 
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
