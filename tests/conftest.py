@@ -32,3 +32,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> Path:
+    return data_root()

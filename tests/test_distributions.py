@@ -18,9 +18,8 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, job, sql, which):
-    from conftest import data_root
-    folder = str(data_root() / which)
+def test_report_matches_reference_sql(spark, data_root_dir, job, sql, which):
+    folder = str(data_root_dir / which)
     assert_same(job(spark, folder), duck(folder, sql))
 
 

@@ -14,31 +14,27 @@ COLS = ["src_file", "src_mtime", "NUMENCRIPTADO", "DD", "ARANC_NAC", "CIF_ITEM",
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_full_build_keeps_every_line(spark, which):
-    from conftest import data_root
-    folder = str(data_root() / which)
+def test_full_build_keeps_every_line(spark, data_root_dir, which):
+    folder = str(data_root_dir / which)
     out = jobs.declarations_full_build(spark, folder).select(*COLS)
     assert_same(out, duck(folder, FULL_BUILD_SQL))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_pending_files(spark, which):
-    from conftest import data_root
-    folder = str(data_root() / which)
+def test_pending_files(spark, data_root_dir, which):
+    folder = str(data_root_dir / which)
     assert_same(jobs.pending_files_check(spark, folder), duck(folder, PENDING_FILES_SQL))
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_incremental_load_replaces_dates_and_is_idempotent(spark, which):
-    from conftest import data_root
-    folder = str(data_root() / which)
+def test_incremental_load_replaces_dates_and_is_idempotent(spark, data_root_dir, which):
+    folder = str(data_root_dir / which)
     out = jobs.declarations_incremental_load(spark, folder)
     assert_same(out.select(*COLS), duck(folder, INCREMENTAL_LOAD_SQL))
 
 
-def test_incremental_rerun_and_ledger(spark):
-    from conftest import data_root
-    folder = str(data_root() / "sf0.001")
+def test_incremental_rerun_and_ledger(spark, data_root_dir):
+    folder = str(data_root_dir / "sf0.001")
     t = TableFolder(spark, folder)
     work = tempfile.mkdtemp(prefix="tradeflow-inc-")
     table, ledger = f"{work}/table", f"{work}/ledger"
@@ -56,18 +52,16 @@ def test_incremental_rerun_and_ledger(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_amount_rejects_by_file(spark, which):
-    from conftest import data_root
-    folder = str(data_root() / which)
+def test_amount_rejects_by_file(spark, data_root_dir, which):
+    folder = str(data_root_dir / which)
     got = jobs.amount_rejects_by_file(spark, folder)
     assert_same(got, duck(folder, AMOUNT_REJECTS_BY_FILE_SQL))
     assert got.agg(F.sum("amount_rejects")).first()[0] > 0
 
 
-def test_reports_read_the_built_table(spark):
-    from conftest import data_root
+def test_reports_read_the_built_table(spark, data_root_dir):
     from tradeflow.plans import summary
-    folder = str(data_root() / "sf0.001")
+    folder = str(data_root_dir / "sf0.001")
     work = tempfile.mkdtemp(prefix="tradeflow-built-")
     t = TableFolder(spark, folder)
     loads.full_build(t.lines, f"{work}/table", f"{work}/ledger")

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tradeflow.operators.joins import small_side
 from tradeflow.operators.normalize import amount_rejects, declarations
 from tradeflow.plans.sql import L_CTE
-from tradeflow.schema import DECLARATIONS_SCHEMA, LINE_COLUMNS, declaration_columns
+from tradeflow.schema import DECLARATIONS_SCHEMA, declaration_columns
 
 PARTITIONS = ["ano", "DD", "src_part"]
 UNDATED = "-"
@@ -45,6 +45,30 @@ REPLACING_KINDS = ["incremental", "stream"]
 
 TABLE_SCHEMA = T.StructType(DECLARATIONS_SCHEMA.fields + [T.StructField("src_part", T.StringType())])
 
+# Which delivery last wrote each date: a small append-only log next to the ledger, so a load can
+# decide whether an arriving delivery is newer without listing the (large) table.
+OWNER_SCHEMA = T.StructType([T.StructField("DD", T.StringType()), T.StructField("src_mtime", T.TimestampType()),
+                             T.StructField("src_file", T.StringType())])
+
+
+def owners_path(ledger: str) -> str:
+    return ledger.rstrip("/") + "_date_owners"
+
+
+def append_owners(written: DataFrame, ledger: str, mode: str = "append") -> None:
+    """Record the owner delivery of every date in ``written`` (lines that were written)."""
+    own = written.where(F.col("DD").isNotNull()).groupBy("DD").agg(F.max(F.struct("src_mtime", "src_file")).alias("_w"))
+    own.select("DD", "_w.src_mtime", "_w.src_file").coalesce(1).write.mode(mode).parquet(owners_path(ledger))
+
+
+def read_owners(spark: SparkSession, ledger: str, dates: list[str]) -> DataFrame | None:
+    """Current owner (latest delivery) of each of ``dates``; None when nothing was recorded yet."""
+    path = owners_path(ledger)
+    if not _exists(spark, path):
+        return None
+    log = spark.read.schema(OWNER_SCHEMA).parquet(path).where(F.col("DD").isin(dates))
+    return log.groupBy("DD").agg(F.max(F.struct("src_mtime", "src_file")).alias("_own"))
+
 
 def _epoch(ts) -> F.Column:
     return (F.unix_micros(ts) / F.lit(1_000_000.0)).cast("double")
@@ -58,7 +82,8 @@ def file_listing(lines: DataFrame) -> DataFrame:
 
 def text_file_listing(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
     """Deliveries of a folder of text files from file metadata only (contents are not read)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
+        .load(folder).select("path", "modificationTime")
     return files.select(F.url_decode(F.regexp_extract("path", "([^/]+)$", 1)).alias("archivo"),
                         _epoch(F.col("modificationTime")).alias("mtime"), F.lit(None).cast("long").alias("lines"))
 
@@ -140,14 +165,17 @@ def _with_layout(decl: DataFrame) -> DataFrame:
 def write_table(decl: DataFrame, table: str, dynamic: bool = False, partitions: int | None = None) -> None:
     """Write lines to their (ano, DD, file) partitions.
 
-    Range-partitioning on the layout keys plus a row hash packs small dates
-    into one task and spreads a hot date over several tasks, so output files
-    stay few and evenly sized whatever the skew.
+    The ``rebalance`` hint lets AQE size the write tasks from the data: small
+    dates are packed into one task, and a hot date (a third of all lines, say)
+    is split over several tasks by the advisory partition size, so output
+    files stay few and evenly sized whatever the skew.  ``partitions`` forces
+    a fixed hash partitioning instead.
     """
     rows = _with_layout(decl)
-    spread = F.xxhash64(*[F.col(c) for c in ["src_file", "src_mtime"] + LINE_COLUMNS])
-    n = partitions or int(decl.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(n, *[F.col(c) for c in PARTITIONS], spread)
+    if partitions:
+        rows = rows.repartition(partitions, *[F.col(c) for c in PARTITIONS])
+    else:
+        rows = rows.hint("rebalance", *PARTITIONS)
     writer = rows.write.mode("overwrite").partitionBy(*PARTITIONS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -183,7 +211,9 @@ def full_build(lines: DataFrame, table: str, ledger: str, year: int | None = Non
     delivery ledger rows written (with the count of unparseable amounts).
     """
     spark = lines.sparkSession
-    write_table(_with_year(lines, year), table, dynamic=False, partitions=partitions)
+    decl = _with_year(lines, year)
+    write_table(decl, table, dynamic=False, partitions=partitions)
+    append_owners(decl, ledger, mode="overwrite")
     rows = ledger_rows(lines).withColumn("load_kind", F.lit("build"))
     rows.write.mode("overwrite").parquet(ledger)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
@@ -232,7 +262,9 @@ def incremental_load(lines: DataFrame, table: str, ledger: str, years: list[int]
     from tradeflow.session import materialize
     pending = materialize(pending)
     new_lines = deliveries_of(lines, pending)
-    write_table(winning_lines(declarations(new_lines), pending), table, dynamic=True, partitions=partitions)
+    winners = winning_lines(declarations(new_lines), pending)
+    write_table(winners, table, dynamic=True, partitions=partitions)
+    append_owners(winners, ledger)
     append_ledger(ledger_rows(new_lines), ledger, "incremental")
     return pending
 
@@ -264,3 +296,24 @@ _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>'
 AMOUNT_REJECTS_BY_FILE_SQL = "SELECT src_file AS archivo, epoch_us(src_mtime) / 1e6 AS mtime, count(*) AS lines, " + " + ".join(
     f"count_if({c} IS NOT NULL AND {c} NOT IN {_TOKENS} AND NOT regexp_full_match(replace({c}, ',', '.'), "
     f"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))" for c in _AMOUNTS) + " AS amount_rejects FROM import_lines GROUP BY src_file, src_mtime"
+
+
+# ---- entry points over a folder of monthly text files ----------------------------------------
+
+def build_from_folder(spark: SparkSession, folder: str, table: str, ledger: str, year: int | None = None,
+                      glob: str | None = None) -> DataFrame:
+    """Full rebuild from every text file under ``folder`` (``year`` overrides the file names' year)."""
+    from tradeflow.sources.text_files import read_text_lines
+    return full_build(read_text_lines(spark, folder, glob=glob), table, ledger, year=year)
+
+
+def load_from_folder(spark: SparkSession, folder: str, table: str, ledger: str, years: list[int] | None = None,
+                     check_only: bool = False, glob: str = "*.txt") -> DataFrame:
+    """Incremental load of the new or rewritten text files under ``folder``; ``check_only`` only lists them.
+
+    Pending files are found from file metadata alone; only their contents are read.
+    """
+    from tradeflow.sources.text_files import read_text_lines
+    listing = text_file_listing(spark, folder, glob)
+    return incremental_load(read_text_lines(spark, folder, glob=glob), table, ledger, years=years,
+                            check_only=check_only, listing=listing)

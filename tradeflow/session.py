@@ -38,11 +38,15 @@ def create_session(master: str | None = None, app_name: str = "tradeflow",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a local
-    run) is a private folder created and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir``.  Only a local-mode session without one
+    gets a private folder (registered as its checkpoint dir); on a cluster the
+    setting is required, since a machine-local folder is not visible to all
+    executors.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         d = tempfile.mkdtemp(prefix="tradeflow-")
         spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:

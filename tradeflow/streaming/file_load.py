@@ -7,8 +7,9 @@ micro-batch runs ``apply_deliveries`` through ``foreachBatch``:
 
 * a dated line replaces its date only if its delivery comes later, in
   (modification time, file name) order, than the delivery that currently owns
-  the date in the table -- so the outcome does not depend on arrival order,
-  and replaying an old file changes nothing;
+  the date (kept in the small date-owner log next to the ledger, so the table
+  is never listed) -- so the outcome does not depend on arrival order, and
+  replaying an old file changes nothing;
 * the undated lines of a delivery replace those of earlier deliveries of the
   same file name (older ones are hidden through the ledger, see
   ``plans.loads.read_table``);
@@ -25,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.operators.joins import small_side
 from tradeflow.operators.normalize import declarations
-from tradeflow.plans.loads import (LEDGER_SCHEMA, REPLACING_KINDS, _epoch, _exists, append_ledger, ledger_rows,
-                                   read_table, write_table)
+from tradeflow.plans.loads import (LEDGER_SCHEMA, REPLACING_KINDS, _epoch, _exists, append_ledger, append_owners,
+                                   ledger_rows, read_owners, write_table)
 from tradeflow.schema import LINE_COLUMNS
 from tradeflow.sources.text_files import CSV_OPTIONS, _schema, _with_source
 
@@ -40,10 +41,8 @@ def apply_deliveries(lines: DataFrame, table: str, ledger: str, kind: str = "str
     incoming = dated.groupBy("DD").agg(F.max(order).alias("_in"))
     # Dates of one micro-batch: bounded by the calendar days its files cover.
     touched = [r["DD"] for r in incoming.select("DD").collect()]
-    exists = _exists(spark, table)
-    if exists and touched:
-        owners = read_table(spark, table).where(F.col("DD").isin(touched)) \
-            .groupBy("DD").agg(F.max(order).alias("_own"))
+    owners = read_owners(spark, ledger, touched) if touched else None
+    if owners is not None:
         incoming = incoming.join(small_side(owners), "DD", "left")
     else:
         incoming = incoming.withColumn("_own", F.lit(None).cast(incoming.schema["_in"].dataType))
@@ -62,7 +61,9 @@ def apply_deliveries(lines: DataFrame, table: str, ledger: str, kind: str = "str
                         .select("src_file", "_m"))
     keep_undated = undated.join(newest, "src_file").where(F.col("src_mtime") == F.col("_m")).drop("_m")
 
-    write_table(keep_dated.unionByName(keep_undated), table, dynamic=True)
+    written = keep_dated.unionByName(keep_undated)
+    write_table(written, table, dynamic=True)
+    append_owners(keep_dated, ledger)
     append_ledger(ledger_rows(lines), ledger, kind)
 
 
