@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions import match_key, parse_plain_decimal
@@ -93,6 +93,25 @@ SELECT origin_port, dest_port, cif FROM P WHERE origin_port IS NOT NULL AND dest
 ORDER BY cif DESC, origin_port COLLATE "C", dest_port COLLATE "C" LIMIT 50"""
 
 
+def port_flow_nodes(flows: DataFrame) -> DataFrame:
+    """Nodes of the top port flows for a flow diagram: each port label once, ``node`` numbered from 0 in order
+    of first appearance (flows by CIF descending, origin before destination)."""
+    ranked = flows.withColumn("_r", F.row_number().over(
+        Window.orderBy(F.desc("cif"), "origin_port", "dest_port")))  # at most the top-k flows
+    ends = ranked.select(F.col("origin_port").alias("port"), (F.col("_r") * 2).alias("_p")).unionByName(
+        ranked.select(F.col("dest_port").alias("port"), (F.col("_r") * 2 + 1).alias("_p")))
+    first = ends.groupBy("port").agg(F.min("_p").alias("_p"))
+    return first.select("port", (F.row_number().over(Window.orderBy("_p")) - 1).alias("node"))
+
+
+PORT_FLOW_NODES_SQL = WITH_DIMS + ", " + _PAIRS_SQL + """,
+FL AS (SELECT origin_port, dest_port, cif, row_number() OVER (ORDER BY cif DESC, origin_port COLLATE "C", dest_port COLLATE "C") AS r
+       FROM P WHERE origin_port IS NOT NULL AND dest_port IS NOT NULL ORDER BY r LIMIT 50),
+E AS (SELECT origin_port AS port, 2 * r AS p FROM FL UNION ALL SELECT dest_port, 2 * r + 1 FROM FL),
+M AS (SELECT port, min(p) AS p FROM E GROUP BY port)
+SELECT port, CAST(row_number() OVER (ORDER BY p) - 1 AS INTEGER) AS node FROM M"""
+
+
 def port_matrix(decl: DataFrame, dictionary: DataFrame, top: int = 10) -> DataFrame:
     """Long form of the ``top`` loading x ``top`` unloading port matrix of CIF, missing cells 0.
 

@@ -321,6 +321,11 @@ def port_flows(spark: SparkSession, folder: str) -> DataFrame:
     return _geo.port_flows(t.declarations, t.dictionary)
 
 
+def port_flow_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _geo.port_flow_nodes(_geo.port_flows(t.declarations, t.dictionary))
+
+
 def port_matrix(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _geo.port_matrix(t.declarations, t.dictionary)

@@ -123,6 +123,11 @@ def country_month_matrix(decl: DataFrame, dictionary: DataFrame, column: str = "
         "label", "mes", F.coalesce("cif", F.lit(0.0)).alias("cif"))
 
 
+def country_month_pivot(matrix: DataFrame) -> DataFrame:
+    """Wide form of ``country_month_matrix``: one row per label, one column per month (yyyy-MM)."""
+    return matrix.groupBy("label").pivot("mes").agg(F.first("cif")).na.fill(0.0)
+
+
 def _matrix_sql(column: str) -> str:
     return WITH_DIMS + f""", G AS (
   SELECT {label('d', 'b.code')} AS label, b.mes, sum(b.cif) AS cif FROM (

@@ -48,6 +48,9 @@ DECODE_DICTIONARIES = {
     "PAGO_GRAV": "FORMAS_PAGO_GRAVAMEN",
 }
 
+# Strict decoding also covers these package columns when a table carries them.
+STRICT_EXTRA_DICTIONARIES = {"ID_BULTOS": "BULTO", **{f"TPO_BUL{i}": "BULTO" for i in range(3, 9)}}
+
 # Default label of a tariff heading without an industry.
 UNKNOWN_INDUSTRY = "Industria Desconocida"
 
