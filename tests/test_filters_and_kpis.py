@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradeflow.operators.filters import Drill, ImportFilter, split_terms
 from tradeflow.plans import summary

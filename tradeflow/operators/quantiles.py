@@ -30,7 +30,7 @@ DEFAULT_ACCURACY = 10_000
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None,
                     names: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
-                    max_groups: int | None = None) -> DataFrame:
+                    max_groups: int | None = None, with_stats: bool = False) -> DataFrame:
     """One row per group of ``keys`` (one row overall when empty) with column ``names[i]`` = q_i quantile.
 
     Quantiles use linear interpolation at the 0-based position (n - 1)·q of the
@@ -41,6 +41,9 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     caller passes ``max_groups`` (e.g. the groups are a top-k).  Otherwise they
     are joined on the keys without a hint; AQE then broadcasts them at runtime
     or splits a skewed group's partition.
+
+    ``with_stats`` adds the group's ``n``, ``min`` and ``max`` (already computed
+    in the first pass), saving callers a separate aggregation.
     """
     keys = list(keys or [])
     names = names or [f"q{i}" for i in range(len(qs))]
@@ -103,6 +106,9 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     per = per.withColumn("_q", F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac"))
     out = per.groupBy(*gkeys).agg(*[
         F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(names[i]) for i in range(len(qs))])
+    if with_stats:
+        out = out.join(bounded(stats.select(*gkeys, F.col("_n").alias("n"), F.col("_min").alias("min"),
+                                            F.col("_max").alias("max"))), gkeys)
     return out.drop("_all") if not keys else out
 
 

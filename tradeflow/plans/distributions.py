@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions import parse_ddmmyyyy, ratio
 from tradeflow.operators.decode import decode
-from tradeflow.operators.joins import small_side
 from tradeflow.operators.quantiles import equal_width_histogram, exact_quantiles
 from tradeflow.session import materialize, stage
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
@@ -87,22 +86,21 @@ def price_box_origin(decl: DataFrame, dictionary: DataFrame, top_prices: int | N
     else:
         rows = stage(rows, "priced_lines")
     kept = _below_p99(rows, bounded=bool(top_prices)).where(F.col("PA_ORIG").isNotNull())
-    per_code = decode(kept.groupBy("PA_ORIG").agg(F.count("*").alias("n")), "PA_ORIG", dictionary, "PAIS")
-    labels = per_code.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").limit(top_labels)
-    code_label = materialize(
-        per_code.select("PA_ORIG", "label").join(F.broadcast(labels.select("label")),  # <= top_labels rows
-                                                 "label", "left_semi"))
-    chosen = kept.join(small_side(code_label), "PA_ORIG", "inner")
+    # Decode each kept row with a broadcast join (map side), so codes sharing a gloss merge.
+    labelled = decode(kept, "PA_ORIG", dictionary, "PAIS").select("label", "price")
+    labels = labelled.groupBy("label").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "label").limit(top_labels)
+    chosen = labelled.join(F.broadcast(labels.select("label")), "label", "left_semi")  # <= top_labels rows
     if top_prices:
         # At most ``top_prices`` rows in all: Spark's exact percentile per label is bounded too.
-        q = chosen.groupBy("label").agg(F.percentile("price", [0.25, 0.5, 0.75]).alias("_q")).select(
-            "label", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        q = chosen.groupBy("label").agg(
+            F.count("*").alias("n"), F.min("price").alias("min"), F.max("price").alias("max"),
+            F.percentile("price", [0.25, 0.5, 0.75]).alias("_q")).select(
+            "label", "n", "min", "max", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+            F.col("_q")[2].alias("q3"))
     else:
         q = exact_quantiles(chosen, "price", [0.25, 0.5, 0.75], keys=["label"], names=["q1", "median", "q3"],
-                            max_groups=top_labels)
-    ext = chosen.groupBy("label").agg(F.count("*").alias("n"), F.min("price").alias("p_min"),
-                                      F.max("price").alias("p_max"))
-    return ext.join(q, "label").select("label", "n", "p_min", "q1", "median", "q3", "p_max")
+                            max_groups=top_labels, with_stats=True)
+    return q.select("label", "n", F.col("min").alias("p_min"), "q1", "median", "q3", F.col("max").alias("p_max"))
 
 
 def _box_sql(limit: str) -> str:
@@ -142,9 +140,7 @@ def unit_price_quantiles_approx(decl: DataFrame, dictionary: DataFrame, accuracy
     costs no more memory than a small one; rank error is at most n/accuracy.
     """
     prices = _positive_prices(decl).where(F.col("PA_ORIG").isNotNull())
-    per_code = prices.groupBy("PA_ORIG").agg(F.count("*").alias("n"))
-    code_label = decode(per_code, "PA_ORIG", dictionary, "PAIS").select("PA_ORIG", "label")
-    labelled = prices.join(small_side(code_label), "PA_ORIG", "inner")
+    labelled = decode(prices, "PA_ORIG", dictionary, "PAIS")  # broadcast dictionary join, map side
     qs = [0.01, 0.25, 0.5, 0.75, 0.99]
     a = labelled.groupBy("label").agg(F.count("*").alias("n"),
                                       F.percentile_approx("price", qs, accuracy).alias("_q"))
