@@ -44,6 +44,20 @@ def test_exact_quantiles_match_brute_force_on_skewed_groups(spark):
             assert got[g][f"q{i}"] == pytest.approx(_interp(vals, q), abs=1e-9), (g, q)
 
 
+def test_exact_quantiles_with_a_spike_of_one_value(spark):
+    rng = np.random.default_rng(11)
+    # A third of the hot group is one value, the rest continuous, with negatives and a far outlier.
+    vals = [41.5] * 4000 + [float(v) for v in rng.normal(40, 5, 8000)] + [-3.0, 1e9]
+    rows = [("hot", v) for v in vals] + [("few", 1.0), ("few", 9.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    qs = [0.0, 0.2, 0.5, 0.6666, 0.9, 0.999, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, "x", qs, keys=["g"], accuracy=200).collect()}
+    for g in ("hot", "few"):
+        s = sorted(v for k, v in rows if k == g)
+        for i, q in enumerate(qs):
+            assert got[g][f"q{i}"] == pytest.approx(_interp(s, q), abs=1e-9), (g, q)
+
+
 def test_exact_quantiles_without_groups(spark):
     vals = [float(v) for v in range(1, 1001)] + [7.0] * 50
     df = spark.createDataFrame([(v,) for v in vals], "x double")

@@ -4,18 +4,22 @@ Spark's exact ``percentile`` buffers every distinct value of a group in one
 task, and a window sort puts a whole group in one task too: neither survives a
 group holding a third of all rows.  ``exact_quantiles`` instead brackets each
 requested rank with the mergeable ``percentile_approx`` sketch and then ranks
-only the few rows inside the bracket:
-
-1. per group: n, min, max and sketch values slightly below and above each q;
-2. per group: how many values fall below / up to each bracket (a plain
-   partial aggregation) -- this proves the bracket holds the wanted ranks;
-   a bracket that fails (only possible for groups smaller than ``accuracy``)
-   widens to [min, max];
-3. rows inside a bracket (about 6·n/accuracy per group and q) are ranked with
-   a window, and the two ranks around (n - 1)·q are interpolated linearly.
+only a sliver of the rows, in three passes over the data:
+
+1. per group: n, min, max and sketch values slightly below and above each q
+   (a bracket of about 6·n/accuracy rows around the wanted rank);
+2. per group and q: how many values lie below the bracket, and how many fall
+   in each of ``SUB_BUCKETS`` equal-width slices of it -- a plain partial
+   aggregation.  The counts prove the bracket holds the wanted ranks (a
+   bracket that fails, only possible for groups smaller than ``accuracy``,
+   widens to the whole group) and name the slice(s) holding ranks k0 and k1;
+3. rows of those slices are first counted per distinct value (ties collapse
+   map-side), and only the distinct values are ranked with a running sum;
+   the two ranks around (n - 1)·q are interpolated linearly.
 
 The result is exact (same definition as ``percentile``/``quantile_cont``)
-while no task ever holds more than the bracket of one group.
+while no task ever holds more than one slice of one group's bracket, about
+6·n/(accuracy·SUB_BUCKETS) distinct values, and far fewer when values repeat.
 """
 
 from __future__ import annotations
@@ -23,9 +27,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+DEFAULT_ACCURACY = 10_000
+SUB_BUCKETS = 1024
 
 
-DEFAULT_ACCURACY = 10_000
+def _slice(x, lo, hi) -> F.Column:
+    """Slice index 0..SUB_BUCKETS-1 of ``x`` inside [lo, hi] (0 when the bracket is one value)."""
+    s = F.lit(SUB_BUCKETS)
+    raw = F.floor((x - lo) / (hi - lo) * s).cast("int")
+    return F.when(hi == lo, F.lit(0)).otherwise(F.least(s - 1, raw))
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None,
@@ -48,6 +58,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     keys = list(keys or [])
     names = names or [f"q{i}" for i in range(len(qs))]
     gkeys = keys or ["_all"]
+    nq = len(qs)
     data = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_x")) \
         .where(F.col("_x").isNotNull())
     if not keys:
@@ -56,56 +67,80 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     lo_p = [max(0.0, q - 3 * eps) for q in qs]
     hi_p = [min(1.0, q + 3 * eps) for q in qs]
 
+    def bounded(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if (not keys or max_groups) else d
+
+    # Pass 1: size, range and a sketch bracket around each wanted rank.
     stats = data.groupBy(*gkeys).agg(
         F.count("_x").alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"),
         F.percentile_approx("_x", lo_p, accuracy).alias("_lo"),
         F.percentile_approx("_x", hi_p, accuracy).alias("_hi"))
-    per_q = []
-    for i, q in enumerate(qs):
-        pos = (F.col("_n") - 1) * F.lit(q)
-        per_q += [F.col("_lo")[i].alias(f"_l{i}"), F.col("_hi")[i].alias(f"_h{i}"),
-                  F.floor(pos).cast("long").alias(f"_k0{i}"), F.ceil(pos).cast("long").alias(f"_k1{i}"),
-                  (pos - F.floor(pos)).alias(f"_f{i}")]
-    stats = stats.select(*gkeys, "_n", "_min", "_max", *per_q)
-
-    def bounded(d: DataFrame) -> DataFrame:
-        return F.broadcast(d) if (not keys or max_groups) else d
-
-    # Pass 2: prove each bracket holds ranks k0..k1, else widen it to the whole group.
-    with_b = data.join(bounded(stats), gkeys)
-    counts = with_b.groupBy(*gkeys).agg(*[
-        agg for i in range(len(qs)) for agg in (
-            F.count_if(F.col("_x") < F.col(f"_l{i}")).alias(f"_below{i}"),
-            F.count_if(F.col("_x") <= F.col(f"_h{i}")).alias(f"_upto{i}"))])
-    checked = stats.join(counts, gkeys)
-    final = [F.col(k) for k in gkeys]
-    for i in range(len(qs)):
-        ok = (F.col(f"_below{i}") <= F.col(f"_k0{i}")) & (F.col(f"_upto{i}") >= F.col(f"_k1{i}") + 1)
-        final += [F.when(ok, F.col(f"_l{i}")).otherwise(F.col("_min")).alias(f"_L{i}"),
-                  F.when(ok, F.col(f"_h{i}")).otherwise(F.col("_max")).alias(f"_H{i}"),
-                  F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_B{i}"),
-                  F.col(f"_k0{i}"), F.col(f"_k1{i}"), F.col(f"_f{i}")]
-    brackets = checked.select(*final)
-
-    # Pass 3: rank only the rows inside a bracket.
-    inside = data.join(bounded(brackets), gkeys).select(
-        *gkeys, "_x", F.explode(F.array(*[
-            F.when((F.col("_x") >= F.col(f"_L{i}")) & (F.col("_x") <= F.col(f"_H{i}")),
-                   F.struct(F.lit(i).alias("qi"), F.col(f"_B{i}").alias("below"),
-                            F.col(f"_k0{i}").alias("k0"), F.col(f"_k1{i}").alias("k1"),
-                            F.col(f"_f{i}").alias("frac")))
-            for i in range(len(qs))])).alias("_b")).where(F.col("_b").isNotNull())
-    w = Window.partitionBy(*gkeys, "qi").orderBy("_x")
-    ranked = inside.select(*gkeys, "_x", "_b.*").withColumn(
-        "_rank", F.col("below") + F.row_number().over(w) - 1)
-    picked = ranked.where((F.col("_rank") == F.col("k0")) | (F.col("_rank") == F.col("k1")))
-    per = picked.groupBy(*gkeys, "qi").agg(
-        F.max(F.when(F.col("_rank") == F.col("k0"), F.col("_x"))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("k1"), F.col("_x"))).alias("_v1"),
+    stats = stats.select(*gkeys, "_n", "_min", "_max", *[
+        c for i in range(nq) for c in (F.col("_lo")[i].alias(f"_l{i}"), F.col("_hi")[i].alias(f"_h{i}"))])
+
+    # Pass 2: per group and q, rows below the bracket (slice -1), in each slice, above it (slice SUB_BUCKETS).
+    # The bracket and the wanted ranks k0 <= k1 ride along, constant per (group, q).
+    x = F.col("_x")
+    pos = lambda i: (F.col("_n") - 1) * F.lit(float(qs[i]))
+    sliced = data.join(bounded(stats), gkeys).select(*gkeys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"),
+                 F.when(x < F.col(f"_l{i}"), F.lit(-1))
+                  .when(x > F.col(f"_h{i}"), F.lit(SUB_BUCKETS))
+                  .otherwise(_slice(x, F.col(f"_l{i}"), F.col(f"_h{i}"))).alias("j"),
+                 F.col(f"_l{i}").alias("L"), F.col(f"_h{i}").alias("H"),
+                 F.floor(pos(i)).cast("long").alias("k0"), F.ceil(pos(i)).cast("long").alias("k1"),
+                 (pos(i) - F.floor(pos(i))).alias("frac"))
+        for i in range(nq)])).alias("_s")).select(*gkeys, "_s.*")
+    counts = sliced.groupBy(*gkeys, "qi", "j").agg(
+        F.count("*").alias("_c"), *[F.first(c).alias(c) for c in ("L", "H", "k0", "k1", "frac")])
+
+    # Running counts over at most SUB_BUCKETS + 2 slice rows per (group, q): which slice holds k0 and k1.
+    # One exchange on the group keys serves the window and the per-group result below.
+    w_slices = Window.partitionBy(*gkeys, "qi").orderBy("j").rowsBetween(Window.unboundedPreceding, -1)
+    run = counts.repartition(*gkeys).withColumn("_before", F.coalesce(F.sum("_c").over(w_slices), F.lit(0)))
+    holds = lambda k: (F.col("j").between(0, SUB_BUCKETS - 1) & (F.col("_before") <= F.col(k))
+                       & (F.col(k) < F.col("_before") + F.col("_c")))
+    chosen = run.groupBy(*gkeys, "qi").agg(
+        F.first("L").alias("L"), F.first("H").alias("H"), F.first("k0").alias("k0"),
+        F.first("k1").alias("k1"), F.first("frac").alias("frac"),
+        F.min(F.when(holds("k0"), F.col("j"))).alias("_j0"),
+        F.min(F.when(holds("k1"), F.col("j"))).alias("_j1"),
+        F.min(F.when(holds("k0"), F.col("_before"))).alias("_b0"))
+    # A bracket that misses k0 or k1 widens to the whole group (slice range -1..SUB_BUCKETS, no rows before).
+    ok = F.col("_j0").isNotNull() & F.col("_j1").isNotNull()
+    chosen = chosen.select(
+        *gkeys, "qi", "L", "H", "k0", "k1", "frac",
+        F.when(ok, F.col("_j0")).otherwise(F.lit(-1)).alias("jlo"),
+        F.when(ok, F.col("_j1")).otherwise(F.lit(SUB_BUCKETS)).alias("jhi"),
+        F.when(ok, F.col("_b0")).otherwise(F.lit(0)).cast("long").alias("base"))
+    wide = chosen.groupBy(*gkeys).agg(*[
+        F.max(F.when(F.col("qi") == i, F.struct("L", "H", "jlo", "jhi", "base", "k0", "k1", "frac")))
+        .alias(f"_p{i}") for i in range(nq)])
+
+    # Pass 3: rows of the chosen slices, counted per distinct value, then ranked by a running sum.
+    def slice_of(i: int) -> F.Column:
+        p = f"_p{i}"
+        return F.when(x < F.col(f"{p}.L"), F.lit(-1)).when(x > F.col(f"{p}.H"), F.lit(SUB_BUCKETS)) \
+            .otherwise(_slice(x, F.col(f"{p}.L"), F.col(f"{p}.H")))
+
+    inside = data.join(bounded(wide), gkeys).select(*gkeys, "_x", F.explode(F.array(*[
+        F.when(slice_of(i).between(F.col(f"_p{i}.jlo"), F.col(f"_p{i}.jhi")),
+               F.struct(F.lit(i).alias("qi"), F.col(f"_p{i}.base").alias("base"), F.col(f"_p{i}.k0").alias("k0"),
+                        F.col(f"_p{i}.k1").alias("k1"), F.col(f"_p{i}.frac").alias("frac")))
+        for i in range(nq)])).alias("_b")).where(F.col("_b").isNotNull())
+    distinct_vals = inside.groupBy(*gkeys, F.col("_b.qi").alias("qi"), "_x").agg(
+        F.count("*").alias("_c"), F.first("_b.base").alias("base"), F.first("_b.k0").alias("k0"),
+        F.first("_b.k1").alias("k1"), F.first("_b.frac").alias("frac"))
+    w_vals = Window.partitionBy(*gkeys, "qi").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct_vals.repartition(*gkeys).withColumn("_r", F.col("base") + F.coalesce(F.sum("_c").over(w_vals), F.lit(0)))
+    at = lambda k: (F.col("_r") <= F.col(k)) & (F.col(k) < F.col("_r") + F.col("_c"))
+    per = ranked.where(at("k0") | at("k1")).groupBy(*gkeys, "qi").agg(
+        F.max(F.when(at("k0"), F.col("_x"))).alias("_v0"),
+        F.max(F.when(at("k1"), F.col("_x"))).alias("_v1"),
         F.first("frac").alias("_frac"))
     per = per.withColumn("_q", F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac"))
     out = per.groupBy(*gkeys).agg(*[
-        F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(names[i]) for i in range(len(qs))])
+        F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(names[i]) for i in range(nq)])
     if with_stats:
         out = out.join(bounded(stats.select(*gkeys, F.col("_n").alias("n"), F.col("_min").alias("min"),
                                             F.col("_max").alias("max"))), gkeys)
