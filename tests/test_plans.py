@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+import pytest
+
 from tradeflow.plans import jobs
 
 
@@ -47,3 +49,13 @@ def test_columns_are_pruned_at_the_scan(spark, sf001):
     schema = [line for line in p.splitlines() if "ReadSchema" in line or "import_lines.parquet" in line]
     joined = " ".join(schema)
     assert "DD" in joined and "CIF_ITEM" in joined and "DNOMBRE" not in joined
+
+
+def test_keep_small_round_trips_and_enforces_its_bound(spark):
+    from tradeflow.session import keep_small
+    df = spark.createDataFrame([(i, f"id{i}" if i % 3 else None) for i in range(12)], "n long, id string")
+    kept = keep_small(df, 12)
+    assert kept.schema == df.schema
+    assert sorted(kept.collect()) == sorted(df.collect())
+    with pytest.raises(ValueError):
+        keep_small(df, 11)

@@ -100,18 +100,18 @@ def importer_names(ids: DataFrame, registry: DataFrame, id_col: str = "importer_
             .drop("_rut", "_rs"))
 
 
-def names_for_few(ids: DataFrame, registry_raw: DataFrame, id_col: str = "importer_id",
+def names_for_few(ids: DataFrame, registry_raw: DataFrame, k: int, id_col: str = "importer_id",
                   out: str = "name") -> DataFrame:
-    """Registry names for a short list of ids (a top-k result).
+    """Registry names for a short list of at most ``k`` ids (a top-k result).
 
     The raw registry is first reduced to the rows of those ids with a broadcast
     semi-join (the id list is bounded by k), so the whole registry is neither
     de-duplicated nor shuffled for a handful of names.  The k input rows are
-    checkpointed first, so the upstream top-k is computed once.
+    kept once first (``keep_small``), so the upstream top-k is computed once.
     """
-    from tradeflow.session import materialize
+    from tradeflow.session import keep_small
     from tradeflow.sources.dims import importer_registry
-    ids = materialize(ids)  # k rows, used twice below: computed once
+    ids = keep_small(ids, k)  # k rows, used twice below: computed once
     wanted = F.broadcast(ids.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull()).distinct())
     few = registry_raw.join(wanted, F.trim(F.col("rut")) == F.col("_id"), "left_semi")
     return importer_names(ids, importer_registry(few), id_col=id_col, out=out).drop("_matched")

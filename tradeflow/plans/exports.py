@@ -31,7 +31,7 @@ def declaration_export(decl: DataFrame, dictionary: DataFrame, registry_raw: Dat
     Returns the exported rows.
     """
     top = decl.orderBy(*export_order()).limit(limit).withColumn("importer_id", F.trim("NUM_UNICO_IMPORTADOR"))
-    out = names_for_few(top, registry_raw, "importer_id", "importer")
+    out = names_for_few(top, registry_raw, limit, "importer_id", "importer")
     out = decode(out, "PA_ORIG", dictionary, "PAIS", out="l_orig")
     out = decode(out, "PA_ADQ", dictionary, "PAIS", out="l_adq")
     out = decode(out, "CODCOMUN", dictionary, "COMUNA", out="l_comuna", pad_to=5)

@@ -90,7 +90,7 @@ def share_by_importer(decl: DataFrame, registry_raw: DataFrame, top: int = 30) -
     """Share of all CIF by trimmed importer id, top 30, percent to 2 decimals, with registry names."""
     s = share_by(decl, F.trim("NUM_UNICO_IMPORTADOR"), top).withColumnRenamed("key", "importer_id")
     s = s.withColumn("pct", round_half_up(F.lit(100.0) * F.col("cif") / F.col("total"), 2))
-    return names_for_few(s, registry_raw).select("importer_id", "name", "cif", "pct")
+    return names_for_few(s, registry_raw, top).select("importer_id", "name", "cif", "pct")
 
 
 SHARE_BY_IMPORTER_SQL = WITH_DIMS + """
@@ -112,7 +112,7 @@ def importer_concentration(decl: DataFrame, registry_raw: DataFrame, top: int =
         .where(F.col("position") <= shown)
     s = s.withColumn("pct", round_half_up(F.lit(100.0) * F.col("cif") / F.col("total"), 1)) \
         .withColumn("cum_pct", round_half_up(F.lit(100.0) * F.col("_cum") / F.col("total"), 1))
-    return names_for_few(s, registry_raw).select(
+    return names_for_few(s, registry_raw, shown).select(
         F.col("position").cast("int").alias("position"), "importer_id", "name", "cif", "pct", "cum_pct")
 
 

@@ -80,7 +80,7 @@ def top_transactions(decl: DataFrame, dictionary: DataFrame, registry_raw: DataF
         .select("producto", "TPO_DOCTO", "ARANC_NAC", "NUM_UNICO_IMPORTADOR", "CIF_ITEM", "CANT_MERC",
                 "DESOBS1", "DD", "CODCOMUN", "ADU", "PTO_DESEM", "PTO_EMB", "VIA_TRAN") \
         .withColumn("importer_id", F.trim("NUM_UNICO_IMPORTADOR"))
-    out = names_for_few(rows, registry_raw, "importer_id", "importer")
+    out = names_for_few(rows, registry_raw, top, "importer_id", "importer")
     out = decode(out, "CODCOMUN", dictionary, "COMUNA", out="l_comuna", pad_to=5)
     for c, d in (("ADU", "ADUANA"), ("PTO_DESEM", "PUERTOS"), ("PTO_EMB", "PUERTOS"), ("VIA_TRAN", "TRANSPORTE")):
         out = decode(out, c, dictionary, d, out=f"l_{c.lower()}")

@@ -72,6 +72,25 @@ def materialize(df):
     return out
 
 
+# Bounded results up to this many rows are kept as local data instead of a checkpoint.
+LOCAL_ROWS = 1000
+
+
+def keep_small(df, bound: int):
+    """Compute a result proven to hold at most ``bound`` rows once and cut its lineage.
+
+    Up to ``LOCAL_ROWS`` rows come back once as local data (one job, nothing
+    written, the plan then knows the exact size); a larger bound falls back to
+    ``materialize``.  The bound is checked: more rows raise instead of being cut.
+    """
+    if bound > LOCAL_ROWS:
+        return materialize(df)
+    rows = df.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"expected at most {bound} rows, got more")
+    return df.sparkSession.createDataFrame(rows, schema=df.schema)
+
+
 def stage(df, purpose: str):
     """Write ``df`` once as a Parquet table in a fresh folder of the shared folder and read it back.
 
