@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from compare import assert_same, duck
 from tradeflow.operators.quantiles import exact_quantiles
@@ -88,3 +90,23 @@ def test_unit_price_quantiles_within_one_percent_rank(spark, sf001):
             hi = np.searchsorted(vals, v, side="right")
             assert hi > lo, "returned value is not a price of the label"
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+_values = st.one_of(st.none(), st.integers(-5, 5).map(float),
+                    st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), _values), min_size=1, max_size=400),
+       qs=st.lists(st.floats(0.0, 1.0), min_size=1, max_size=4))
+def test_exact_quantiles_property(spark, rows, qs):
+    # Few distinct keys, heavy ties and nulls, with a small sketch so that brackets
+    # are narrow, get sliced, and sometimes widen to the whole group.
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in exact_quantiles(df, "x", qs, keys=["g"], accuracy=20).collect()}
+    groups = {g for g, v in rows if v is not None}
+    assert set(got) == groups
+    for g in groups:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for i, q in enumerate(qs):
+            assert got[g][f"q{i}"] == pytest.approx(_interp(vals, q), rel=1e-9, abs=1e-9), (g, q)
