@@ -1,5 +1,8 @@
 """Tab bundles: every report of a tab from one shared filtered input equals the report run alone."""
 
+import json
+
+import pandas as pd
 import pytest
 
 from compare import assert_same
@@ -35,3 +38,14 @@ def test_bundle_summary_job(spark, sf001):
     rows = jobs.report_tab_bundle(spark, sf001).collect()
     assert [r["report"] for r in rows] == bundles.TABS["Resumen"]
     assert all(r["rows"] >= 1 for r in rows)
+
+
+def test_bundle_rows_round_trip_to_each_report(spark, sf001):
+    rows = jobs.report_tab_bundle_rows(spark, sf001, tab="Financiero").collect()
+    assert {r["tab"] for r in rows} == {"Financiero"}
+    assert {r["report"] for r in rows} == set(bundles.TABS["Financiero"])
+    for name in bundles.TABS["Financiero"]:
+        single = getattr(jobs, name)(spark, sf001)
+        parsed = pd.DataFrame([json.loads(r["row"]) for r in rows if r["report"] == name])
+        assert list(parsed.columns) == single.columns
+        assert_same(single, parsed)

@@ -7,11 +7,13 @@ Call ``TabReports.close()`` to release the copy.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeflow.operators.filters import ImportFilter
 from tradeflow.plans import distributions, geo, importers, products, summary
@@ -97,3 +99,21 @@ def tab_reports(tab: str, decl: DataFrame, dims: Dimensions, flt: ImportFilter |
     shared = rows.persist(StorageLevel.MEMORY_AND_DISK)
     every = _reports()
     return TabReports(tab, {name: every[name](shared, dims) for name in TABS[tab]}, shared)
+
+
+def write_tab(bundle: TabReports, path: str) -> DataFrame:
+    """Write every row of every report of the tab in long form to ``path``; return the written table.
+
+    Columns: tab, report, row -- the report row as JSON text (its columns in
+    order, nulls kept), so reports of different shapes share one table that a
+    dashboard or a check reads report by report (the table is partitioned by
+    report).  All reports go out in one write over the shared filtered copy;
+    each report is a small aggregate or a bounded top-k, so the union is small.
+    """
+    parts = [df.select(F.lit(bundle.tab).alias("tab"), F.lit(name).alias("report"),
+                       F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                                 {"ignoreNullFields": "false"}).alias("row"))
+             for name, df in bundle.reports.items()]
+    functools.reduce(DataFrame.unionByName, parts).write.mode("overwrite").partitionBy("report").parquet(path)
+    return bundle.shared.sparkSession.read.parquet(path).select("tab", "report", "row")
+

@@ -520,3 +520,14 @@ def report_tab_bundle(spark: SparkSession, folder: str, tab: str = "Resumen") ->
     finally:
         bundle.close()
     return spark.createDataFrame(summary_rows, "tab string, report string, rows long, columns string")
+
+
+def report_tab_bundle_rows(spark: SparkSession, folder: str, tab: str = "Resumen") -> DataFrame:
+    """Every row of every report of a tab, in long form (tab, report, row as JSON), written once as a table."""
+    from tradeflow.plans.bundles import tab_reports, write_tab
+    t = _t(spark, folder)
+    bundle = tab_reports(tab, t.declarations, _dims_of(t))
+    try:
+        return write_tab(bundle, new_work_dir(spark, "tab_bundle"))
+    finally:
+        bundle.close()
