@@ -30,6 +30,12 @@ class Dimensions:
     comuna_places: DataFrame
     port_places: DataFrame
 
+    @classmethod
+    def of(cls, tables) -> "Dimensions":
+        """The dimension tables of a ``TableFolder``."""
+        return cls(tables.dictionary, tables.hs, tables.registry, tables.registry_raw,
+                   tables.read("comuna_places"), tables.read("port_places"))
+
 
 def _reports() -> dict[str, Callable[[DataFrame, Dimensions], DataFrame]]:
     r: dict[str, Callable[[DataFrame, Dimensions], DataFrame]] = {

@@ -507,7 +507,7 @@ def taxpayer_extract_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dims_of(t: TableFolder):
     from tradeflow.plans.bundles import Dimensions
-    return Dimensions(t.dictionary, t.hs, t.registry, t.registry_raw, t.read("comuna_places"), t.read("port_places"))
+    return Dimensions.of(t)
 
 
 def report_tab_bundle(spark: SparkSession, folder: str, tab: str = "Resumen") -> DataFrame:
