@@ -96,9 +96,14 @@ def stage(df, purpose: str):
 
     Used for a narrow projection that several passes read: each pass then
     scans a few typed columns instead of recomputing the upstream plan, and
-    the lineage is cut (a lost executor re-reads the table).
+    the lineage is cut (a lost executor re-reads the table).  The folder, made
+    by this call, is removed when the application's file system closes, so
+    repeated reports do not pile up copies in the shared folder.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
     return spark.read.parquet(path)
