@@ -18,6 +18,14 @@ SESSION_CONF = {
 }
 
 
+# Settings fixed when the Spark context starts (used by ``create_session`` only): no web UI, and
+# checkpoint files of intermediates are deleted once nothing references them any more.
+CONTEXT_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library needs to an existing session."""
     for k, v in SESSION_CONF.items():
@@ -30,7 +38,7 @@ def create_session(master: str | None = None, app_name: str = "tradeflow",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**SESSION_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    for k, v in {**SESSION_CONF, **CONTEXT_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
