@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions import parse_ddmmyyyy, ratio
 from tradeflow.operators.decode import decode
 from tradeflow.operators.quantiles import equal_width_histogram, exact_quantiles
-from tradeflow.session import materialize, stage
+from tradeflow.session import keep_small, materialize, stage
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
 
 BINS = 50
@@ -89,7 +89,9 @@ def price_box_origin(decl: DataFrame, dictionary: DataFrame, top_prices: int | N
     # Decode each kept row with a broadcast join (map side), so codes sharing a gloss merge.
     labelled = decode(kept, "PA_ORIG", dictionary, "PAIS").select("label", "price")
     labels = labelled.groupBy("label").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "label").limit(top_labels)
-    chosen = labelled.join(F.broadcast(labels.select("label")), "label", "left_semi")  # <= top_labels rows
+    # The label list is computed once, not again in every pass over ``chosen``.
+    labels = keep_small(labels.select("label"), top_labels)
+    chosen = labelled.join(F.broadcast(labels), "label", "left_semi")  # <= top_labels rows
     if top_prices:
         # At most ``top_prices`` rows in all: Spark's exact percentile per label is bounded too.
         q = chosen.groupBy("label").agg(
