@@ -59,3 +59,20 @@ def test_keep_small_round_trips_and_enforces_its_bound(spark):
     assert sorted(kept.collect()) == sorted(df.collect())
     with pytest.raises(ValueError):
         keep_small(df, 11)
+
+
+def test_box_summary_takes_its_label_list_once(spark, sf001):
+    df = jobs.price_box_origin_full(spark, sf001)
+    assert "TakeOrderedAndProject" not in plan_of(df)  # the top labels were computed before the passes
+    assert df.count() > 0
+
+
+def test_quantile_ranking_sees_counted_values_only(spark, sf001):
+    from tradeflow.operators.quantiles import exact_quantiles
+    from tradeflow.sources.tables import TableFolder
+    t = TableFolder(spark, sf001)
+    p = plan_of(exact_quantiles(t.declarations, "CIF_ITEM", [0.5], keys=["PA_ORIG"]))
+    # Every window sits above an aggregation (slice counts, value counts), never on the raw rows.
+    for part in p.split("Window [")[1:]:
+        below = part.split("Window [")[0]
+        assert "HashAggregate" in below.split("Scan parquet")[0]
