@@ -53,11 +53,13 @@ def test_exact_quantiles_with_a_spike_of_one_value(spark):
     rows = [("hot", v) for v in vals] + [("few", 1.0), ("few", 9.0)]
     df = spark.createDataFrame(rows, "g string, x double")
     qs = [0.0, 0.2, 0.5, 0.6666, 0.9, 0.999, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, "x", qs, keys=["g"], accuracy=200).collect()}
-    for g in ("hot", "few"):
-        s = sorted(v for k, v in rows if k == g)
-        for i, q in enumerate(qs):
-            assert got[g][f"q{i}"] == pytest.approx(_interp(s, q), abs=1e-9), (g, q)
+    for slice_min_rows in (None, 0):  # default (hot group unsliced at this size) and always sliced
+        got = {r["g"]: r for r in exact_quantiles(df, "x", qs, keys=["g"], accuracy=200,
+                                                  slice_min_rows=slice_min_rows).collect()}
+        for g in ("hot", "few"):
+            s = sorted(v for k, v in rows if k == g)
+            for i, q in enumerate(qs):
+                assert got[g][f"q{i}"] == pytest.approx(_interp(s, q), abs=1e-9), (g, q, slice_min_rows)
 
 
 def test_exact_quantiles_without_groups(spark):
@@ -96,14 +98,16 @@ _values = st.one_of(st.none(), st.integers(-5, 5).map(float),
                     st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), _values), min_size=1, max_size=400),
-       qs=st.lists(st.floats(0.0, 1.0), min_size=1, max_size=4))
-def test_exact_quantiles_property(spark, rows, qs):
+       qs=st.lists(st.floats(0.0, 1.0), min_size=1, max_size=4),
+       slice_min_rows=st.sampled_from([None, 0, 50]))
+def test_exact_quantiles_property(spark, rows, qs, slice_min_rows):
     # Few distinct keys, heavy ties and nulls, with a small sketch so that brackets
     # are narrow, get sliced, and sometimes widen to the whole group.
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: r for r in exact_quantiles(df, "x", qs, keys=["g"], accuracy=20).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "x", qs, keys=["g"], accuracy=20,
+                                              slice_min_rows=slice_min_rows).collect()}
     groups = {g for g, v in rows if v is not None}
     assert set(got) == groups
     for g in groups:

@@ -9,8 +9,8 @@ only a sliver of the rows, in three passes over the data:
 1. per group: n, min, max and sketch values slightly below and above each q
    (a bracket of about 6·n/accuracy rows around the wanted rank);
 2. per group and q: how many values lie below the bracket, and how many fall
-   in each of ``SUB_BUCKETS`` equal-width slices of it -- a plain partial
-   aggregation.  The counts prove the bracket holds the wanted ranks (a
+   in each of ``SUB_BUCKETS`` equal-width slices of it (large groups only; a
+   small group's bracket is one slice) -- a plain partial aggregation.  The counts prove the bracket holds the wanted ranks (a
    bracket that fails, only possible for groups smaller than ``accuracy``,
    widens to the whole group) and name the slice(s) holding ranks k0 and k1;
 3. rows of those slices are first counted per distinct value (ties collapse
@@ -31,16 +31,17 @@ DEFAULT_ACCURACY = 10_000
 SUB_BUCKETS = 1024
 
 
-def _slice(x, lo, hi) -> F.Column:
-    """Slice index 0..SUB_BUCKETS-1 of ``x`` inside [lo, hi] (0 when the bracket is one value)."""
+def _slice(x, lo, hi, cut) -> F.Column:
+    """Slice index 0..SUB_BUCKETS-1 of ``x`` inside [lo, hi]; 0 when the bracket is one value or not ``cut``."""
     s = F.lit(SUB_BUCKETS)
     raw = F.floor((x - lo) / (hi - lo) * s).cast("int")
-    return F.when(hi == lo, F.lit(0)).otherwise(F.least(s - 1, raw))
+    return F.when(~cut | (hi == lo), F.lit(0)).otherwise(F.least(s - 1, raw))
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None,
                     names: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
-                    max_groups: int | None = None, with_stats: bool = False) -> DataFrame:
+                    max_groups: int | None = None, with_stats: bool = False,
+                    slice_min_rows: int | None = None) -> DataFrame:
     """One row per group of ``keys`` (one row overall when empty) with column ``names[i]`` = q_i quantile.
 
     Quantiles use linear interpolation at the 0-based position (n - 1)·q of the
@@ -54,6 +55,11 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
 
     ``with_stats`` adds the group's ``n``, ``min`` and ``max`` (already computed
     in the first pass), saving callers a separate aggregation.
+
+    Only groups of at least ``slice_min_rows`` rows have their brackets cut
+    into slices (default: where a bracket holds about ``SUB_BUCKETS`` rows or
+    more); a smaller group's bracket is one slice, so many small groups add a
+    few count rows each, not ``SUB_BUCKETS``.
     """
     keys = list(keys or [])
     names = names or [f"q{i}" for i in range(len(qs))]
@@ -82,17 +88,19 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     # The bracket and the wanted ranks k0 <= k1 ride along, constant per (group, q).
     x = F.col("_x")
     pos = lambda i: (F.col("_n") - 1) * F.lit(float(qs[i]))
+    min_rows = slice_min_rows if slice_min_rows is not None else accuracy * SUB_BUCKETS // 6
+    cut = F.col("_n") >= F.lit(min_rows)
     sliced = data.join(bounded(stats), gkeys).select(*gkeys, F.explode(F.array(*[
         F.struct(F.lit(i).alias("qi"),
                  F.when(x < F.col(f"_l{i}"), F.lit(-1))
                   .when(x > F.col(f"_h{i}"), F.lit(SUB_BUCKETS))
-                  .otherwise(_slice(x, F.col(f"_l{i}"), F.col(f"_h{i}"))).alias("j"),
-                 F.col(f"_l{i}").alias("L"), F.col(f"_h{i}").alias("H"),
+                  .otherwise(_slice(x, F.col(f"_l{i}"), F.col(f"_h{i}"), cut)).alias("j"),
+                 F.col(f"_l{i}").alias("L"), F.col(f"_h{i}").alias("H"), cut.alias("cut"),
                  F.floor(pos(i)).cast("long").alias("k0"), F.ceil(pos(i)).cast("long").alias("k1"),
                  (pos(i) - F.floor(pos(i))).alias("frac"))
         for i in range(nq)])).alias("_s")).select(*gkeys, "_s.*")
     counts = sliced.groupBy(*gkeys, "qi", "j").agg(
-        F.count("*").alias("_c"), *[F.first(c).alias(c) for c in ("L", "H", "k0", "k1", "frac")])
+        F.count("*").alias("_c"), *[F.first(c).alias(c) for c in ("L", "H", "cut", "k0", "k1", "frac")])
 
     # Running counts over at most SUB_BUCKETS + 2 slice rows per (group, q): which slice holds k0 and k1.
     # One exchange on the group keys serves the window and the per-group result below.
@@ -101,7 +109,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     holds = lambda k: (F.col("j").between(0, SUB_BUCKETS - 1) & (F.col("_before") <= F.col(k))
                        & (F.col(k) < F.col("_before") + F.col("_c")))
     chosen = run.groupBy(*gkeys, "qi").agg(
-        F.first("L").alias("L"), F.first("H").alias("H"), F.first("k0").alias("k0"),
+        F.first("L").alias("L"), F.first("H").alias("H"), F.first("cut").alias("cut"), F.first("k0").alias("k0"),
         F.first("k1").alias("k1"), F.first("frac").alias("frac"),
         F.min(F.when(holds("k0"), F.col("j"))).alias("_j0"),
         F.min(F.when(holds("k1"), F.col("j"))).alias("_j1"),
@@ -109,19 +117,19 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     # A bracket that misses k0 or k1 widens to the whole group (slice range -1..SUB_BUCKETS, no rows before).
     ok = F.col("_j0").isNotNull() & F.col("_j1").isNotNull()
     chosen = chosen.select(
-        *gkeys, "qi", "L", "H", "k0", "k1", "frac",
+        *gkeys, "qi", "L", "H", "cut", "k0", "k1", "frac",
         F.when(ok, F.col("_j0")).otherwise(F.lit(-1)).alias("jlo"),
         F.when(ok, F.col("_j1")).otherwise(F.lit(SUB_BUCKETS)).alias("jhi"),
         F.when(ok, F.col("_b0")).otherwise(F.lit(0)).cast("long").alias("base"))
     wide = chosen.groupBy(*gkeys).agg(*[
-        F.max(F.when(F.col("qi") == i, F.struct("L", "H", "jlo", "jhi", "base", "k0", "k1", "frac")))
+        F.max(F.when(F.col("qi") == i, F.struct("L", "H", "cut", "jlo", "jhi", "base", "k0", "k1", "frac")))
         .alias(f"_p{i}") for i in range(nq)])
 
     # Pass 3: rows of the chosen slices, counted per distinct value, then ranked by a running sum.
     def slice_of(i: int) -> F.Column:
         p = f"_p{i}"
         return F.when(x < F.col(f"{p}.L"), F.lit(-1)).when(x > F.col(f"{p}.H"), F.lit(SUB_BUCKETS)) \
-            .otherwise(_slice(x, F.col(f"{p}.L"), F.col(f"{p}.H")))
+            .otherwise(_slice(x, F.col(f"{p}.L"), F.col(f"{p}.H"), F.col(f"{p}.cut")))
 
     inside = data.join(bounded(wide), gkeys).select(*gkeys, "_x", F.explode(F.array(*[
         F.when(slice_of(i).between(F.col(f"_p{i}.jlo"), F.col(f"_p{i}.jhi")),
