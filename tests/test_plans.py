@@ -59,6 +59,8 @@ def test_keep_small_round_trips_and_enforces_its_bound(spark):
     assert sorted(kept.collect()) == sorted(df.collect())
     with pytest.raises(ValueError):
         keep_small(df, 11)
+    empty = keep_small(df.where("n < 0"), 5)
+    assert empty.schema == df.schema and empty.count() == 0
 
 
 def test_box_summary_takes_its_label_list_once(spark, sf001):
@@ -76,3 +78,14 @@ def test_quantile_ranking_sees_counted_values_only(spark, sf001):
     for part in p.split("Window [")[1:]:
         below = part.split("Window [")[0]
         assert "HashAggregate" in below.split("Scan parquet")[0]
+
+
+def test_name_lookup_of_an_empty_top_list(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tradeflow.plans import importers
+    from tradeflow.sources.tables import TableFolder
+    t = TableFolder(spark, sf001)
+    none = t.declarations.where(F.lit(False))
+    assert importers.share_by_importer(none, t.registry_raw).count() == 0
+    assert importers.importer_concentration(none, t.registry_raw).count() == 0
