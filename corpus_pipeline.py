@@ -9,31 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.llm import bpe, decontamination, near_duplicates, privacy, toxicity
+from tradeflow.llm.frames import prepare, read_table
 from tradeflow.session import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not score as toxic."""
-    return toxicity.remove_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.remove_toxic(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    prepare(spark)
     return near_duplicates.remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without copies of benchmark items."""
-    return decontamination.remove_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return decontamination.remove_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, personal data replaced by its kind."""
+    prepare(spark)
     return privacy.remove_personal_data(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_tokens, ids and the text decoded from them."""
+    prepare(spark)
     definition = bpe.read_definition()
     return bpe.map_ids(bpe.encode_texts(docs, definition, ["doc_id"]), definition,
                        "n_tokens long, ids array<int>, decoded string",
@@ -51,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
     for name, step in STAGES:
         docs = stage(step(spark, docs, folder), name.replace(" ", "-"))
     return docs

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.frames import map_texts
+from tradeflow.llm.frames import map_texts, read_table
 from tradeflow.operators.joins import small_side
 from tradeflow.session import stage
 
@@ -146,5 +146,5 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contaminati
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items copied in the documents of a folder."""
-    return find_copies(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"),
-                       spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return find_copies(read_table(spark, folder, "documents").select("doc_id", "text"),
+                       read_table(spark, folder, "benchmark"))

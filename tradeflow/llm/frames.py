@@ -5,13 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Turns the texts of one batch (None where null) into one array or list per new column.
 TextFunction = Callable[[list], Sequence]
 
+SETTINGS = {
+    # Texts travel to Python in batches; small ones keep the memory of a task low.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    # The operators write several tables one after another; the shuffle files of a finished one go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings that the text operators are meant to run with."""
+    for k, v in SETTINGS.items():
+        spark.conf.set(k, v)
+    return spark
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, in a prepared session."""
+    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+
 
 def map_texts(docs: DataFrame, keep: Sequence[str], new: str, start: Callable[[], TextFunction]) -> DataFrame:
     """Columns ``doc`` (a struct of the ``keep`` columns) and those of the DDL string ``new``.

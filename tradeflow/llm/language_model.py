@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.frames import read_table
 from tradeflow.session import stage
 
 BACKOFF = 0.4            # weight of the single-word estimate where a pair is unseen
@@ -52,4 +53,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language model scores of all documents of a folder."""
-    return score_documents(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return score_documents(read_table(spark, folder, "documents").select("doc_id", "text"))

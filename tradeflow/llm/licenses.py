@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow.llm.frames import read_table
+
 # Phrases counted place by place, and the labels they give.
 PHRASES = {
     "cc by": "cc-by",
@@ -98,4 +100,4 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License marks of all documents of a folder."""
-    return find_licenses(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))

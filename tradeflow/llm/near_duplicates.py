@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.llm.components import connected_components
-from tradeflow.llm.frames import map_texts
+from tradeflow.llm.frames import map_texts, read_table
 from tradeflow.operators.joins import small_side
 from tradeflow.session import stage
 
@@ -195,4 +195,4 @@ def remove_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents of a folder."""
-    return similar_groups(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return similar_groups(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow.llm.frames import read_table
 from tradeflow.session import stage
 
 
@@ -179,4 +180,4 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, rule: Search = Searc
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbours of every fiftieth vector of a folder among all its vectors."""
-    return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

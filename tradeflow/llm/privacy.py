@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.frames import read_table
 from tradeflow.operators.joins import small_side
 from tradeflow.session import stage
 
@@ -171,4 +172,4 @@ def remove_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Da
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents of a folder."""
-    return find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
+    return find_personal_data(read_table(spark, folder, "documents"))

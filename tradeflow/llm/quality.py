@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.frames import map_texts
+from tradeflow.llm.frames import map_texts, read_table
 from tradeflow.llm.toxicity import fit_logistic, held_out
 
 METADATA = ["source", "lang"]
@@ -107,7 +107,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, rule: CoTraining = CoTrain
     """doc_id, held_out, score (probability of good quality) and predicted for every row of ``docs``.
 
     ``labels`` (doc_id, quality) of the held-out fifth are never used.  Null texts count as empty and
-    null metadata as unknown; without labels of both kinds the scores only tell the usual share.
+    null metadata as unknown; with fewer than 8 labelled rows every score is 0.5.
     """
     known = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
@@ -117,13 +117,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, rule: CoTraining = CoTrain
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rule.max_unlabelled))
     sample = docs.select("doc_id", "text", *METADATA).join(F.broadcast(known.union(free)), "doc_id")
     rows = _measured(sample, ["quality"]).orderBy(F.xxhash64("doc", "text_x")).collect()      # bounded by the two limits
-    x = [np.array([r.text_x for r in rows]).reshape(len(rows), -1),
-         np.array([r.metadata_x + _slots([r.doc[c] for c in METADATA]) for r in rows]).reshape(len(rows), -1)]
-    y = np.array([np.nan if r.doc.quality is None else r.doc.quality for r in rows])
+    y = np.array([np.nan if r.doc.quality is None else r.doc.quality for r in rows], float)
     labelled = ~np.isnan(y)
     if labelled.sum() < 8:
         weights = np.zeros(1 + len(text_view(None)) + len(metadata_view(None, (None,) * len(METADATA))))
     else:
+        x = [np.array([r.text_x for r in rows]), np.array([r.metadata_x + _slots([r.doc[c] for c in METADATA]) for r in rows])]
         weights = co_train([v[labelled] for v in x], y[labelled], [v[~labelled] for v in x], rule)
 
     def start():
@@ -143,4 +142,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, rule: CoTraining = CoTrain
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents of a folder."""
-    return score_quality(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

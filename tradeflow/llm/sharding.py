@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow.llm.frames import read_table
 from tradeflow.session import stage
 
 # A key makes about ln(shards) jumps; more than this many do not happen for any real shard count.
@@ -66,4 +67,4 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Assign all documents of a folder to eight shards."""
-    return assign_shards(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.frames import map_texts
+from tradeflow.llm.frames import map_texts, read_table
 from tradeflow.llm.fuzzy import EXACT, FUZZY, STEM, FuzzyTrie
 
 WORDS = re.compile(r"\w+")
@@ -190,7 +190,7 @@ def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents of a folder: doc_id, held_out, score and predicted (1 from 0.5 on)."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    model = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = train(docs, read_table(spark, folder, "labels"))
     return score_texts(docs, model, ["doc_id"]).select(
         "doc.doc_id", held_out(F.col("doc.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
