@@ -25,15 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
+from tradeflow.llm.frames import read_table
 from tradeflow.session import stage
 
 FREQUENT = 400_000            # words whose ids every task holds
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Unicode white space.  A byte-level tokenizer always begins a new piece at a word with its leading
-# blank and at a run of white space, which leaves its last blank to the word that follows.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+COUNTED = 250_000             # distinct words that a task counts before it hands them on
+
+# Unicode white space, apart from the blank and the line feed.
+_OTHER_SPACES = "\t\v\f\r\x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+_SPACE = " \n" + _OTHER_SPACES
+# A byte-level tokenizer always begins a new piece at a word with its leading blank and at a run of
+# white space, which leaves its last character to the word that follows.
+_WORD = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Words are kept without the blank that most of them begin with; this marks those kept as they are.
+_AS_IS = "\n\n"
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -43,20 +50,37 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+def word_text(word: str) -> str:
+    """The part of a text that a word of ``splitter`` stands for."""
+    if word.startswith(_AS_IS):
+        return word[2:]
+    return word if word.startswith("\n") else " " + word
+
+
+def added_tokens(definition: str) -> list[str]:
+    """Texts that the tokenizer cuts out before anything else, longest first."""
+    return sorted((t.content for t in load_tokenizer(definition).get_added_tokens_decoder().values()), key=len, reverse=True)
+
+
+def splitter(added: list[str]) -> Callable[[str], list[str]]:
     """A function that cuts a text into words whose encodings, joined, are the encoding of the text.
 
     Added tokens are cut out first, as the tokenizer does; each is a word of its own.
     """
-    word = re.compile(_WORD)
-    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+    special = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+    kept = lambda w: w[1:] if w[0] == " " and w[1:2] not in ("", "\n") else _AS_IS + w
 
     def split(text: str) -> list[str]:
-        if special is None or not any(a in text for a in added):
-            return word.findall(text)
-        parts = special.split(text)
-        return [w for i, p in enumerate(parts) for w in ([p] if i % 2 else word.findall(p))]
+        if not text:
+            return []
+        if any(a in text for a in added):
+            return [w for i, p in enumerate(special.split(text)) for w in ([_AS_IS + p] if i % 2 else map(kept, _WORD.findall(p)))]
+        if (text[0] in " \n" or text[-1] in " \n" or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
+                or any(c in text for c in _OTHER_SPACES)):
+            return list(map(kept, _WORD.findall(text)))
+        words = text.replace("\n", " \n").split(" ")       # single blanks and line feeds only: the usual case
+        words[0] = _AS_IS + words[0]
+        return words
     return split
 
 
@@ -77,19 +101,28 @@ def pieces_of(tokenizer: Tokenizer) -> list[bytes]:
 
 def word_table(docs: DataFrame, definition: str) -> DataFrame:
     """Every distinct word of ``docs.text`` once: word, n (occurrences) and ids."""
+    added = added_tokens(definition)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter(load_tokenizer(definition))
+        split, words = splitter(added), Counter()
+
+        def table() -> pa.RecordBatch:
+            order = sorted(words)           # neighbours alike: the shuffle compresses them better
+            return pa.RecordBatch.from_arrays([pa.array(order, pa.string()), pa.array(map(words.get, order), pa.int64())],
+                                              names=["word", "n"])
+
         for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch.column("text").to_pylist():
-                words.update(split(text or ""))
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
-                                             names=["word", "n"])
+            for text in batch.column("text"):
+                words.update(split(text.as_py()))
+                if len(words) > COUNTED:
+                    yield table()
+                    words.clear()
+        yield table()
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(definition)
         for f in frames:
-            yield f.assign(ids=[e.ids for e in tokenizer.encode_batch_fast(f.word.tolist(), add_special_tokens=False)])
+            yield f.assign(ids=[e.ids for e in tokenizer.encode_batch_fast(list(map(word_text, f.word)), add_special_tokens=False)])
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return stage(words.mapInPandas(encode, "word string, n long, ids array<int>"), "words")
@@ -107,44 +140,41 @@ def frequent_words(table: DataFrame, most: int = FREQUENT) -> DataFrame:
 def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: int = FREQUENT) -> DataFrame:
     """Columns doc (struct of ``keep``) and ids, the encoding of ``docs.text``; a null text has no ids.
 
-    ``definition`` is the JSON text of a byte-level BPE tokenizer.
+    ``definition`` is the JSON text of a byte-level BPE tokenizer.  ``docs`` is read twice and must give
+    its rows in the same order each time, as a stored table does.
     """
-    table = word_table(docs, definition)
-    hot = frequent_words(table, frequent).select("word", "ids").toArrow()
+    table, added = word_table(docs, definition), added_tokens(definition)
+    hot = frequent_words(table, frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     hot_words = docs.sparkSession.sparkContext.broadcast(
         (hot.column("word").to_pylist(), hot.column("ids").combine_chunks()))
 
     def lookup() -> Callable[[str | None], tuple[list[str], np.ndarray]]:
-        split = splitter(load_tokenizer(definition))
+        split = splitter(added)
         place = {w: i for i, w in enumerate(hot_words.value[0], 1)}
 
         def codes(text: str | None) -> tuple[list[str], np.ndarray]:
-            words = split(text or "")
+            words = split(text)
             return words, np.fromiter(map(place.get, words, itertools.repeat(0)), np.uint32, len(words))
         return codes
 
-    key = lambda text: hashlib.md5((text or "").encode()).digest()
-
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = lookup()
         for batch in batches:
-            keys, places, words = [], [], []
-            for text in set(batch.column("text").to_pylist()):
-                ws, c = codes(text)
-                at = np.flatnonzero(c == 0).tolist()
-                keys += [key(text)] * len(at) if at else []
-                places += at
-                words += [ws[i] for i in at]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(places, pa.int32()), pa.array(words, pa.string())],
-                                             names=["text_key", "place", "word"])
+            places, words = [np.empty(0, np.int64)], []
+            for text in batch.column("text"):
+                ws, c = codes(text.as_py())
+                places.append(np.flatnonzero(c == 0))
+                words += [ws[i] for i in places[-1]]
+            rows = np.repeat(batch.column("row").to_numpy(), [len(p) for p in places[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(places), pa.int32()), pa.array(words, pa.string())],
+                                             names=["row", "place", "word"])
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = lookup()
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            packed = [zlib.compress(codes(t)[1].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(map(key, texts), pa.binary()), pa.array(packed, pa.binary())],
-                                             names=["doc", "text_key", "codes"])
+            packed = [zlib.compress(codes(t.as_py())[1].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("row"), pa.array(packed, pa.binary())],
+                                             names=["doc", "row", "codes"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of frequent and other words of each text in order."""
@@ -180,21 +210,21 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.ListArray.from_arrays(offsets, flat)], names=["doc", "ids"])
 
     doc = StructField("doc", StructType([docs.schema[c] for c in keep]), False)
-    packed = docs.select(F.struct(*keep).alias("doc"), "text").mapInArrow(
-        known, StructType([doc, *StructType.fromDDL("text_key binary, codes binary").fields]))
-    others = (docs.select("text").mapInArrow(rare, "text_key binary, place int, word string")
+    row = F.monotonically_increasing_id().alias("row")
+    packed = docs.select(F.struct(*keep).alias("doc"), row, "text").mapInArrow(
+        known, StructType([doc, *StructType.fromDDL("row long, codes binary").fields]))
+    others = (docs.select(row, "text").mapInArrow(rare, "row long, place int, word string")
               .join(table.select("word", "ids"), "word")
-              .groupBy("text_key").agg(F.collect_set(F.struct("place", "ids")).alias("others")))
-    return packed.join(others, "text_key", "left").select("doc", "codes", "others").mapInArrow(
+              .groupBy("row").agg(F.collect_list(F.struct("place", "ids")).alias("others")))
+    return packed.join(others, "row", "left").select("doc", "codes", "others").mapInArrow(
         assemble, StructType([doc, *StructType.fromDDL("ids array<int>").fields]))
 
 
 def map_ids(encoded: DataFrame, definition: str, new: str, function: Callable) -> DataFrame:
     """Columns doc and ``new`` of ``encoded``: ``function`` gets an array of ids and their decoded bytes."""
-    fields = StructType.fromDDL(new)
+    fields, pieces = StructType.fromDDL(new), pieces_of(load_tokenizer(definition))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(load_tokenizer(definition))
         for batch in batches:
             rows = []
             for ids in batch.column("ids"):
@@ -232,4 +262,4 @@ def read_definition(folder: str | None = None) -> str:
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents of a folder."""
-    return encoding_digests(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), read_definition())
+    return encoding_digests(read_table(spark, folder, "documents").select("doc_id", "text"), read_definition())
