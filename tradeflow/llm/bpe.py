@@ -9,6 +9,7 @@ in a shuffled join.  Decoding looks every id up in the id-to-piece table.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import os
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 from tradeflow.llm.frames import read_table
 from tradeflow.session import stage
 
-FREQUENT = 400_000            # words whose ids every task holds
+FREQUENT = 1_000_000            # words whose ids every task holds
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 COUNTED = 250_000             # distinct words that a task counts before it hands them on
@@ -43,7 +44,10 @@ _WORD = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _AS_IS = "\n\n"
 
 
+@functools.cache
 def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer, loaded once in each Python process; tasks share the cores, so it starts no threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
