@@ -23,7 +23,7 @@ def decode(df: DataFrame, column: str, dictionary: DataFrame, dict_name: str | N
            out: str = "label", keep_code: bool = True, pad_to: int | None = None) -> DataFrame:
     """Add ``out`` = gloss of the trimmed value of ``column`` in ``dict_name``.
 
-    keep_code: a value without gloss keeps its trimmed code (else null).
+    keep_code: a value without entry, or whose entry has no gloss, keeps its trimmed code (else null).
     pad_to:    retry with the code left-padded with zeros to this width when the
                plain code has no entry and is shorter (comuna codes).
     A null code always gives null.  Rows are never added or dropped.
@@ -41,7 +41,7 @@ def decode(df: DataFrame, column: str, dictionary: DataFrame, dict_name: str | N
         label = F.when(found, F.col(g1)).otherwise(F.col(g2))
         found = found | F.col(k2).isNotNull()
     if keep_code:
-        label = F.when(found, label).otherwise(v)
+        label = F.coalesce(F.when(found, label), v)
     res = res.withColumn(out, label).withColumn(f"_found_{out}", found)
     drop = [c for c in res.columns if c.startswith(("_k1_", "_g1_", "_k2_", "_g2_")) and c.endswith(out)]
     return res.drop(*drop)
@@ -74,7 +74,7 @@ def decode_all(decl: DataFrame, dictionary: DataFrame, columns: dict[str, str] |
     joined = values.join(d, (F.col("dict_name") == F.col("_d")) & (F.col("code") == F.col("_c")), "left")
     label = F.when(F.col("_c").isNotNull(), F.col("gloss"))
     if keep_code:
-        label = F.when(F.col("_c").isNotNull(), F.col("gloss")).otherwise(F.col("code"))
+        label = F.coalesce(label, F.col("code"))
     return joined.select("column_name", "code", label.alias("label"))
 
 

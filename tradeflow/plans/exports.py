@@ -54,7 +54,7 @@ DECLARATION_EXPORT_SQL = WITH_DIMS + f""", T AS (SELECT * FROM L ORDER BY fecha
   DMARCA ASC NULLS LAST LIMIT 50000)
 SELECT T.DD, T.ARANC_NAC, coalesce(R.razon_social, trim(T.NUM_UNICO_IMPORTADOR)) AS importer, T.CIF_ITEM, T.CANT_MERC,
   {label('o', 'T.PA_ORIG')} AS PA_ORIG, {label('a', 'T.PA_ADQ')} AS PA_ADQ,
-  CASE WHEN c1.code IS NOT NULL THEN c1.gloss WHEN c2.code IS NOT NULL THEN c2.gloss ELSE trim(T.CODCOMUN) END AS CODCOMUN,
+  coalesce(CASE WHEN c1.code IS NOT NULL THEN c1.gloss ELSE c2.gloss END, trim(T.CODCOMUN)) AS CODCOMUN,
   {label('v', 'T.VIA_TRAN')} AS VIA_TRAN, T.DNOMBRE, T.DMARCA
 FROM T LEFT JOIN R ON R.rut = trim(T.NUM_UNICO_IMPORTADOR)
 {dict_join('o', 'PAIS', 'T.PA_ORIG')} {dict_join('a', 'PAIS', 'T.PA_ADQ')} {dict_join('c1', 'COMUNA', 'T.CODCOMUN')}

@@ -36,7 +36,7 @@ def _lat(c: str) -> str:
 
 
 COMUNA_MAP_SQL = WITH_DIMS + f""", G AS (
-  SELECT g.code, CASE WHEN a.code IS NOT NULL THEN a.gloss WHEN b.code IS NOT NULL THEN b.gloss ELSE trim(g.code) END AS label,
+  SELECT g.code, coalesce(CASE WHEN a.code IS NOT NULL THEN a.gloss ELSE b.gloss END, trim(g.code)) AS label,
     g.cif, g.qty FROM (SELECT CODCOMUN AS code, sum(CIF_ITEM) AS cif, sum(CANT_MERC) AS qty FROM L
     WHERE CIF_ITEM IS NOT NULL GROUP BY 1) g
   LEFT JOIN (SELECT code, gloss FROM D WHERE dict_name = 'COMUNA') a ON a.code = trim(g.code)

@@ -96,7 +96,7 @@ TOP_TRANSACTIONS_SQL = WITH_DIMS + f""", T AS (
   ORDER BY CIF_ITEM DESC, NUMENCRIPTADO, ARANC_NAC NULLS LAST, producto COLLATE "C" LIMIT 20)
 SELECT T.producto, T.TPO_DOCTO, T.ARANC_NAC, coalesce(R.razon_social, trim(T.NUM_UNICO_IMPORTADOR)) AS importer,
   T.CIF_ITEM, T.CANT_MERC, T.DESOBS1, T.DD,
-  CASE WHEN c1.code IS NOT NULL THEN c1.gloss WHEN c2.code IS NOT NULL THEN c2.gloss ELSE trim(T.CODCOMUN) END AS CODCOMUN,
+  coalesce(CASE WHEN c1.code IS NOT NULL THEN c1.gloss ELSE c2.gloss END, trim(T.CODCOMUN)) AS CODCOMUN,
   {label('a', 'T.ADU')} AS ADU, {label('pd', 'T.PTO_DESEM')} AS PTO_DESEM, {label('pe', 'T.PTO_EMB')} AS PTO_EMB,
   {label('v', 'T.VIA_TRAN')} AS VIA_TRAN
 FROM T LEFT JOIN R ON R.rut = trim(T.NUM_UNICO_IMPORTADOR)

@@ -70,5 +70,5 @@ def dict_join(alias: str, dict_name: str, code_expr: str) -> str:
 
 
 def label(alias: str, code_expr: str) -> str:
-    """Gloss when the dictionary has the code, else the trimmed code (null stays null)."""
-    return f"CASE WHEN {alias}.code IS NOT NULL THEN {alias}.gloss ELSE trim({code_expr}) END"
+    """The code's gloss, else the trimmed code (null stays null)."""
+    return f"coalesce({alias}.gloss, trim({code_expr}))"

@@ -183,7 +183,7 @@ def breakdown_all(decl: DataFrame, dictionary: DataFrame) -> DataFrame:
     kept = sums.withColumn("_rank", rank).where((tops[F.col("dimension")] == 0) | (F.col("_rank") <= tops[F.col("dimension")]))
     d = small_side(dictionary.select(F.col("dict_name").alias("_d"), F.col("code").alias("_c"), "gloss"))
     joined = kept.join(d, (dicts[F.col("dimension")] == F.col("_d")) & (F.trim("code") == F.col("_c")), "left")
-    lab = F.when(F.col("_c").isNotNull(), F.col("gloss")).otherwise(F.trim("code"))
+    lab = F.coalesce("gloss", F.trim("code"))
     return joined.select("dimension", "code", lab.alias("label"), "total")
 
 
