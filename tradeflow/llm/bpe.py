@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from tradeflow.llm.frames import read_table
+from tradeflow.llm.frames import read_table, return_memory
 from tradeflow.session import stage
 
-FREQUENT = 1_000_000            # words whose ids every task holds
+FREQUENT = 600_000            # words whose ids every task holds
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 COUNTED = 250_000             # distinct words that a task counts before it hands them on
@@ -108,6 +108,7 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
     added = added_tokens(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         split, words = splitter(added), Counter()
 
         def table() -> pa.RecordBatch:
@@ -153,6 +154,7 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
         (hot.column("word").to_pylist(), hot.column("ids").combine_chunks()))
 
     def lookup() -> Callable[[str | None], tuple[list[str], np.ndarray]]:
+        return_memory()
         split = splitter(added)
         place = {w: i for i, w in enumerate(hot_words.value[0], 1)}
 

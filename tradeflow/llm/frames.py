@@ -32,6 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def return_memory() -> None:
+    """Let this Python worker give freed Arrow buffers back at once; it lives on and serves later stages."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def map_texts(docs: DataFrame, keep: Sequence[str], new: str, start: Callable[[], TextFunction]) -> DataFrame:
     """Columns ``doc`` (a struct of the ``keep`` columns) and those of the DDL string ``new``.
 
@@ -43,6 +48,7 @@ def map_texts(docs: DataFrame, keep: Sequence[str], new: str, start: Callable[[]
     schema = StructType([StructField("doc", kept, False), *fields.fields])
 
     def run(batches):
+        return_memory()
         function = start()
         for batch in batches:
             columns = function(batch.column("text").to_pylist())
