@@ -39,9 +39,9 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_tokens, ids and the text decoded from them."""
     prepare(spark)
     definition = bpe.read_definition()
-    return bpe.map_ids(bpe.encode_texts(docs, definition, ["doc_id"]), definition,
-                       "n_tokens long, ids array<int>, decoded string",
-                       lambda ids, text: (len(ids), ids, text.decode("utf-8", "replace"))).select("doc.doc_id", "n_tokens", "ids", "decoded")
+    return bpe.encode_texts(docs, definition, ["doc_id"], new="n_tokens long, ids array<int>, decoded string",
+                            function=lambda ids, pieces: (len(ids), ids, bpe.decoded(ids, pieces))).select(
+        "doc.doc_id", "n_tokens", "ids", "decoded")
 
 
 STAGES = [

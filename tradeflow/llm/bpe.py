@@ -19,7 +19,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +29,11 @@ from tradeflow.llm.frames import read_table, return_memory
 from tradeflow.session import stage
 
 FREQUENT = 600_000            # words whose ids every task holds
+LONGEST = 64                  # characters of such a word; this and their number bound the broadcast
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 COUNTED = 250_000             # distinct words that a task counts before it hands them on
+SLICE = 500                   # texts whose ids a task puts together before it hands them on
 
 # Unicode white space, apart from the blank and the line feed.
 _OTHER_SPACES = "\t\v\f\r\x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -40,6 +41,7 @@ _SPACE = " \n" + _OTHER_SPACES
 # A byte-level tokenizer always begins a new piece at a word with its leading blank and at a run of
 # white space, which leaves its last character to the word that follows.
 _WORD = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_PLAIN = re.compile(rf"[^{_SPACE}]+")
 # Words are kept without the blank that most of them begin with; this marks those kept as they are.
 _AS_IS = "\n\n"
 
@@ -103,6 +105,17 @@ def pieces_of(tokenizer: Tokenizer) -> list[bytes]:
     return out
 
 
+@functools.cache
+def load_pieces(definition: str) -> list[bytes]:
+    """The id-to-piece table, made once in each Python process."""
+    return pieces_of(load_tokenizer(definition))
+
+
+def _with_ids(words: pa.RecordBatch, ids: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(edges.astype(np.int32), ids)
+    return pa.RecordBatch.from_arrays([*words.columns, lists], names=[*words.schema.names, "ids"])
+
+
 def word_table(docs: DataFrame, definition: str) -> DataFrame:
     """Every distinct word of ``docs.text`` once: word, n (occurrences) and ids."""
     added = added_tokens(definition)
@@ -124,17 +137,32 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
                     words.clear()
         yield table()
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Words without white space are encoded as one line: each begins with the only blank of its pieces."""
+        return_memory()
         tokenizer = load_tokenizer(definition)
-        for f in frames:
-            yield f.assign(ids=[e.ids for e in tokenizer.encode_batch_fast(list(map(word_text, f.word)), add_special_tokens=False)])
+        begins = np.array([piece.startswith(b" ") for piece in pieces_of(tokenizer)])
+        encoded = lambda texts: [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        for batch in batches:
+            plain = np.array([_PLAIN.fullmatch(w.as_py()) is not None for w in batch.column("word")], bool)
+            usual, others = batch.filter(pa.array(plain)), batch.filter(pa.array(~plain))
+            if usual.num_rows:
+                ids, = encoded([" " + " ".join(usual.column("word").to_pylist())])
+                yield _with_ids(usual, ids, np.append(np.flatnonzero(begins[ids]), len(ids)))
+            if others.num_rows:
+                ids = encoded(list(map(word_text, others.column("word").to_pylist())))
+                yield _with_ids(others, np.concatenate(ids), np.append(0, np.cumsum(list(map(len, ids)))))
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stage(words.mapInPandas(encode, "word string, n long, ids array<int>"), "words")
+    return stage(words.mapInArrow(encode, "word string, n long, ids array<int>"), "words")
 
 
 def frequent_words(table: DataFrame, most: int = FREQUENT) -> DataFrame:
-    """The most frequent words, at most ``most``: all those above a count that few enough words reach."""
+    """The most frequent words, at most ``most``: all those above a count that few enough words reach.
+
+    Words of more than LONGEST characters are never among them.
+    """
+    table = table.where(F.length("word") <= LONGEST)
     step = F.floor(F.log2("n") * 8)
     reached = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()      # a few hundred rows
     total = list(itertools.accumulate(r["count"] for r in reached))
@@ -142,21 +170,38 @@ def frequent_words(table: DataFrame, most: int = FREQUENT) -> DataFrame:
     return table.where(step >= (fits[-1] if fits else 1 << 30))
 
 
-def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: int = FREQUENT) -> DataFrame:
+def _results(new: str, function: Callable | None, definition: str) -> tuple[StructType, Callable]:
+    """The fields of the DDL string ``new``, and what turns a column doc and arrays of ids into a batch with them."""
+    from pyspark.sql.pandas.types import to_arrow_type
+    fields = StructType.fromDDL(new)
+    types = [to_arrow_type(f.dataType) for f in fields]
+
+    def batch_of(doc: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
+        pieces = load_pieces(definition)
+        rows = [function(ids, pieces) for ids in texts] if function else [(ids,) for ids in texts]
+        return pa.RecordBatch.from_arrays([doc, *[pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]],
+                                          names=["doc", *fields.names])
+    return fields, batch_of
+
+
+def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: int = FREQUENT,
+                 new: str = "ids array<int>", function: Callable | None = None) -> DataFrame:
     """Columns doc (struct of ``keep``) and ids, the encoding of ``docs.text``; a null text has no ids.
 
+    With ``new`` and ``function``, the columns that ``map_ids`` would make of ids take its place.
     ``definition`` is the JSON text of a byte-level BPE tokenizer.  ``docs`` is read twice and must give
     its rows in the same order each time, as a stored table does.
     """
     table, added = word_table(docs, definition), added_tokens(definition)
     hot = frequent_words(table, frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    hot_words = docs.sparkSession.sparkContext.broadcast(
-        (hot.column("word").to_pylist(), hot.column("ids").combine_chunks()))
+    context = docs.sparkSession.sparkContext         # no task needs both, so they travel apart
+    hot_words, hot_ids = context.broadcast(hot.column("word").to_pylist()), context.broadcast(hot.column("ids").combine_chunks())
+    fields, batch_of = _results(new, function, definition)
 
     def lookup() -> Callable[[str | None], tuple[list[str], np.ndarray]]:
         return_memory()
         split = splitter(added)
-        place = {w: i for i, w in enumerate(hot_words.value[0], 1)}
+        place = {w: i for i, w in enumerate(hot_words.value, 1)}
 
         def codes(text: str | None) -> tuple[list[str], np.ndarray]:
             words = split(text)
@@ -184,10 +229,11 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of frequent and other words of each text in order."""
-        ids = hot_words.value[1]
+        return_memory()
+        ids = hot_ids.value
         values, starts = ids.values.to_numpy(), ids.offsets.to_numpy()
         first, count = np.append(0, starts[:-1]), np.append(0, np.diff(starts))
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             out = []
             for packed, others in zip(batch.column("codes").to_pylist(), batch.column("others")):
                 c = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
@@ -211,9 +257,7 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
                 else:
                     result = values[where + offset]
                 out.append(result)
-            offsets = np.append(0, np.cumsum([len(x) for x in out])).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.int32), *out]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.ListArray.from_arrays(offsets, flat)], names=["doc", "ids"])
+            yield batch_of(batch.column("doc"), out)
 
     doc = StructField("doc", StructType([docs.schema[c] for c in keep]), False)
     row = F.monotonically_increasing_id().alias("row")
@@ -223,41 +267,40 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
               .join(table.select("word", "ids"), "word")
               .groupBy("row").agg(F.collect_list(F.struct("place", "ids")).alias("others")))
     return packed.join(others, "row", "left").select("doc", "codes", "others").mapInArrow(
-        assemble, StructType([doc, *StructType.fromDDL("ids array<int>").fields]))
+        assemble, StructType([doc, *fields.fields]))
 
 
 def map_ids(encoded: DataFrame, definition: str, new: str, function: Callable) -> DataFrame:
-    """Columns doc and ``new`` of ``encoded``: ``function`` gets an array of ids and their decoded bytes."""
-    fields, pieces = StructType.fromDDL(new), pieces_of(load_tokenizer(definition))
+    """Columns doc and ``new`` of ``encoded``: ``function`` gets an array of ids and the id-to-piece table."""
+    fields, batch_of = _results(new, function, definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for ids in batch.column("ids"):
-                ids = ids.values.to_numpy()
-                rows.append(function(ids, b"".join(map(pieces.__getitem__, ids.tolist()))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), *[pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]],
-                                             names=["doc", *fields.names])
+        return_memory()
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
+            yield batch_of(batch.column("doc"), [ids.values.to_numpy() for ids in batch.column("ids")])
 
-    from pyspark.sql.pandas.types import to_arrow_type
-    types = [to_arrow_type(f.dataType) for f in fields]
     return encoded.mapInArrow(run, StructType([encoded.schema["doc"], *fields.fields]))
 
 
+def decoded(ids: np.ndarray, pieces: list[bytes]) -> str:
+    """The text of an array of ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """Columns doc and text, the decoded ``encoded.ids``; bytes that are no UTF-8 become U+FFFD."""
-    return map_ids(encoded, definition, "text string", lambda ids, text: (text.decode("utf-8", "replace"),))
+    """Columns doc and text, the decoded ``encoded.ids``."""
+    return map_ids(encoded, definition, "text string", lambda ids, pieces: (decoded(ids, pieces),))
 
 
-def _digest(ids: np.ndarray, text: bytes) -> tuple[int, str, str]:
-    decoded = text.decode("utf-8", "replace").encode()
-    return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+def _digest(ids: np.ndarray, pieces: list[bytes]) -> tuple[int, str, str]:
+    text = decoded(ids, pieces).encode()
+    return len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(text).hexdigest()
 
 
 def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id, n_tokens and the SHA-256 of the ids and of the text decoded from them, for every row of ``docs``."""
-    return map_ids(encode_texts(docs, definition, ["doc_id"]), definition,
-                   "n_tokens long, ids_sha256 string, decoded_sha256 string", _digest).select("doc.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    new = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode_texts(docs, definition, ["doc_id"], new=new, function=_digest).select("doc.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def read_definition(folder: str | None = None) -> str:
