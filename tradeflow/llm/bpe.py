@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from tradeflow.llm.frames import read_table, return_memory
 from tradeflow.session import stage
 
-FREQUENT = 600_000            # words whose ids every task holds
+FREQUENT = 1_000_000          # words whose ids every task holds
 LONGEST = 64                  # characters of such a word; this and their number bound the broadcast
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -111,13 +111,13 @@ def load_pieces(definition: str) -> list[bytes]:
     return pieces_of(load_tokenizer(definition))
 
 
-def _with_ids(words: pa.RecordBatch, ids: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    lists = pa.ListArray.from_arrays(edges.astype(np.int32), ids)
-    return pa.RecordBatch.from_arrays([*words.columns, lists], names=[*words.schema.names, "ids"])
+def id_type(definition: str) -> np.dtype:
+    """The smallest integers that hold every id; word tables keep the ids of a word as bytes of this type."""
+    return np.min_scalar_type(len(load_pieces(definition)))
 
 
 def word_table(docs: DataFrame, definition: str) -> DataFrame:
-    """Every distinct word of ``docs.text`` once: word, n (occurrences) and ids."""
+    """Every distinct word of ``docs.text`` once: word, n (occurrences) and ids (see ``id_type``)."""
     added = added_tokens(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,20 +141,23 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
         """Words without white space are encoded as one line: each begins with the only blank of its pieces."""
         return_memory()
         tokenizer = load_tokenizer(definition)
-        begins = np.array([piece.startswith(b" ") for piece in pieces_of(tokenizer)])
-        encoded = lambda texts: [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        begins, packed = np.array([piece.startswith(b" ") for piece in load_pieces(definition)]), id_type(definition)
+        encoded = lambda texts: [np.array(e.ids, packed) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        with_ids = lambda words, ids: pa.RecordBatch.from_arrays([*words.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
         for batch in batches:
             plain = np.array([_PLAIN.fullmatch(w.as_py()) is not None for w in batch.column("word")], bool)
             usual, others = batch.filter(pa.array(plain)), batch.filter(pa.array(~plain))
             if usual.num_rows:
                 ids, = encoded([" " + " ".join(usual.column("word").to_pylist())])
-                yield _with_ids(usual, ids, np.append(np.flatnonzero(begins[ids]), len(ids)))
+                edges = [*(np.flatnonzero(begins[ids]) * packed.itemsize).tolist(), ids.nbytes]
+                ids = ids.tobytes()
+                yield with_ids(usual, [ids[i:j] for i, j in itertools.pairwise(edges)])
             if others.num_rows:
                 ids = encoded(list(map(word_text, others.column("word").to_pylist())))
-                yield _with_ids(others, np.concatenate(ids), np.append(0, np.cumsum(list(map(len, ids)))))
+                yield with_ids(others, [x.tobytes() for x in ids])
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stage(words.mapInArrow(encode, "word string, n long, ids array<int>"), "words")
+    return stage(words.mapInArrow(encode, "word string, n long, ids binary"), "words")
 
 
 def frequent_words(table: DataFrame, most: int = FREQUENT) -> DataFrame:
@@ -195,7 +198,7 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
     table, added = word_table(docs, definition), added_tokens(definition)
     hot = frequent_words(table, frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     context = docs.sparkSession.sparkContext         # no task needs both, so they travel apart
-    hot_words, hot_ids = context.broadcast(hot.column("word").to_pylist()), context.broadcast(hot.column("ids").combine_chunks())
+    hot_words, hot_ids = context.broadcast(hot.column("word").to_pylist()), context.broadcast(hot.column("ids").to_pylist())
     fields, batch_of = _results(new, function, definition)
 
     def lookup() -> Callable[[str | None], tuple[list[str], np.ndarray]]:
@@ -230,9 +233,10 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of frequent and other words of each text in order."""
         return_memory()
-        ids = hot_ids.value
-        values, starts = ids.values.to_numpy(), ids.offsets.to_numpy()
-        first, count = np.append(0, starts[:-1]), np.append(0, np.diff(starts))
+        packed_ids = id_type(definition)
+        unpack = lambda words: (np.frombuffer(b"".join(words), packed_ids), np.fromiter(map(len, words), np.int64, len(words)) // packed_ids.itemsize)
+        values, count = unpack([b"", *hot_ids.value])
+        first = np.cumsum(count) - count
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             out = []
             for packed, others in zip(batch.column("codes").to_pylist(), batch.column("others")):
@@ -240,11 +244,9 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
                 begin, n = first[c], count[c]
                 if others.is_valid:
                     o = others.values
-                    at, own = o.field("place").to_numpy(), o.field("ids")
-                    edges = own.offsets.to_numpy()
-                    tail = own.values.to_numpy()
-                    n[at] = np.diff(edges)
-                    begin[at] = -1 - edges[:-1]
+                    at = o.field("place").to_numpy()
+                    tail, n[at] = unpack(o.field("ids").to_pylist())
+                    begin[at] = -1 - np.cumsum(n[at]) + n[at]
                 ends = np.cumsum(n)
                 total = int(ends[-1]) if len(ends) else 0
                 offset = np.arange(total) - np.repeat(ends - n, n)
@@ -255,7 +257,7 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
                     result[~inner] = values[where[~inner] + offset[~inner]]
                     result[inner] = tail[-1 - where[inner] + offset[inner]]
                 else:
-                    result = values[where + offset]
+                    result = values[where + offset].astype(np.int32)
                 out.append(result)
             yield batch_of(batch.column("doc"), out)
 
