@@ -1,8 +1,10 @@
 """Decoded CSV export and taxpayer extracts."""
 
 import glob
+import os
 
 import pandas as pd
+import pytest
 
 from compare import assert_same, duck
 from tradeflow.plans import exports, jobs
@@ -20,6 +22,16 @@ def test_declaration_export_rows_and_csv(spark, sf001):
     assert list(csv.columns) == exports.EXPORT_COLUMNS and len(csv) == rows.count() <= 50_000
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_wide_export_writes_every_line(spark, data_root_dir, folder):
+    folder = str(data_root_dir / folder)
+    rows = jobs.declaration_export_wide(spark, folder)
+    assert_same(rows, duck(folder, exports.DECLARATION_EXPORT_WIDE_SQL))
+    written = max(glob.glob(f"{shared_dir(spark)}/tradeflow/declaration_export_wide/*/csv"), key=os.path.getmtime)
+    csv = spark.read.option("header", True).option("multiLine", True).option("escape", '\\').csv(written)
+    assert csv.columns == rows.columns and csv.count() == rows.count()
+
+
 def test_export_limit_is_applied(spark):
     from pyspark.sql import functions as F
     decl = spark.range(120).select(F.col("id").cast("string").alias("NUMENCRIPTADO"), F.lit(None).cast("date").alias("fecha"),

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tradeflow.operators.filters import Drill, ImportFilter, split_terms
+from tradeflow.operators.joins import small_side
 from tradeflow.plans import summary
 
 COLS = ("NUMENCRIPTADO string, ARANC_NAC string, NUM_UNICO_IMPORTADOR string, fecha date, ano int, "
@@ -108,6 +109,21 @@ def test_drill_translates_label_to_code(lines, dictionary):
     assert kept(Drill("Section", "Textiles").apply(lines, dictionary)) == ["1", "2", "3", "4", "5"]
 
 
+def test_drill_returns_the_lines_behind_the_bar(lines, dictionary):
+    assert kept(Drill("CODCOMUN", "VALPARAÍSO").apply(lines, dictionary)) == ["2", "3"]      # 05101 and 5101 share the bar
+    assert kept(Drill("CODCOMUN", None).apply(lines, dictionary)) == ["4"]
+    assert kept(Drill("PRODUCTO", "manzana").apply(lines, dictionary)) == ["1", "3"]
+
+
+def test_broadcast_check_sees_a_table_that_grew(spark, tmp_path):
+    path = str(tmp_path / "grows")
+    plan = lambda: small_side(spark.read.parquet(path), 10)._jdf.queryExecution().analyzed().toString()
+    spark.range(5).write.parquet(path)
+    assert "ResolvedHint" in plan()
+    spark.range(20).write.mode("append").parquet(path)
+    assert "ResolvedHint" not in plan()
+
+
 def test_kpis_goldens(spark):
     m = spark.createDataFrame([("2024-01", 1000.0, 100.0), ("2024-02", 2000.0, 200.0)], "mes string, cif double, qty double")
     r = summary.kpis(m).first()

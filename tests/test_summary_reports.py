@@ -18,6 +18,7 @@ CASES = [
     (jobs.cost_breakdown, summary.COST_BREAKDOWN_SQL),
     (jobs.by_section, summary.BY_SECTION_SQL),
     (jobs.product_hierarchy, summary.PRODUCT_HIERARCHY_SQL),
+    (jobs.product_hierarchy_rollup, summary.PRODUCT_HIERARCHY_ROLLUP_SQL),
     (jobs.effective_tariff, summary.EFFECTIVE_TARIFF_SQL),
     (jobs.avg_price_origin, summary.AVG_PRICE_ORIGIN_SQL),
     (jobs.avg_price_acquisition, summary.AVG_PRICE_ACQUISITION_SQL),

@@ -40,10 +40,10 @@ def test_codes_for_column(spark, sf001):
 def test_hierarchy_rollup_sums(spark, sf001):
     t = TableFolder(spark, sf001)
     r = summary.product_hierarchy_rollup(t.declarations, t.hs)
-    leaves = r.where("level = 2").agg(F.sum("cif")).first()[0]
-    tops = r.where("level = 0").agg(F.sum("cif")).first()[0]
-    mids = r.where("level = 1").agg(F.sum("cif")).first()[0]
+    leaves = r.where("level = 3").agg(F.sum("cif")).first()[0]
+    tops = r.where("level = 1").agg(F.sum("cif")).first()[0]
+    mids = r.where("level = 2").agg(F.sum("cif")).first()[0]
     assert leaves == pytest.approx(tops) and mids == pytest.approx(tops)
     by_sec = {x["section"]: x["cif"] for x in summary.by_section(t.declarations, t.hs).collect()}
-    for x in r.where("level = 0").collect():
+    for x in r.where("level = 1").collect():
         assert x["cif"] == pytest.approx(by_sec[x["section"]])

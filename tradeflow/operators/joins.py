@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 # anything beyond this many rows is joined without a broadcast hint.
 BROADCAST_MAX_ROWS = 200_000
 
-_fits: dict[tuple[int, int], bool] = {}
-
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, once per query plan and
-    session (remembered by the plan's semantic hash, so every report of a run
-    reuses the answer for the same dimension table).  A larger table is
-    returned unmarked: Spark plans a shuffle join, and AQE may still switch to
-    a broadcast at runtime from the measured size.
+    The check reads at most ``max_rows + 1`` rows, and does so on every call:
+    the files behind a plan may have grown since the last one.  A larger table
+    is returned unmarked: Spark plans a shuffle join, and AQE may still switch
+    to a broadcast at runtime from the measured size.
     """
-    key = (df.semanticHash(), max_rows)
-    fits = _fits.get(key)
-    if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
-        _fits[key] = fits
-    return F.broadcast(df) if fits else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

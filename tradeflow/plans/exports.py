@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.operators.decode import decode, names_for_few
+from tradeflow.operators.decode import decode, importer_names, names_for_few
 from tradeflow.plans.sql import WITH_DIMS, dict_join, label
-from tradeflow.session import materialize
+from tradeflow.session import materialize, stage
 
 EXPORT_COLUMNS = ["DD", "ARANC_NAC", "importer", "CIF_ITEM", "CANT_MERC", "PA_ORIG", "PA_ADQ", "CODCOMUN",
                   "VIA_TRAN", "DNOMBRE", "DMARCA"]
@@ -31,7 +31,25 @@ def declaration_export(decl: DataFrame, dictionary: DataFrame, registry_raw: Dat
     Returns the exported rows.
     """
     top = decl.orderBy(*export_order()).limit(limit).withColumn("importer_id", F.trim("NUM_UNICO_IMPORTADOR"))
-    out = names_for_few(top, registry_raw, limit, "importer_id", "importer")
+    rows = materialize(_decoded(names_for_few(top, registry_raw, limit, "importer_id", "importer"), dictionary, wide))
+    rows.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    return rows
+
+
+def export_all_declarations(decl: DataFrame, dictionary: DataFrame, registry: DataFrame, path: str) -> DataFrame:
+    """Write every line with the fifteen decoded columns of the wide export, as UTF-8 CSV files with a header.
+
+    ``path`` must not exist yet.  Each task writes its own file, so no step gathers the lines.
+    Returns the exported rows.
+    """
+    lines = decl.withColumn("importer_id", F.trim("NUM_UNICO_IMPORTADOR"))
+    rows = stage(_decoded(importer_names(lines, registry, "importer_id", "importer"), dictionary, wide=True), "export")
+    rows.write.option("header", True).option("encoding", "UTF-8").csv(path)
+    return rows
+
+
+def _decoded(out: DataFrame, dictionary: DataFrame, wide: bool) -> DataFrame:
+    """The columns of an export, codes as their labels; ``out`` has the importer's name already."""
     out = decode(out, "PA_ORIG", dictionary, "PAIS", out="l_orig")
     out = decode(out, "PA_ADQ", dictionary, "PAIS", out="l_adq")
     out = decode(out, "CODCOMUN", dictionary, "COMUNA", out="l_comuna", pad_to=5)
@@ -41,12 +59,10 @@ def declaration_export(decl: DataFrame, dictionary: DataFrame, registry_raw: Dat
         for c, d in WIDE_EXTRA.items():
             out = decode(out, c, dictionary, d, out=f"l_{c.lower()}")
             extra.append(F.col(f"l_{c.lower()}").alias(c))
-    rows = materialize(out.select(
+    return out.select(
         "DD", "ARANC_NAC", "importer", "CIF_ITEM", "CANT_MERC", F.col("l_orig").alias("PA_ORIG"),
         F.col("l_adq").alias("PA_ADQ"), F.col("l_comuna").alias("CODCOMUN"), F.col("l_via").alias("VIA_TRAN"),
-        "DNOMBRE", "DMARCA", *extra))
-    rows.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-    return rows
+        "DNOMBRE", "DMARCA", *extra)
 
 
 DECLARATION_EXPORT_SQL = WITH_DIMS + f""", T AS (SELECT * FROM L ORDER BY fecha ASC NULLS LAST, NUMENCRIPTADO,
@@ -62,6 +78,19 @@ LEFT JOIN (SELECT code, gloss FROM D WHERE dict_name = 'COMUNA') c2
   ON length(trim(T.CODCOMUN)) < 5 AND c2.code = lpad(trim(T.CODCOMUN), 5, '0')
 {dict_join('v', 'TRANSPORTE', 'T.VIA_TRAN')}"""
 
+DECLARATION_EXPORT_WIDE_SQL = WITH_DIMS + f"""
+SELECT L.DD, L.ARANC_NAC, coalesce(R.razon_social, trim(L.NUM_UNICO_IMPORTADOR)) AS importer, L.CIF_ITEM, L.CANT_MERC,
+  {label('o', 'L.PA_ORIG')} AS PA_ORIG, {label('a', 'L.PA_ADQ')} AS PA_ADQ,
+  coalesce(CASE WHEN c1.code IS NOT NULL THEN c1.gloss ELSE c2.gloss END, trim(L.CODCOMUN)) AS CODCOMUN,
+  {label('v', 'L.VIA_TRAN')} AS VIA_TRAN, L.DNOMBRE, L.DMARCA, {label('t', 'L.TPO_DOCTO')} AS TPO_DOCTO,
+  {label('e', 'L.PTO_EMB')} AS PTO_EMB, {label('d', 'L.PTO_DESEM')} AS PTO_DESEM, {label('u', 'L.ADU')} AS ADU
+FROM L LEFT JOIN R ON R.rut = trim(L.NUM_UNICO_IMPORTADOR)
+{dict_join('o', 'PAIS', 'L.PA_ORIG')} {dict_join('a', 'PAIS', 'L.PA_ADQ')} {dict_join('c1', 'COMUNA', 'L.CODCOMUN')}
+LEFT JOIN (SELECT code, gloss FROM D WHERE dict_name = 'COMUNA') c2
+  ON length(trim(L.CODCOMUN)) < 5 AND c2.code = lpad(trim(L.CODCOMUN), 5, '0')
+{dict_join('v', 'TRANSPORTE', 'L.VIA_TRAN')} {dict_join('t', 'OPERACION', 'L.TPO_DOCTO')}
+{dict_join('e', 'PUERTOS', 'L.PTO_EMB')} {dict_join('d', 'PUERTOS', 'L.PTO_DESEM')} {dict_join('u', 'ADUANA', 'L.ADU')}"""
+
 
 def export_extracts(extracts: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each named extract as Parquet below ``folder``; returns name -> path."""

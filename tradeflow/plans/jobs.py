@@ -29,16 +29,9 @@ from tradeflow.sources import dims as _dims
 from tradeflow.sources.tables import TableFolder
 
 
-_folders: dict[tuple[str, str], TableFolder] = {}
-
-
 def _t(spark: SparkSession, folder: str) -> TableFolder:
-    """The folder's tables, shared by every report of this Spark application (read plans are built once)."""
-    key = (spark.sparkContext.applicationId, folder)
-    t = _folders.get(key)
-    if t is None:
-        t = _folders[key] = TableFolder(spark, folder)
-    return t
+    """The folder's tables as they are now; every report lists the files anew."""
+    return TableFolder(spark, folder)
 
 
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +114,11 @@ def product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return summary.product_hierarchy(t.declarations, t.hs)
 
 
+def product_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return summary.product_hierarchy_rollup(t.declarations, t.hs)
+
+
 def effective_tariff(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return summary.effective_tariff(t.declarations, t.hs)
@@ -495,6 +493,12 @@ def declaration_export(spark: SparkSession, folder: str) -> DataFrame:
     return _exp.declaration_export(t.declarations, t.dictionary, t.registry_raw, path)
 
 
+def declaration_export_wide(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    path = f"{new_work_dir(spark, 'declaration_export_wide')}/csv"
+    return _exp.export_all_declarations(t.declarations, t.dictionary, t.registry, path)
+
+
 def taxpayer_extract_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three extracts; return the current-address extract as written."""
     t = _t(spark, folder)

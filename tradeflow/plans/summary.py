@@ -251,13 +251,17 @@ def product_hierarchy(decl: DataFrame, hs: DataFrame) -> DataFrame:
 
 
 def product_hierarchy_rollup(decl: DataFrame, hs: DataFrame) -> DataFrame:
-    """The product tree with its parent totals: one row per section, per (section, description) and per
-    code, ``level`` 0 (section) to 2 (code), from one ``rollup`` over the per-code sums."""
+    """The product tree with its parent totals: one row per section (level 1), per section and chapter
+    description (level 2) and per code (level 3), from one ``rollup`` over the per-code sums.
+
+    Columns of deeper levels are null.
+    """
     leaves = product_hierarchy(decl, hs)
     r = leaves.rollup("section", "hs_description", "ARANC_NAC").agg(
-        F.sum("cif").alias("cif"), F.grouping_id().alias("_g"))
-    level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 0)
-    return r.withColumn("level", level).where(F.col("level").isNotNull()).drop("_g")
+        F.min("example").alias("example"), F.sum("cif").alias("cif"), F.grouping_id().alias("_g"))
+    level = F.when(F.col("_g") == 0, 3).when(F.col("_g") == 1, 2).when(F.col("_g") == 3, 1)
+    return r.withColumn("level", level).where(F.col("level").isNotNull()).select(
+        "level", "section", "hs_description", "ARANC_NAC", F.when(F.col("level") == 3, F.col("example")).alias("example"), "cif")
 
 
 PRODUCT_HIERARCHY_SQL = WITH_DIMS + """
@@ -265,6 +269,12 @@ SELECT g.ARANC_NAC, H.section, H.hs_description, coalesce(g.nm, g.ARANC_NAC) AS
   SELECT ARANC_NAC, sum(CIF_ITEM) AS cif, min(DNOMBRE COLLATE "C") AS nm FROM L
   WHERE CIF_ITEM IS NOT NULL AND ARANC_NAC IS NOT NULL GROUP BY 1) g JOIN H ON H.chapter = substr(g.ARANC_NAC, 1, 2)"""
 
+PRODUCT_HIERARCHY_ROLLUP_SQL = f"""
+WITH P AS ({PRODUCT_HIERARCHY_SQL})
+SELECT 3 AS level, section, hs_description, ARANC_NAC, example, cif FROM P
+UNION ALL SELECT 2, section, hs_description, NULL, NULL, sum(cif) FROM P GROUP BY section, hs_description
+UNION ALL SELECT 1, section, NULL, NULL, NULL, sum(cif) FROM P GROUP BY section"""
+
 
 def effective_tariff(decl: DataFrame, hs: DataFrame) -> DataFrame:
     """CIF-weighted average ad-valorem rate per section, sections with a positive rate only.
