@@ -205,3 +205,15 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs, no_docs):
     rest = near_duplicates.remove_near_duplicates(odd_docs)
     assert sorted(r.doc_id or 0 for r in rest.collect()) == [0, 1, 2, 3, 4, 6, 7] and rest.columns == odd_docs.columns
     assert near_duplicates.similar_groups(no_docs).count() == 0
+
+
+def test_copies_of_one_text_are_linked_through_it(spark):
+    # Every copy has three other words changed: 0.90 similar to the original, 0.82 to most other copies.
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(300)]
+    texts = {}
+    for i in range(700):
+        places = {rng.randrange(k, k + 90) for k in (5, 105, 205)} if i != 350 else set()
+        texts[i] = " ".join(f"new{i}" if k in places else w for k, w in enumerate(original))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.similar_groups(frame).collect()} == {0}

@@ -5,7 +5,8 @@ Several orders of the signature sort the texts; texts that share a long prefix
 in one of them are candidates.  How long depends on the region: where many
 texts share a prefix, more of the signature is used, until a region is small
 enough to compare its members.  Candidates are confirmed on their full
-shingle sets, and links are closed to groups.
+shingle sets.  Texts that stay crowded at the longest prefix are compared with
+their whole crowd on the full sets.  Links are closed to groups.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ SHINGLE = 5                    # words
 SIMILARITY = 85                # percent: 100 * intersection >= 85 * union
 BINS = 192                     # signature length
 TREES = 24                     # sorted orders
-DEPTHS = (4, 6, 8, 11, 14)     # signature values that a region's texts share
-REGION = 96                    # texts compared with each other at most
+DEPTHS = (5, 7)                # signature values that a region's texts share; at 7, one pair in 10,000 of 0.85 shares none
+REGION = 96                    # texts of a region; those of larger ones form crowds
+PART_TEXTS = 4_000             # texts and shingles of a crowd that a task holds, twice
+PART_SHINGLES = 2_000_000
 LOOSE = 0.70                   # estimated similarity from which a pair is confirmed: 0.85 less six deviations
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -111,19 +114,20 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts of one region whose signatures agree in a LOOSE share; rows come sorted by region."""
+    """Pairs of texts of one region, but not of one crowd, whose signatures agree in a LOOSE share; rows come sorted by region."""
     rest = None
-    def pairs(region, ids, s):
+    def pairs(region, crowd, ids, s):
         for step in range(1, len(ids)):
-            same = np.flatnonzero(region[step:] == region[:-step])
-            if not len(same):
+            same = region[step:] == region[:-step]
+            if not same.any():
                 return
+            same = np.flatnonzero(same & (crowd[step:] != crowd[:-step]))
             for part in np.array_split(same, len(same) // 20_000 + 1):
                 close = part[(s[part] == s[part + step]).mean(axis=1) >= LOOSE]
                 a, b = ids[close], ids[close + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
     for batch in batches:
-        now = (batch.column("region").to_numpy(), batch.column("id").to_numpy(),
+        now = (*[batch.column(c).to_numpy() for c in ("region", "crowd", "id")],
                np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, BINS))
         if rest:
             now = tuple(np.concatenate(x) for x in zip(rest, now))
@@ -134,31 +138,79 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(*rest)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of ``texts`` (id, signature) that may be similar."""
+def find_regions(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where ``texts`` (id, signature) may have similar ones: regions (id, region) and crowds (id, crowd).
+
+    A crowd joins the texts of all regions that are too large at the longest prefix and have texts in common.
+    """
     levels = [f"p{d}" for d in DEPTHS]
     rows = texts.mapInArrow(_prefixes, ", ".join(["id long", *[f"{p} long" for p in levels]]))
     regions = None
     for depth, p in enumerate(levels):
-        counts = rows.groupBy(p).agg(F.count("*").alias("n")).where("n > 1")
-        last = p == levels[-1]
-        shared = rows.join(counts, p)
+        shared = rows.join(rows.groupBy(p).agg(F.count("*").alias("n")).where("n > 1"), p)
         if depth == 0:
             shared = stage(shared, "regions")       # few texts share a prefix with another one
-        fits = shared.where(F.col("n") <= REGION) if not last else shared
-        # Texts that agree all the way down are nearly equal: their region is dealt into parts by id.
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / REGION)) if last else F.lit(0)
-        found = fits.select("id", F.xxhash64(F.lit(depth), p, part).alias("region"))
-        if last:                                    # a common member keeps the parts together
-            head = fits.where(F.col("n") > REGION).groupBy(p, "n").agg(F.min("id").alias("id"))
-            found = found.union(head.select("id", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / REGION) - 1)).alias("k"), p)
-                                .select("id", F.xxhash64(F.lit(depth), p, "k").alias("region"))).distinct()
+        found = shared.where(F.col("n") <= REGION).select("id", F.xxhash64(F.lit(depth), p).alias("region"))
         regions = found if regions is None else regions.union(found)
         rows = shared.where(F.col("n") > REGION).drop("n")
-    members = regions.join(texts, "id").repartition("region").sortWithinPartitions("region")
+    heads = rows.groupBy(p).agg(F.min("id").alias("head"))
+    return regions, connected_components(rows.join(heads, p).select(F.col("id").alias("a"), F.col("head").alias("b"))).toDF("id", "crowd")
+
+
+def candidate_pairs(texts: DataFrame, regions: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Distinct pairs a < b of ``texts`` (id, signature) that may be similar and are not in one crowd."""
+    placed = texts.join(small_side(crowds, 2_000_000), "id", "left").withColumn("crowd", F.coalesce("crowd", "id"))
+    members = regions.join(placed, "id").repartition("region").sortWithinPartitions("region")
     return members.mapInArrow(_compare, "a long, b long").distinct()
 
 
+def _link_block(block: pa.Table) -> pa.Table:
+    """Links that connect all similar texts (id, shingles) of a block, each text reached once.
+
+    A text is compared with those that none before it has reached, so a group of copies costs little
+    more than reading it.
+    """
+    ids, shingle_lists = block.column("id").to_numpy(), block.column("shingles").combine_chunks()
+    sizes = shingle_lists.value_lengths().to_numpy()
+    codes = np.unique(shingle_lists.flatten().to_numpy(), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    own = lambda i: codes[ends[i] - sizes[i]:ends[i]]
+    rest, owner = codes, np.repeat(np.arange(len(ids)), sizes)
+    held, unseen, links = np.zeros(len(codes), bool), np.ones(len(ids), bool), []
+    for first in range(len(ids)):
+        todo = [first] if unseen[first] else []
+        unseen[first] = False
+        while todo:
+            i = todo.pop()
+            held[own(i)] = True
+            common = np.bincount(owner[held[rest]], minlength=len(ids))
+            held[own(i)] = False
+            new = np.flatnonzero(unseen & (100 * common >= SIMILARITY * (sizes[i] + sizes - common)))
+            if len(new):
+                unseen[new] = False
+                todo.extend(new)
+                links.append((np.full(len(new), ids[i]), ids[new]))
+                left = unseen[owner]
+                rest, owner = rest[left], owner[left]
+    a, b = (np.concatenate(x) for x in zip(*links)) if links else (ids[:0], ids[:0])
+    return pa.table({"a": a, "b": b})
+
+
+def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar texts of each crowd, found on their full ``sets`` (id, shingles).
+
+    A crowd is dealt into parts, and any two parts meet in one block, so no pair is left out.
+    """
+    members = crowds.join(sets, "id")
+    parts = F.greatest(F.least(F.lit(8), F.ceil(F.count("*") / 256)), F.ceil(F.count("*") / PART_TEXTS),
+                       F.ceil(F.sum(F.size("shingles")) / PART_SHINGLES)).cast("long")
+    dealt = (members.join(small_side(members.groupBy("crowd").agg(parts.alias("parts"))), "crowd")
+             .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or part != other"))
+    return (dealt.select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "shingles")
+            .groupBy("crowd", "low", "high").applyInArrow(_link_block, "a long, b long"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
@@ -171,8 +223,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Texts with the same set are one text from here on, named by the smallest id.
     known = measured.where("doc_id is not null and set_key is not null")
     texts = stage(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "texts")
-    pairs = stage(candidate_pairs(texts.select("id", "signature").dropDuplicates(["id"])), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts_by_id = texts.select("id", "signature").dropDuplicates(["id"])
+    regions, crowds = find_regions(texts_by_id)
+    pairs = stage(candidate_pairs(texts_by_id, regions, crowds), "candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("id")).distinct()
     sets = stage(map_texts(docs.join(small_side(ids, 2_000_000), "doc_id", "left_semi"), ["doc_id"], "shingles array<long>", _sets)
                  .select("doc.doc_id", "shingles"), "shingle-sets")
     links = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
@@ -180,7 +234,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .where(100 * F.col("common") >= SIMILARITY * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
     # An id with several texts links them.
     again = known.join(texts.select("set_key", "id"), "set_key").where("doc_id != id").select("doc_id", "id").distinct()
-    components = connected_components(links.union(again))
+    components = connected_components(links.union(crowd_links(crowds, sets.toDF("id", "shingles"))).union(again))
     return (measured.join(components, measured.doc_id == components.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
