@@ -1,10 +1,10 @@
 """Benchmark items in training documents, edited copies included.
 
-Three-word sequences of the benchmark are looked for in all documents.  How
-often each occurs in the corpus decides which of an item's sequences are rare
-enough to be seeds; seeds join document passages to items, and a
-Smith-Waterman alignment of the words scores each pair, so that changed,
-missing or added words lower the score instead of hiding the copy.
+Three-word sequences of the benchmark are looked for in all documents.  Each
+one that a text shares with an item is a seed, however frequent it is, since an
+edited copy may keep only frequent ones.  A Smith-Waterman alignment of the
+words around the seeds scores each pair, so that changed, missing or added
+words lower the score instead of hiding the copy.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,6 @@ class Contamination:
     """When a passage counts as a copy of a benchmark item."""
 
     min_score: float = 0.6        # share of the alignment score of an exact copy
-    common: float = 20.0          # a sequence so many times as frequent as the item's median one is no seed
 
 
 def words_of(text: str | None) -> list[str]:
@@ -53,66 +51,50 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _passages(grams: dict[tuple[str, ...], int], reach: int):
-    """Finds the parts of a text around benchmark sequences: their words, and the sequences in them."""
-    first = {g[0] for g in grams}
-
-    def of(texts: list) -> list:
-        out = []
-        for text in texts:
-            words, found = words_of(text), []
-            for i, w in enumerate(words):
-                if w in first and (g := grams.get(tuple(words[i:i + GRAM]))) is not None:
-                    if found and i - found[-1][1] <= reach:
-                        found[-1][1] = i
-                        found[-1][2].append((i, g))
-                    else:
-                        found.append([i, i, [(i, g)]])
-            out.append([{"start": (a := max(0, lo - reach)), "words": words[a:hi + reach + GRAM],
-                         "places": [i - a for i, _ in hits], "grams": [g for _, g in hits]} for lo, hi, hits in found])
-        return [out]
-    return lambda: of
-
-
-def _scores(items: dict[int, tuple[str, ...]], min_score: float):
-    """Aligns each item with the passage around its seeds; one row per copy."""
-    def score(frames):
+def best_copy(item: np.ndarray, text: np.ndarray, seeds: list[int], min_score: float) -> float:
+    """The best score of ``item`` around its ``seeds`` (ascending places in ``text``), 0 if none reaches ``min_score``."""
+    n, best, done = len(item), 0.0, 0
+    for seed in seeds:
+        if seed < done:          # a text can hold an item several times
+            continue
+        done = seed + n
+        part = text[max(0, seed - n):seed + 2 * n]
+        if np.isin(item, part).sum() >= max(min_score, best) * n:      # no score is above the share of words present
+            best = max(best, align(item, part))
+    return best if best >= min_score else 0.0
+
+
+def _copies(items: dict[int, tuple[str, ...]], min_score: float):
+    """Finds the items that a text holds, and their scores."""
+    def start():
         numbers = {w: n for n, w in enumerate(sorted({w for ws in items.values() for w in ws}), 1)}
         coded = {i: np.array([numbers[w] for w in ws]) for i, ws in items.items()}
-        for f in frames:
+        holders: dict[tuple[str, ...], list[int]] = {}
+        for i, ws in items.items():
+            for g in {ws[k:k + GRAM] for k in range(max(1, len(ws) - GRAM + 1))}:
+                holders.setdefault(g, []).append(i)
+        first = {g[0] for g in holders}
+
+        def of(texts: list) -> list:
             out = []
-            for doc_id, row, start, words, item, at in zip(f.doc_id, f.row, f.start, f["words"], f["item"], f["at"]):
-                whole = np.array([numbers.get(w, 0) for w in words])
-                n, todo = len(coded[item]), sorted(at)
-                while todo:          # a passage can hold an item several times
-                    lo = max(0, todo[0] - n)
-                    s = align(coded[item], whole[lo:todo[0] + 2 * n])
-                    if s >= min_score:
-                        out.append((doc_id, row, item, start + todo[0], s))
-                    todo = [x for x in todo if x >= todo[0] + n]
-            yield pd.DataFrame(out, columns=["doc_id", "row", "item", "word", "score"])
-    return score
+            for text in texts:
+                words, seeds = words_of(text), {}
+                for k, w in enumerate(words):
+                    if w in first:
+                        for i in holders.get(tuple(words[k:k + GRAM]), ()):
+                            seeds.setdefault(i, []).append(k)
+                whole = np.array([numbers.get(w, 0) for w in words]) if seeds else None
+                scores = {i: best_copy(coded[i], whole, at, min_score) for i, at in seeds.items()}
+                out.append([{"item": i, "score": float(s)} for i, s in scores.items() if s])
+            return [out]
+        return of
+    return start
 
 
 def _find(docs: DataFrame, items: dict[int, tuple[str, ...]], rule: Contamination) -> DataFrame:
     """Copies of one block of items (number to words) in all documents."""
-    spark = docs.sparkSession
-    sequences = {i: [ws[k:k + GRAM] for k in range(max(1, len(ws) - GRAM + 1))] for i, ws in items.items()}
-    grams = {g: n for n, g in enumerate(dict.fromkeys(g for gs in sequences.values() for g in gs))}
-    reach = max(len(ws) for ws in items.values())
-    passage = "struct<start:long,words:array<string>,places:array<int>,grams:array<int>>"
-    found = stage(map_texts(docs, ["doc_id"], f"passages array<{passage}>", _passages(grams, reach)).where("size(passages) > 0")
-                  .select("doc.doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode("passages").alias("part", "p"))
-                  .select("doc_id", "row", "part", "p.*"), "passages")
-    hits = found.select("row", "part", F.explode(F.arrays_zip("places", "grams")).alias("hit")).select("row", "part", "hit.*")
-    counts = hits.groupBy("grams").count()
-    of_item = spark.createDataFrame([(i, grams[g]) for i, gs in sequences.items() for g in set(gs)], "item long, grams int")
-    usual = of_item.join(counts, "grams").groupBy("item").agg(F.percentile("count", F.lit(0.5)).alias("usual"))
-    seeds = (of_item.join(counts, "grams").join(usual, "item").where(F.col("count") <= rule.common * F.col("usual"))
-             .select("item", "grams"))
-    pairs = (hits.join(small_side(seeds), "grams").groupBy("row", "part", "item").agg(F.collect_set("places").alias("at")))
-    return (found.select("doc_id", "row", "part", "start", "words").join(pairs, ["row", "part"]).drop("part")
-            .mapInPandas(_scores(items, rule.min_score), "doc_id long, row long, item long, word long, score double"))
+    return (map_texts(docs, ["doc_id"], "copies array<struct<item:long,score:double>>", _copies(items, rule.min_score))
+            .select("doc.doc_id", F.explode("copies").alias("copy")).select("doc_id", "copy.*"))
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
