@@ -54,7 +54,7 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, hits: Column, pattern: str) -> Column:
+def _matches(text: Column, hits: Column, pattern: str | Column) -> Column:
     """Turn the matches of a pattern into (start, end, value, before, after), in code points.
 
     Splitting by the same pattern gives the text between the matches, hence their places.
@@ -92,7 +92,7 @@ def mark(docs: DataFrame) -> DataFrame:
 
 
 def revealing_terms(marked: DataFrame, rule: Disclosure) -> DataFrame:
-    """Where a revealing term stands beside its value: row, start, end.
+    """Every place of a revealing term, beside its value or anywhere else: row, start, end.
 
     Counts are of different texts, so copies of one text are no evidence.
     """
@@ -123,15 +123,24 @@ def revealing_terms(marked: DataFrame, rule: Disclosure) -> DataFrame:
     total = marked.agg(F.count("*").alias("n_all"))
     identity = F.log2(F.col("n_all") / F.col("n_value"))
     revealed = 1 + F.log2(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))) / F.greatest(identity, F.lit(1.0))
-    telling = (both.join(everywhere, "term").join(of_value, "value").crossJoin(F.broadcast(total))   # one row
-               .where(revealed >= rule.min_share).select("value", "term"))
-    return words.join(telling, ["value", "term"]).select("row", "start", "end").distinct()
+    telling = stage(both.join(everywhere, "term").join(of_value, "value").crossJoin(F.broadcast(total))   # one row
+                    .where(revealed >= rule.min_share).select("term").distinct(), "privacy-telling")
+    # The terms as each text writes them make the pattern that finds them in it.
+    forms = (marked.select("row", F.explode(F.array_distinct(F.split(text, r"[^\p{L}]+"))).alias("form"))
+             .withColumn("term", F.lower("form")).join(small_side(telling), "term")
+             .groupBy("row").agg(F.array_join(F.collect_set("form"), "|").alias("forms")))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})"))
+    places = marked.select("row", "doc").join(forms, "row").select(
+        "row", F.explode(_matches(text, F.regexp_extract_all(text, pattern, F.lit(0)), pattern)).alias("at"))
+    return stage(places.select("row", "at.start", "at.end"), "privacy-places")
 
 
 def _with_terms(marked: DataFrame, rule: Disclosure) -> DataFrame:
     terms = revealing_terms(marked, rule).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias(TERM))
-    return marked.join(small_side(terms), "row", "left").withColumn(
-        TERM, F.coalesce(TERM, F.array().cast("array<struct<start:bigint,end:bigint>>")))
+    values = F.concat(*[F.transform(F.col(k), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))) for k in PATTERNS])
+    outside = lambda t: ~F.exists(values, lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"]))
+    return marked.join(small_side(terms), "row", "left").withColumn(        # a term within a value is hidden with it
+        TERM, F.coalesce(F.filter(TERM, outside), F.array().cast("array<struct<start:bigint,end:bigint>>")))
 
 
 def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
