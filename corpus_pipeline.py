@@ -12,6 +12,8 @@ from tradeflow.llm import bpe, decontamination, near_duplicates, privacy, toxici
 from tradeflow.llm.frames import prepare, read_table
 from tradeflow.session import stage
 
+SIMILARITY = 80          # percent of shared shingles from which documents are near duplicates
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not score as toxic."""
@@ -21,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     prepare(spark)
-    return near_duplicates.remove_near_duplicates(docs)
+    return near_duplicates.remove_near_duplicates(docs, SIMILARITY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ their whole crowd on the full sets.  Links are closed to groups.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,21 +27,34 @@ from tradeflow.operators.joins import small_side
 from tradeflow.session import stage
 
 SHINGLE = 5                    # words
-SIMILARITY = 85                # percent: 100 * intersection >= 85 * union
+SIMILARITY = 85                # percent, unless asked otherwise: 100 * intersection >= 85 * union
 BINS = 192                     # signature length
 TREES = 24                     # sorted orders
-DEPTHS = (5, 7)                # signature values that a region's texts share; at 7, one pair in 10,000 of 0.85 shares none
 REGION = 96                    # texts of a region; those of larger ones form crowds
 PART_TEXTS = 4_000             # texts and shingles of a crowd that a task holds, twice
 PART_SHINGLES = 2_000_000
-LOOSE = 0.70                   # estimated similarity from which a pair is confirmed: 0.85 less six deviations
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.RandomState(5)
-_ORDERS = [_random.permutation(BINS)[:DEPTHS[-1]] for _ in range(TREES)]
+_ORDERS = [_random.permutation(BINS) for _ in range(TREES)]
 _PROBES = _random.randint(0, BINS, (8 * BINS, BINS))
 
 
+def prefix_depths(similarity: int) -> list[int]:
+    """How many signature values the texts of a region share, at first and at most.
+
+    At the longest prefix, one pair in 10,000 of just this similarity (percent) shares none in any tree.
+    """
+    longest = int(math.log(1 - 1e-4 ** (1 / TREES)) / math.log(min(similarity, 99) / 100))
+    return sorted({max(1, longest - 2), max(1, longest)})
+
+
+def loose_share(similarity: int) -> float:
+    """Share of equal signature values from which a pair is confirmed: the similarity less six deviations."""
+    s = similarity / 100
+    return s - 6 * math.sqrt(s * (1 - s) / BINS)
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's five-word shingles.
 
@@ -98,23 +112,23 @@ def _sets():
     return lambda texts: [[shingles(t).view(np.int64) for t in texts]]
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterator[pa.RecordBatch], depths: list[int]) -> Iterator[pa.RecordBatch]:
     """For every text and tree: the hashes of its signature prefixes, shortest first."""
     for batch in batches:
         n = batch.num_rows
         s = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(n, BINS).astype(np.uint64)
         for tree, order in enumerate(_ORDERS):
             h, levels = np.full(n, tree + 1, np.uint64), []
-            for depth, column in enumerate(order, 1):
+            for depth, column in enumerate(order[:depths[-1]], 1):
                 h = (h ^ s[:, column]) * _MIX
                 h ^= h >> np.uint64(31)
-                if depth in DEPTHS:
+                if depth in depths:
                     levels.append(pa.array(h.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *levels], names=["id", *[f"p{d}" for d in DEPTHS]])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *levels], names=["id", *[f"p{d}" for d in depths]])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts of one region, but not of one crowd, whose signatures agree in a LOOSE share; rows come sorted by region."""
+def _compare(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts of one region, but not of one crowd, whose signatures agree in ``share``; rows come sorted by region."""
     rest = None
     def pairs(region, crowd, ids, s):
         for step in range(1, len(ids)):
@@ -123,7 +137,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return
             same = np.flatnonzero(same & (crowd[step:] != crowd[:-step]))
             for part in np.array_split(same, len(same) // 20_000 + 1):
-                close = part[(s[part] == s[part + step]).mean(axis=1) >= LOOSE]
+                close = part[(s[part] == s[part + step]).mean(axis=1) >= share]
                 a, b = ids[close], ids[close + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
     for batch in batches:
@@ -138,13 +152,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(*rest)
 
 
-def find_regions(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def find_regions(texts: DataFrame, similarity: int) -> tuple[DataFrame, DataFrame]:
     """Where ``texts`` (id, signature) may have similar ones: regions (id, region) and crowds (id, crowd).
 
     A crowd joins the texts of all regions that are too large at the longest prefix and have texts in common.
     """
-    levels = [f"p{d}" for d in DEPTHS]
-    rows = texts.mapInArrow(_prefixes, ", ".join(["id long", *[f"{p} long" for p in levels]]))
+    depths = prefix_depths(similarity)
+    levels = [f"p{d}" for d in depths]
+    rows = texts.mapInArrow(lambda batches: _prefixes(batches, depths), ", ".join(["id long", *[f"{p} long" for p in levels]]))
     regions = None
     for depth, p in enumerate(levels):
         shared = rows.join(rows.groupBy(p).agg(F.count("*").alias("n")).where("n > 1"), p)
@@ -157,14 +172,14 @@ def find_regions(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return regions, connected_components(rows.join(heads, p).select(F.col("id").alias("a"), F.col("head").alias("b"))).toDF("id", "crowd")
 
 
-def candidate_pairs(texts: DataFrame, regions: DataFrame, crowds: DataFrame) -> DataFrame:
+def candidate_pairs(texts: DataFrame, regions: DataFrame, crowds: DataFrame, similarity: int) -> DataFrame:
     """Distinct pairs a < b of ``texts`` (id, signature) that may be similar and are not in one crowd."""
     placed = texts.join(small_side(crowds, 2_000_000), "id", "left").withColumn("crowd", F.coalesce("crowd", "id"))
     members = regions.join(placed, "id").repartition("region").sortWithinPartitions("region")
-    return members.mapInArrow(_compare, "a long, b long").distinct()
+    return members.mapInArrow(lambda batches: _compare(batches, loose_share(similarity)), "a long, b long").distinct()
 
 
-def _link_block(block: pa.Table) -> pa.Table:
+def _link_block(block: pa.Table, similarity: int) -> pa.Table:
     """Links that connect all similar texts (id, shingles) of a block, each text reached once.
 
     A text is compared with those that none before it has reached, so a group of copies costs little
@@ -185,7 +200,7 @@ def _link_block(block: pa.Table) -> pa.Table:
             held[own(i)] = True
             common = np.bincount(owner[held[rest]], minlength=len(ids))
             held[own(i)] = False
-            new = np.flatnonzero(unseen & (100 * common >= SIMILARITY * (sizes[i] + sizes - common)))
+            new = np.flatnonzero(unseen & (100 * common >= similarity * (sizes[i] + sizes - common)))
             if len(new):
                 unseen[new] = False
                 todo.extend(new)
@@ -196,7 +211,7 @@ def _link_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+def crowd_links(crowds: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) that connect all similar texts of each crowd, found on their full ``sets`` (id, shingles).
 
     A crowd is dealt into parts, and any two parts meet in one block, so no pair is left out.
@@ -208,10 +223,10 @@ def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
              .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or part != other"))
     return (dealt.select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "shingles")
-            .groupBy("crowd", "low", "high").applyInArrow(_link_block, "a long, b long"))
+            .groupBy("crowd", "low", "high").applyInArrow(lambda block: _link_block(block, similarity), "a long, b long"))
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
     component_id is the smallest id linked with the document, directly or through others; kept marks
@@ -224,25 +239,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     known = measured.where("doc_id is not null and set_key is not null")
     texts = stage(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "texts")
     texts_by_id = texts.select("id", "signature").dropDuplicates(["id"])
-    regions, crowds = find_regions(texts_by_id)
-    pairs = stage(candidate_pairs(texts_by_id, regions, crowds), "candidates")
+    regions, crowds = find_regions(texts_by_id, similarity)
+    pairs = stage(candidate_pairs(texts_by_id, regions, crowds, similarity), "candidates")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("id")).distinct()
     sets = stage(map_texts(docs.join(small_side(ids, 2_000_000), "doc_id", "left_semi"), ["doc_id"], "shingles array<long>", _sets)
                  .select("doc.doc_id", "shingles"), "shingle-sets")
     links = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
              .withColumn("common", F.size(F.array_intersect("x", "y")))
-             .where(100 * F.col("common") >= SIMILARITY * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
+             .where(100 * F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
     # An id with several texts links them.
     again = known.join(texts.select("set_key", "id"), "set_key").where("doc_id != id").select("doc_id", "id").distinct()
-    components = connected_components(links.union(crowd_links(crowds, sets.toDF("id", "shingles"))).union(again))
+    components = connected_components(links.union(crowd_links(crowds, sets.toDF("id", "shingles"), similarity)).union(again))
     return (measured.join(components, measured.doc_id == components.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def remove_near_duplicates(docs: DataFrame) -> DataFrame:
+def remove_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group of ``docs``, the one with the smallest id; repeated rows of an id go too."""
-    dropped = similar_groups(docs.select("doc_id", "text")).where("not kept").select("doc_id").distinct()
+    dropped = similar_groups(docs.select("doc_id", "text"), similarity).where("not kept").select("doc_id").distinct()
     left = docs.join(small_side(dropped, 2_000_000), "doc_id", "left_anti").select(docs.columns)
     return left.where("doc_id is null").union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
 
