@@ -14,16 +14,20 @@ EXACT, FUZZY, STEM = 0, 1, 2
 
 
 class FuzzyTrie:
-    """Finds ``words`` with up to one edit (from ``min_fuzzy`` letters on) and words that begin with a stem."""
+    """Finds ``words`` and words that begin with one of ``stems``, up to one edit allowed from ``min_fuzzy`` letters on.
+
+    The last letter of a stem must be right, or else every stem would match as if it were a letter shorter.
+    """
 
     def __init__(self, words: Iterable[str], stems: Iterable[str] = (), min_fuzzy: int = 5):
+        self.min_fuzzy = min_fuzzy
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         self.stem: list[str | None] = [None]
         self.edits: list[int] = [0]             # edits that some term below the node allows
-        for terms, ends, own in ((words, self.term, 1), (stems, self.stem, 0)):
+        for terms, ends in ((words, self.term), (stems, self.stem)):
             for t in terms:
-                node, allowed = 0, own if len(t) >= min_fuzzy else 0
+                node, allowed = 0, int(len(t) >= min_fuzzy)
                 self.edits[0] = max(self.edits[0], allowed)
                 for c in t:
                     if c not in self.children[node]:
@@ -70,18 +74,21 @@ class FuzzyTrie:
 
     def find(self, word: str) -> tuple[str, int] | None:
         """(term, EXACT, FUZZY or STEM) for the best match of a word, or None."""
-        state = self.start
+        state, near = self.start, None
         for letter in word:
             step = self.steps[state]
             state = step[letter] if letter in step else step.setdefault(letter, self._step(state, letter))
             members = self.members[state]
             if not members:
-                return None
+                return near and (near, FUZZY)
             for node, e in members:
-                if e == 0 and self.stem[node]:
-                    return self.stem[node], STEM
+                if stem := self.stem[node]:
+                    if e == 0:
+                        return stem, STEM
+                    if letter == stem[-1] and len(stem) >= self.min_fuzzy:
+                        near = min(near or stem, stem)
         ends = [(e, self.term[node]) for node, e in members if self.term[node]] if word else []
         if not ends:
-            return None
+            return near and (near, FUZZY)
         e, term = min(ends)
         return term, FUZZY if e else EXACT

@@ -44,10 +44,11 @@ class ToxicityModel:
     words: tuple[str, ...]
     stems: tuple[str, ...]
     weights: tuple[float, ...]   # intercept first
+    forms: tuple[str, ...] = ()  # frequent words that begin with a stem, to know their misspellings
 
     def scorer(self):
         """A function from texts to probabilities, for one task."""
-        features = feature_function(self.words, self.stems)
+        features = feature_function(self.words, self.stems, self.forms)
         weights = np.array(self.weights)
 
         def score(texts: list) -> list:
@@ -70,9 +71,9 @@ def _abuse(text: str, start: int, end: int) -> float:
     return 1.0 - (0.6 if opened and closed else 0.0) - (0.4 if reported else 0.0)
 
 
-def feature_function(words: tuple[str, ...], stems: tuple[str, ...]):
+def feature_function(words: tuple[str, ...], stems: tuple[str, ...], forms: tuple[str, ...] = ()):
     """A function from a text to its FEATURES numbers; all 0 for a text without hits."""
-    trie, known = FuzzyTrie(words, stems), {}
+    trie, known = FuzzyTrie(words + forms, stems), {}
 
     def features(text: str | None) -> list[float]:
         text = (text or "").lower()
@@ -135,6 +136,12 @@ def choose_terms(rows: list[tuple[str, int, int]], rule: Training) -> tuple[tupl
     return tuple(t for t in top if t[-1] != "*"), tuple(t[:-1] for t in top if t[-1] == "*")
 
 
+def stem_forms(rows: list[tuple[str, int, int]], stems: tuple[str, ...]) -> tuple[str, ...]:
+    """The whole words among marking terms that begin with a chosen stem."""
+    known = set(stems)
+    return tuple(t for t, _, _ in rows if t[-1] != "*" and any(t[:k] in known for k in STEM_LETTERS))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Weights (intercept first) of an L2-penalised logistic regression, by Newton's method."""
     x = np.hstack([np.ones((len(x), 1)), x])
@@ -164,18 +171,20 @@ def train(docs: DataFrame, labels: DataFrame, rule: Training = Training()) -> To
               .where((F.col("toxic") >= rule.min_texts)
                      & (F.col("toxic") / (F.col("toxic") + F.col("other") + 1) >= rule.min_precision))
               .orderBy(F.desc("toxic"), "term").limit(20 * rule.max_terms))
-    words, stems = choose_terms([tuple(r) for r in counts.collect()], rule)
+    rows = [tuple(r) for r in counts.collect()]
+    words, stems = choose_terms(rows, rule)
+    forms = stem_forms(rows, stems)
 
     def measure(frames):
         import pandas as pd
-        features = feature_function(words, stems)
+        features = feature_function(words, stems, forms)
         for frame in frames:
             yield pd.DataFrame({"x": [features(t) for t in frame.text], "toxic": frame.toxic})
     measured = sample.mapInPandas(measure, "x array<double>, toxic int").toPandas()    # max_rows rows of six numbers
     if measured.empty:
         return ToxicityModel((), (), (-30.0,) + (0.0,) * FEATURES)
     weights = fit_logistic(np.array(measured.x.tolist()), measured.toxic.to_numpy(float))
-    return ToxicityModel(words, stems, tuple(map(float, weights)))
+    return ToxicityModel(words, stems, tuple(map(float, weights)), forms)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
