@@ -109,7 +109,10 @@ def _measure():
 
 
 def _sets():
-    return lambda texts: [[shingles(t).view(np.int64) for t in texts]]
+    def of(texts: list) -> list:
+        sets = [shingles(t) for t in texts]
+        return [[hashlib.md5(s.tobytes()).digest() for s in sets], [s.view(np.int64) for s in sets]]
+    return of
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], depths: list[int]) -> Iterator[pa.RecordBatch]:
@@ -235,21 +238,28 @@ def similar_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """
     measured = stage(map_texts(docs, ["doc_id"], "n_shingles long, set_key binary, signature binary", _measure)
                      .select("doc.doc_id", "n_shingles", "set_key", "signature"), "signatures")
-    # Texts with the same set are one text from here on, named by the smallest id.
+    # Texts with the same set are one text from here on, known by a number and named by the smallest id.
     known = measured.where("doc_id is not null and set_key is not null")
-    texts = stage(known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "texts")
-    texts_by_id = texts.select("id", "signature").dropDuplicates(["id"])
-    regions, crowds = find_regions(texts_by_id, similarity)
-    pairs = stage(candidate_pairs(texts_by_id, regions, crowds, similarity), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("id")).distinct()
-    sets = stage(map_texts(docs.join(small_side(ids, 2_000_000), "doc_id", "left_semi"), ["doc_id"], "shingles array<long>", _sets)
-                 .select("doc.doc_id", "shingles"), "shingle-sets")
+    texts = stage(known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+                  .withColumn("id", F.monotonically_increasing_id()), "texts")
+    signatures = texts.select("id", "signature")
+    regions, crowds = find_regions(signatures, similarity)
+    pairs = stage(candidate_pairs(signatures, regions, crowds, similarity), "candidates")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
+    names = stage(texts.drop("signature").join(small_side(asked, 2_000_000), "id"), "names")
+    sets = stage(map_texts(docs.join(small_side(names.select("doc_id").distinct(), 2_000_000), "doc_id", "left_semi"), ["doc_id"],
+                           "set_key binary, shingles array<long>", _sets)
+                 .select("doc.doc_id", "set_key", "shingles").join(small_side(names, 2_000_000), ["doc_id", "set_key"])
+                 .select("id", "shingles"), "shingle-sets")
     links = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
              .withColumn("common", F.size(F.array_intersect("x", "y")))
              .where(100 * F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
+    links = links.union(crowd_links(crowds, sets, similarity))
+    named = lambda end, new: small_side(names.select(F.col("id").alias(end), F.col("doc_id").alias(new)), 2_000_000)
+    links = links.join(named("a", "x"), "a").join(named("b", "y"), "b").select("x", "y").toDF("a", "b")
     # An id with several texts links them.
-    again = known.join(texts.select("set_key", "id"), "set_key").where("doc_id != id").select("doc_id", "id").distinct()
-    components = connected_components(links.union(crowd_links(crowds, sets.toDF("id", "shingles"), similarity)).union(again))
+    again = known.join(texts.select("set_key", F.col("doc_id").alias("id")), "set_key").where("doc_id != id").select("doc_id", "id").distinct()
+    components = connected_components(links.union(again))
     return (measured.join(components, measured.doc_id == components.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
