@@ -52,11 +52,7 @@ def declarations(lines: DataFrame) -> DataFrame:
     return base.selectExpr("*", "try_to_date(DD, 'ddMMyyyy') AS fecha", "try_cast(substring(DD, 5, 4) AS INT) AS ano")
 
 
-def amount_rejects(lines: DataFrame) -> DataFrame:
-    """Per file: number of amount cells holding text that is not a number (they load as null)."""
-    bad = [F.when(null_if_token(F.col(c)).isNotNull() & parse_amount(null_if_token(F.col(c))).isNull(), 1)
-           .otherwise(0) for c in AMOUNT_COLUMNS if c in lines.columns]
-    total = bad[0]
-    for b in bad[1:]:
-        total = total + b
-    return lines.groupBy("src_file").agg(F.sum(total).alias("amount_rejects"))
+def rejected_amounts(lines: DataFrame) -> F.Column:
+    """Number of a raw line's amount cells that hold text which is not a number (they load as null)."""
+    cells = [null_if_token(F.col(c)) for c in AMOUNT_COLUMNS if c in lines.columns]
+    return sum((F.when(c.isNotNull() & parse_amount(c).isNull(), 1).otherwise(0) for c in cells), F.lit(0))

@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeflow.functions import normalise_dd, null_if_token
 from tradeflow.operators.joins import small_side
-from tradeflow.operators.normalize import amount_rejects, declarations
+from tradeflow.operators.normalize import declarations, rejected_amounts
 from tradeflow.plans.sql import L_CTE
 from tradeflow.schema import DECLARATIONS_SCHEMA, declaration_columns
+from tradeflow.session import materialize, stage
 
 PARTITIONS = ["ano", "DD", "src_part"]
 UNDATED = "-"
@@ -55,29 +57,31 @@ def owners_path(ledger: str) -> str:
     return ledger.rstrip("/") + "_date_owners"
 
 
-def append_owners(written: DataFrame, ledger: str, mode: str = "append") -> None:
-    """Record the owner delivery of every date in ``written`` (lines that were written)."""
-    own = written.where(F.col("DD").isNotNull()).groupBy("DD").agg(F.max(F.struct("src_mtime", "src_file")).alias("_w"))
-    own.select("DD", "_w.src_mtime", "_w.src_file").coalesce(1).write.mode(mode).parquet(owners_path(ledger))
+def date_winners(figures: DataFrame) -> DataFrame:
+    """The last delivery, in (time, file name) order, of every date: DD and winner (src_mtime, src_file)."""
+    return figures.where(F.col("DD").isNotNull()).groupBy("DD").agg(F.max(F.struct("src_mtime", "src_file")).alias("winner"))
 
 
-def read_owners(spark: SparkSession, ledger: str, dates: list[str]) -> DataFrame | None:
-    """Current owner (latest delivery) of each of ``dates``; None when nothing was recorded yet."""
+def append_owners(winners: DataFrame, ledger: str, mode: str = "append") -> None:
+    """Record the owner delivery of every date of ``winners``."""
+    winners.select("DD", "winner.src_mtime", "winner.src_file").coalesce(1).write.mode(mode).parquet(owners_path(ledger))
+
+
+def read_owners(spark: SparkSession, ledger: str) -> DataFrame:
+    """Current owner (latest delivery) of every date written so far: DD and owner (src_mtime, src_file)."""
     path = owners_path(ledger)
-    if not _exists(spark, path):
-        return None
-    log = spark.read.schema(OWNER_SCHEMA).parquet(path).where(F.col("DD").isin(dates))
-    return log.groupBy("DD").agg(F.max(F.struct("src_mtime", "src_file")).alias("_own"))
+    log = spark.read.schema(OWNER_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], OWNER_SCHEMA)
+    return log.groupBy("DD").agg(F.max(F.struct("src_mtime", "src_file")).alias("owner"))
 
 
-def _epoch(ts) -> F.Column:
+def epoch_seconds(ts) -> F.Column:
     return (F.unix_micros(ts) / F.lit(1_000_000.0)).cast("double")
 
 
 def file_listing(lines: DataFrame) -> DataFrame:
     """Deliveries present in the raw lines: (archivo, mtime in epoch seconds, lines)."""
     return lines.groupBy("src_file", "src_mtime").agg(F.count("*").alias("lines")).select(
-        F.col("src_file").alias("archivo"), _epoch(F.col("src_mtime")).alias("mtime"), "lines")
+        F.col("src_file").alias("archivo"), epoch_seconds(F.col("src_mtime")).alias("mtime"), "lines")
 
 
 def text_file_listing(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
@@ -85,12 +89,12 @@ def text_file_listing(spark: SparkSession, folder: str, glob: str = "*.txt") ->
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
         .load(folder).select("path", "modificationTime")
     return files.select(F.url_decode(F.regexp_extract("path", "([^/]+)$", 1)).alias("archivo"),
-                        _epoch(F.col("modificationTime")).alias("mtime"), F.lit(None).cast("long").alias("lines"))
+                        epoch_seconds(F.col("modificationTime")).alias("mtime"), F.lit(None).cast("long").alias("lines"))
 
 
 def read_ledger(spark: SparkSession, path: str | None) -> DataFrame:
     """Current ledger: the latest row per file name of the append-only ledger log."""
-    if not path or not _exists(spark, path):
+    if not path or not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     log = spark.read.schema(LEDGER_SCHEMA).parquet(path)
     latest = F.max(F.struct("procesado", "mtime", "filas", "amount_rejects", "load_kind"))
@@ -98,7 +102,7 @@ def read_ledger(spark: SparkSession, path: str | None) -> DataFrame:
         "archivo", "_l.mtime", "_l.filas", "_l.procesado", "_l.amount_rejects", "_l.load_kind")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -110,21 +114,22 @@ def append_ledger(rows: DataFrame, path: str, kind: str | None = None) -> None:
     rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(path)
 
 
-def ledger_rows(lines: DataFrame) -> DataFrame:
-    """One ledger row per delivery of ``lines``: file name, time, line count, reject count, load time."""
-    per = lines.groupBy("src_file", "src_mtime").agg(F.count("*").alias("filas"))
-    rejects = _rejects_per_delivery(lines)
-    return per.join(rejects, ["src_file", "src_mtime"], "left").select(
-        F.col("src_file").alias("archivo"), _epoch(F.col("src_mtime")).alias("mtime"),
-        F.col("filas").cast("int").alias("filas"), F.current_timestamp().alias("procesado"),
-        F.coalesce("amount_rejects", F.lit(0)).cast("long").alias("amount_rejects"))
+def load_figures(lines: DataFrame) -> DataFrame:
+    """Lines and rejected amounts of every delivery and date: src_file, src_mtime, DD, lines, amount_rejects.
+
+    One read of the raw lines tells everything a load has to know about them: which delivery holds which date,
+    and what the ledger records.  The result, a few rows per delivery, is stored.
+    """
+    dated = lines.select("src_file", "src_mtime", normalise_dd(null_if_token(F.col("DD"))).alias("DD"), rejected_amounts(lines).alias("_bad"))
+    return stage(dated.groupBy("src_file", "src_mtime", "DD").agg(
+        F.count("*").alias("lines"), F.sum("_bad").cast("long").alias("amount_rejects")), "load-figures")
 
 
-def _rejects_per_delivery(lines: DataFrame) -> DataFrame:
-    keyed = lines.withColumn("_key", F.struct("src_file", "src_mtime"))
-    r = amount_rejects(keyed.drop("src_file").withColumnRenamed("_key", "src_file"))
-    return r.select(F.col("src_file.src_file").alias("src_file"), F.col("src_file.src_mtime").alias("src_mtime"),
-                    "amount_rejects")
+def ledger_rows(figures: DataFrame) -> DataFrame:
+    """One ledger row per delivery: file name, time, line count, load time, reject count."""
+    return figures.groupBy("src_file", "src_mtime").agg(F.sum("lines").alias("filas"), F.sum("amount_rejects").alias("amount_rejects")).select(
+        F.col("src_file").alias("archivo"), epoch_seconds(F.col("src_mtime")).alias("mtime"),
+        F.col("filas").cast("int").alias("filas"), F.current_timestamp().alias("procesado"), "amount_rejects")
 
 
 def amount_rejects_by_file(lines: DataFrame) -> DataFrame:
@@ -133,10 +138,9 @@ def amount_rejects_by_file(lines: DataFrame) -> DataFrame:
     Lets a load be checked before it runs; the full build records the same
     count in its ledger.  Columns: archivo, mtime, lines, amount_rejects.
     """
-    per = lines.groupBy("src_file", "src_mtime").agg(F.count("*").alias("lines"))
-    return per.join(_rejects_per_delivery(lines), ["src_file", "src_mtime"], "left").select(
-        F.col("src_file").alias("archivo"), _epoch(F.col("src_mtime")).alias("mtime"), "lines",
-        F.coalesce("amount_rejects", F.lit(0)).cast("long").alias("amount_rejects"))
+    return lines.withColumn("_bad", rejected_amounts(lines)).groupBy("src_file", "src_mtime").agg(
+        F.count("*").alias("lines"), F.sum("_bad").cast("long").alias("amount_rejects")).select(
+        F.col("src_file").alias("archivo"), epoch_seconds(F.col("src_mtime")).alias("mtime"), "lines", "amount_rejects")
 
 
 def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 def deliveries_of(lines: DataFrame, deliveries: DataFrame, keep: bool = True) -> DataFrame:
     """Lines belonging (``keep``) or not belonging to the listed deliveries (archivo, mtime)."""
     keys = small_side(deliveries.select(F.col("archivo").alias("_pf"), F.col("mtime").alias("_pm")))
-    cond = (F.col("src_file") == F.col("_pf")) & (_epoch(F.col("src_mtime")) == F.col("_pm"))
+    cond = (F.col("src_file") == F.col("_pf")) & (epoch_seconds(F.col("src_mtime")) == F.col("_pm"))
     return lines.join(keys, cond, "left_semi" if keep else "left_anti")
 
 
@@ -189,12 +193,12 @@ def read_table(spark: SparkSession, table: str, ledger: str | None = None) -> Da
     incremental or streamed delivery of the same file name are left out.
     """
     rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    if ledger and _exists(spark, ledger):
+    if ledger and path_exists(spark, ledger):
         retired = small_side(spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
                              .where(F.col("load_kind").isin(REPLACING_KINDS))
                              .groupBy("archivo").agg(F.max("mtime").alias("_rm")))
         rows = rows.join(retired, F.col("src_file") == F.col("archivo"), "left").where(
-            F.col("DD").isNotNull() | F.col("_rm").isNull() | (_epoch(F.col("src_mtime")) >= F.col("_rm")))
+            F.col("DD").isNotNull() | F.col("_rm").isNull() | (epoch_seconds(F.col("src_mtime")) >= F.col("_rm")))
     return rows.select(*declaration_columns())
 
 
@@ -211,34 +215,29 @@ def full_build(lines: DataFrame, table: str, ledger: str, year: int | None = Non
     delivery ledger rows written (with the count of unparseable amounts).
     """
     spark = lines.sparkSession
-    decl = _with_year(lines, year)
-    write_table(decl, table, dynamic=False, partitions=partitions)
-    append_owners(decl, ledger, mode="overwrite")
-    rows = ledger_rows(lines).withColumn("load_kind", F.lit("build"))
+    figures = load_figures(lines)
+    write_table(_with_year(lines, year), table, dynamic=False, partitions=partitions)
+    append_owners(date_winners(figures), ledger, mode="overwrite")
+    rows = ledger_rows(figures).withColumn("load_kind", F.lit("build"))
     rows.write.mode("overwrite").parquet(ledger)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
-def winning_lines(decl: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """Lines that survive when deliveries are applied in (mtime, file) order.
+def lines_of(decl: DataFrame, winners: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines that survive a load: dated ones of their date's winner, undated ones of their file's last delivery.
 
-    Each dated line survives only if its delivery is the last one holding that
-    date; each undated line only if its delivery is the last one of that file
-    name (among ``deliveries`` (archivo, mtime) when given, else among the
-    lines).  The winners are small per-date / per-name aggregates joined back.
+    ``winners``: DD, winner (src_mtime, src_file).  ``files``: src_file, last (its src_mtime).  Both are small;
+    dates and files that they lack are left out.
     """
-    order = F.struct("src_mtime", "src_file")
-    dated = decl.where(F.col("DD").isNotNull())
-    win_d = small_side(dated.groupBy("DD").agg(F.max(order).alias("_w")))
-    keep_d = dated.join(win_d, "DD").where(F.struct("src_mtime", "src_file") == F.col("_w")).drop("_w")
-    undated = decl.where(F.col("DD").isNull())
-    if deliveries is not None:
-        last = deliveries.groupBy(F.col("archivo").alias("src_file")).agg(F.max("mtime").alias("_wm"))
-        keep_u = undated.join(small_side(last), "src_file").where(_epoch(F.col("src_mtime")) == F.col("_wm"))
-    else:
-        last = undated.groupBy("src_file").agg(F.max("src_mtime").alias("_wm"))
-        keep_u = undated.join(small_side(last), "src_file").where(F.col("src_mtime") == F.col("_wm"))
-    return keep_d.unionByName(keep_u.drop("_wm"))
+    dated = decl.join(small_side(winners.select("DD", "winner")), "DD").where(F.struct("src_mtime", "src_file") == F.col("winner"))
+    undated = decl.where(F.col("DD").isNull()).join(small_side(files.select("src_file", "last")), "src_file").where(
+        F.col("src_mtime") == F.col("last"))
+    return dated.drop("winner").unionByName(undated.drop("last"))
+
+
+def last_deliveries(figures: DataFrame) -> DataFrame:
+    """The last delivery of every file name: src_file, last (src_mtime)."""
+    return figures.groupBy("src_file").agg(F.max("src_mtime").alias("last"))
 
 
 def incremental_load(lines: DataFrame, table: str, ledger: str, years: list[int] | None = None,
@@ -259,13 +258,13 @@ def incremental_load(lines: DataFrame, table: str, ledger: str, years: list[int]
     pending = pending_files(listing, read_ledger(spark, ledger))
     if check_only:
         return pending
-    from tradeflow.session import materialize
     pending = materialize(pending)
     new_lines = deliveries_of(lines, pending)
-    winners = winning_lines(declarations(new_lines), pending)
-    write_table(winners, table, dynamic=True, partitions=partitions)
+    figures = load_figures(new_lines)
+    winners = date_winners(figures)
+    write_table(lines_of(declarations(new_lines), winners, last_deliveries(figures)), table, dynamic=True, partitions=partitions)
     append_owners(winners, ledger)
-    append_ledger(ledger_rows(new_lines), ledger, "incremental")
+    append_ledger(ledger_rows(figures), ledger, "incremental")
     return pending
 
 

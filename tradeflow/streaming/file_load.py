@@ -20,60 +20,65 @@ Writes are dynamic partition overwrites of the touched (ano, DD) partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeflow.operators.joins import small_side
 from tradeflow.operators.normalize import declarations
-from tradeflow.plans.loads import (LEDGER_SCHEMA, REPLACING_KINDS, _epoch, _exists, append_ledger, append_owners,
-                                   ledger_rows, read_owners, write_table)
+from tradeflow.plans.loads import (LEDGER_SCHEMA, REPLACING_KINDS, append_ledger, append_owners, date_winners, epoch_seconds,
+                                   last_deliveries, ledger_rows, lines_of, load_figures, path_exists, read_owners, write_table)
 from tradeflow.schema import LINE_COLUMNS
+from tradeflow.session import materialize
 from tradeflow.sources.text_files import CSV_OPTIONS, _schema, _with_source
 
 
 def apply_deliveries(lines: DataFrame, table: str, ledger: str, kind: str = "stream") -> None:
-    """Merge raw lines of one or more deliveries into the table (see module docstring)."""
+    """Merge raw lines of one or more deliveries into the table (see module docstring).
+
+    The lines are read twice: once for the figures that decide what is replaced, once to write them.
+    """
     spark = lines.sparkSession
-    decl = declarations(lines)
-    order = F.struct("src_mtime", "src_file")
-    dated = decl.where(F.col("DD").isNotNull())
-    incoming = dated.groupBy("DD").agg(F.max(order).alias("_in"))
-    # Dates of one micro-batch: bounded by the calendar days its files cover.
-    touched = [r["DD"] for r in incoming.select("DD").collect()]
-    owners = read_owners(spark, ledger, touched) if touched else None
-    if owners is not None:
-        incoming = incoming.join(small_side(owners), "DD", "left")
-    else:
-        incoming = incoming.withColumn("_own", F.lit(None).cast(incoming.schema["_in"].dataType))
-    winners = small_side(incoming.where(F.col("_own").isNull() | (F.col("_in") > F.col("_own"))).select("DD", "_in"))
-    keep_dated = dated.join(winners, "DD").where(order == F.col("_in")).drop("_in")
-
-    undated = decl.where(F.col("DD").isNull())
-    last_in = lines.groupBy("src_file").agg(F.max("src_mtime").alias("_m"))
-    if _exists(spark, ledger):
+    figures = load_figures(lines)
+    newer = F.col("owner").isNull() | (F.col("winner") > F.col("owner"))
+    winners = materialize(date_winners(figures).join(read_owners(spark, ledger), "DD", "left").where(newer).select("DD", "winner"))
+
+    files = last_deliveries(figures)
+    if path_exists(spark, ledger):
         seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("load_kind").isin(REPLACING_KINDS)) \
             .groupBy(F.col("archivo").alias("src_file")).agg(F.max("mtime").alias("_seen"))
-        last_in = last_in.join(small_side(seen), "src_file", "left")
-    else:
-        last_in = last_in.withColumn("_seen", F.lit(None).cast("double"))
-    newest = small_side(last_in.where(F.col("_seen").isNull() | (_epoch(F.col("_m")) > F.col("_seen")))
-                        .select("src_file", "_m"))
-    keep_undated = undated.join(newest, "src_file").where(F.col("src_mtime") == F.col("_m")).drop("_m")
+        files = files.join(seen, "src_file", "left").where(F.col("_seen").isNull() | (epoch_seconds(F.col("last")) > F.col("_seen")))
+
+    write_table(lines_of(declarations(lines), winners, files), table, dynamic=True)
+    append_owners(winners, ledger)
+    append_ledger(ledger_rows(figures), ledger, kind)
+
+
+def start_load(lines: DataFrame, checkpoint: str, *steps: Callable[[DataFrame], None],
+               available_now: bool = True) -> StreamingQuery:
+    """Start a stream that hands every micro-batch of raw ``lines`` to ``steps``, one after another.
+
+    The steps must allow a repeated batch: after a stop between two of them, the batch runs again.  A delivery
+    must arrive within one micro-batch, as a file does.  ``available_now`` processes everything present and
+    stops (a scheduled catch-up run); otherwise the query keeps polling.
+    """
+    def run(batch: DataFrame, _: int) -> None:
+        for step in steps:
+            step(batch)
 
-    written = keep_dated.unionByName(keep_undated)
-    write_table(written, table, dynamic=True)
-    append_owners(keep_dated, ledger)
-    append_ledger(ledger_rows(lines), ledger, kind)
+    writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_file_load(spark: SparkSession, source: str, table: str, ledger: str, checkpoint: str,
                     names: list[str] | None = None, files_per_batch: int = 50,
-                    available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+                    available_now: bool = True, glob: str | None = None,
+                    also: Sequence[Callable[[DataFrame], None]] = ()) -> StreamingQuery:
     """Start the stream over text files under ``source``; returns the running query.
 
-    ``available_now`` processes every file present and stops (a scheduled
-    catch-up run); otherwise the query keeps polling for new files.
+    ``also`` names further steps for every micro-batch, such as keeping a summary current
+    (``streaming.live_summary``).  See ``start_load`` for ``available_now``.
     """
     names = list(names or LINE_COLUMNS)
     reader = spark.readStream.schema(_schema(names)).options(**CSV_OPTIONS) \
@@ -81,7 +86,4 @@ def start_file_load(spark: SparkSession, source: str, table: str, ledger: str, c
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = _with_source(reader.csv(source), names)
-    writer = lines.writeStream.foreachBatch(lambda df, _id: apply_deliveries(df, table, ledger)) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_load(lines, checkpoint, lambda batch: apply_deliveries(batch, table, ledger), *also, available_now=available_now)
