@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ def clean_sql(c: str) -> str:
     return f"{v} AS `{c}`"
 
 
-def declarations(lines: DataFrame) -> DataFrame:
+def declarations(lines: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Normalise raw lines (``src_file``, ``src_mtime`` and the text columns).
 
+    ``more`` names further columns to keep after the usual ones, as delivered but for missing-value tokens.
+
     * every text cell equal to a missing-value token becomes null;
     * amounts with a decimal comma become double (unparseable text -> null);
     * ``DD`` is padded/cut to 8 digits or null; ``fecha`` is its date, null for
@@ -48,7 +52,7 @@ def declarations(lines: DataFrame) -> DataFrame:
     base = lines.selectExpr(
         "src_file", "src_mtime",
         "try_cast(nullif(regexp_extract(src_file, '([0-9]{4})', 1), '') AS INT) AS file_year",
-        *cols)
+        *cols, *[f"{_token_sql(c)} AS `{c}`" if t == "string" else f"`{c}`" for c, t in lines.select(*more).dtypes])
     return base.selectExpr("*", "try_to_date(DD, 'ddMMyyyy') AS fecha", "try_cast(substring(DD, 5, 4) AS INT) AS ano")
 
 

@@ -21,11 +21,14 @@ from tradeflow.plans import geo as _geo
 from tradeflow.plans import importers as _imp
 from tradeflow.plans import loads as _loads
 from tradeflow.plans import lookups as _lk
+from tradeflow.plans import packages as _pack
 from tradeflow.plans import products as _prod
 from tradeflow.plans import searches as _s
 from tradeflow.plans import summary
 from tradeflow.session import new_work_dir
+from tradeflow.schema import LAYOUT, LINE_COLUMNS
 from tradeflow.sources import dims as _dims
+from tradeflow.sources.delivered_lines import split_lines
 from tradeflow.sources.tables import TableFolder
 
 
@@ -460,6 +463,21 @@ def declarations_incremental_load(spark: SparkSession, folder: str) -> DataFrame
     return _loads.read_table(spark, table, ledger)
 
 
+def full_layout_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lines delivered as text with all their fields, and return the table."""
+    t = _t(spark, folder)
+    work = new_work_dir(spark, "full_layout")
+    more = ["line_id", *[c for c in LAYOUT if c not in LINE_COLUMNS]]
+    lines = split_lines(t.read("delivery_text")).withColumn("line_id", _F.col("line_id").cast("string"))
+    _loads.full_build(lines, f"{work}/table", f"{work}/ledger", more=more)
+    return _loads.read_table(spark, f"{work}/table", f"{work}/ledger", more=more)
+
+
+def package_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _pack.package_manifest(split_lines(t.read("delivery_text")), t.dictionary)
+
+
 # ---- activities ---------------------------------------------------------------------------
 
 def _mapping(t: TableFolder) -> DataFrame:

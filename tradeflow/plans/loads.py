@@ -23,6 +23,8 @@ same result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,37 +188,40 @@ def write_table(decl: DataFrame, table: str, dynamic: bool = False, partitions:
     writer.parquet(table)
 
 
-def read_table(spark: SparkSession, table: str, ledger: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, table: str, ledger: str | None = None, more: Sequence[str] = ()) -> DataFrame:
     """The declarations table, columns in their usual order (partition values typed by the schema).
 
+    ``more`` names text columns that the table holds besides the usual ones (see ``full_build``).
+
     With ``ledger``, undated lines of deliveries superseded by a later
     incremental or streamed delivery of the same file name are left out.
     """
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    schema = T.StructType(TABLE_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in more])
+    rows = spark.read.schema(schema).parquet(table)
     if ledger and path_exists(spark, ledger):
         retired = small_side(spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
                              .where(F.col("load_kind").isin(REPLACING_KINDS))
                              .groupBy("archivo").agg(F.max("mtime").alias("_rm")))
         rows = rows.join(retired, F.col("src_file") == F.col("archivo"), "left").where(
             F.col("DD").isNotNull() | F.col("_rm").isNull() | (epoch_seconds(F.col("src_mtime")) >= F.col("_rm")))
-    return rows.select(*declaration_columns())
+    return rows.select(*declaration_columns(), *more)
 
 
-def _with_year(lines: DataFrame, year: int | None) -> DataFrame:
-    decl = declarations(lines)
+def _with_year(lines: DataFrame, year: int | None, more: Sequence[str] = ()) -> DataFrame:
+    decl = declarations(lines, more)
     return decl.withColumn("file_year", F.lit(year).cast("int")) if year is not None else decl
 
 
 def full_build(lines: DataFrame, table: str, ledger: str, year: int | None = None,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, more: Sequence[str] = ()) -> DataFrame:
     """Rebuild the table from every raw line (repeats kept) and write one ledger row per delivery.
 
-    ``year`` overrides the year taken from the file names.  Returns the per
-    delivery ledger rows written (with the count of unparseable amounts).
+    ``year`` overrides the year taken from the file names; ``more`` names columns of ``lines`` to keep besides
+    the usual ones.  Returns the per delivery ledger rows written (with the count of unparseable amounts).
     """
     spark = lines.sparkSession
     figures = load_figures(lines)
-    write_table(_with_year(lines, year), table, dynamic=False, partitions=partitions)
+    write_table(_with_year(lines, year, more), table, dynamic=False, partitions=partitions)
     append_owners(date_winners(figures), ledger, mode="overwrite")
     rows = ledger_rows(figures).withColumn("load_kind", F.lit("build"))
     rows.write.mode("overwrite").parquet(ledger)

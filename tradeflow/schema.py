@@ -21,6 +21,19 @@ AMOUNT_COLUMNS = ["CIF_ITEM", "CANT_MERC", "FOB", "FLETE", "SEGURO", "CIF", "PRE
 # The seven free-text fields that together describe the product.
 PRODUCT_COLUMNS = ["DNOMBRE", "DMARCA", "DVARIEDAD", "DOTRO1", "DOTRO2", "ATR_5", "ATR_6"]
 
+# Package slots of a line, and all fields of a delivered line in file order.
+PACKAGE_SLOTS = range(1, 9)
+LAYOUT = [
+    "NUMENCRIPTADO", "TPO_DOCTO", "ADU", "FORM", "DD", "FECACEP", "FEC_ALMAC", "FECTRA", "FECRETIRO", "NUM_UNICO_IMPORTADOR",
+    "CODCOMUN", "CODPAISCON", "PA_ORIG", "PA_ADQ", "VIA_TRAN", "PTO_EMB", "PTO_DESEM", "TPO_CARGA", "REG_IMP", "BCO_COM",
+    "CODORDIV", "FORM_PAGO", "MONEDA", "CL_COMPRA", "TOT_BULTOS",
+    *[f"{c}_BUL{i}" for i in PACKAGE_SLOTS for c in ("TPO", "CANT")],
+    "ID_BULTOS", "NUMACU", "ADU_DI", "NUM_DI", "FEC_DI", "TASA", "NCUOTAS", "PAGO_GRAV", "CODVISBUEN", "FOB", "FLETE", "SEGURO", "CIF",
+    "ARANC_NAC", "ARANC_ALA", *PRODUCT_COLUMNS, "MEDIDA", "CANT_MERC", "PRE_UNIT", "CIF_ITEM", "ADVAL_ALA", "ADVAL", "VALAD",
+    "VAL1", "VAL2", "VAL3", "VAL4", *[f"{c}OBS{i}" for i in range(1, 5) for c in ("COD", "DES")],
+    "MON_178", "MON_191", "MON_699",
+]
+
 # Cell values read as missing, besides empty text.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA"]
 
