@@ -7,7 +7,8 @@ import pytest
 
 from compare import assert_same
 from tradeflow.operators.filters import ImportFilter
-from tradeflow.plans import bundles, jobs
+from tradeflow.plans import bundles, distributions, jobs, summary
+from tradeflow.schema import PRODUCT_COLUMNS
 from tradeflow.sources.tables import TableFolder
 
 
@@ -15,23 +16,45 @@ from tradeflow.sources.tables import TableFolder
 def test_bundle_reports_equal_single_reports(spark, sf001, tab):
     t = TableFolder(spark, sf001)
     b = bundles.tab_reports(tab, t.declarations, jobs._dims_of(t))
-    try:
-        for name, df in b.reports.items():
-            single = getattr(jobs, name)(spark, sf001)
-            assert_same(df, single.toPandas())
-    finally:
-        b.close()
+    for name, df in b.reports.items():
+        single = getattr(jobs, name)(spark, sf001)
+        assert_same(df, single.toPandas())
 
 
 def test_bundle_with_filter(spark, sf001):
     t = TableFolder(spark, sf001)
     flt = ImportFilter(tariff_prefixes="84")
     b = bundles.tab_reports("Productos", t.declarations, jobs._dims_of(t), flt)
-    try:
-        s = b.reports["by_section"].collect()
-        assert len(s) == 1 and s[0]["section"] == t.hs.where("chapter = '84'").first()["section"]
-    finally:
-        b.close()
+    s = b.reports["by_section"].collect()
+    assert len(s) == 1 and s[0]["section"] == t.hs.where("chapter = '84'").first()["section"]
+    assert set(b.shared.columns) == {"ARANC_NAC", "CIF_ITEM", *PRODUCT_COLUMNS}
+
+
+@pytest.mark.parametrize("tab", [t for t in bundles.TABS if t != "Resumen"])
+def test_every_tab_runs_on_the_columns_it_keeps(spark, odd, tab):
+    t = TableFolder(spark, odd)
+    b = bundles.tab_reports(tab, t.declarations, jobs._dims_of(t), ImportFilter(tariff_prefixes="84,30"))
+    assert all(df.schema for df in b.reports.values())
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_filtered_countries_equal_reports_over_the_filtered_lines(spark, data_root_dir, which):
+    folder = str(data_root_dir / which)
+    t = TableFolder(spark, folder)
+    kept = t.declarations.where("(ARANC_NAC like '84%' or ARANC_NAC like '85%') and fecha between '2020-01-01' and '2025-12-31'")
+    singles = {"monthly_by_origin": summary.monthly_by_country(kept, t.dictionary, "PA_ORIG"),
+               "country_month_matrix_acquisition": summary.country_month_matrix(kept, t.dictionary, "PA_ADQ"),
+               "price_box_origin": distributions.price_box_origin(kept, t.dictionary, top_prices=10000)}
+    made = jobs.filtered_country_tab(spark, folder).toPandas()
+    assert set(made.report) == set(bundles.TABS["Paises"])
+    for name, df in singles.items():
+        expected = df.toPandas()
+        keys = [c for c in ("mes", "code", "label") if c in expected]
+        long = expected.melt(keys, var_name="measure")
+        assert len(long) > 5
+        part = made[made.report == name]
+        assert part.drop(columns=keys + ["report", "measure", "value"]).isna().all(axis=None)
+        assert_same(spark.createDataFrame(part[keys + ["measure", "value"]]), long)
 
 
 def test_bundle_summary_job(spark, sf001):

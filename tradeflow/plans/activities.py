@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.operators.decode import with_chapter
 from tradeflow.operators.joins import small_side
 from tradeflow.operators.similarity import cosine_to_reference, fit_reference
 from tradeflow.operators.topk import top_k_per_group
@@ -74,3 +75,26 @@ def activity_match_stats(mapping: DataFrame, examples: int = 3) -> DataFrame:
     return counts.join(ex, "section", "left").select(
         "section", "activities", (F.col("activities") / total.scalar()).alias("share"),
         F.coalesce(F.col("examples"), F.array().cast("array<string>")).alias("examples"))
+
+
+def importer_activity_check(decl: DataFrame, hs: DataFrame, activities: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Imports of every firm beside the tariff sections its declared activities belong to.
+
+    ``activities`` has rut and desc_actividad_economica, ``mapping`` the section of each activity.  A firm
+    may declare several activities, and several activities may share a section: sections are made distinct
+    per firm before they meet the imports, so no value is counted twice.  Columns: firm_id, cif, cif_declared
+    (the part in declared sections), main_section (largest, ties to the smaller name), main_declared.  Firms
+    without imports of a known chapter, or without a declared section, are left out.
+    """
+    sections = mapping.where(F.col("section") != UNSPECIFIED).select("activity", "section")
+    declared = (activities.join(sections, F.col("desc_actividad_economica") == F.col("activity"))
+                .select(F.trim("rut").alias("firm_id"), "section").distinct().withColumn("declared", F.lit(True)))
+    firm = F.split_part(F.regexp_replace("NUM_UNICO_IMPORTADOR", r"(?U)[\s.]", ""), F.lit("-"), F.lit(1))
+    imports = (with_chapter(decl.where(F.col("CIF_ITEM").isNotNull()), hs, "inner")
+               .groupBy(firm.alias("firm_id"), "section").agg(F.sum("CIF_ITEM").alias("cif")).where(F.col("firm_id") != ""))
+    both = imports.join(declared.select("firm_id").distinct(), "firm_id", "left_semi").join(declared, ["firm_id", "section"], "left")
+    is_declared = F.coalesce("declared", F.lit(False))
+    main = F.min_by(F.struct("section", is_declared.alias("declared")), F.struct(-F.col("cif"), F.col("section")))
+    return both.groupBy("firm_id").agg(
+        F.sum("cif").alias("cif"), F.sum(F.when(is_declared, F.col("cif")).otherwise(0.0)).alias("cif_declared"), main.alias("_m")).select(
+        "firm_id", "cif", "cif_declared", F.col("_m.section").alias("main_section"), F.col("_m.declared").alias("main_declared"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as _F
 
 from tradeflow.operators.filters import ImportFilter
 from tradeflow.plans import activities as _act
+from tradeflow.plans import chapter_suggestions as _chap
+from tradeflow.plans import corrections as _corr
 from tradeflow.plans import distributions as _dist
 from tradeflow.plans import exports as _exp
 from tradeflow.plans import geo as _geo
@@ -217,6 +219,12 @@ def industry_label(spark: SparkSession, folder: str) -> DataFrame:
     return _prod.industry_label(t.declarations, t.read("industry_headings"))
 
 
+def tariff_chapter_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest chapters for the lines since 2026, learned from all earlier ones."""
+    t = _t(spark, folder)
+    return _chap.chapter_suggestions(t.declarations, t.hs, _dt.date(2026, 1, 1))
+
+
 # ---- importers ------------------------------------------------------------------------------
 
 def registry_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,6 +471,10 @@ def declarations_incremental_load(spark: SparkSession, folder: str) -> DataFrame
     return _loads.read_table(spark, table, ledger)
 
 
+def date_replacement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return _corr.date_replacements(_t(spark, folder).declarations)
+
+
 def full_layout_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lines delivered as text with all their fields, and return the table."""
     t = _t(spark, folder)
@@ -490,6 +502,12 @@ def activity_section_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return _act.write_mapping(_mapping(t), f"{new_work_dir(spark, 'activity_mapping')}/mapping")
 
 
+def importer_activity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports of every firm beside the sections of its declared activities."""
+    t = _t(spark, folder)
+    return _act.importer_activity_check(t.declarations, t.hs, t.read("taxpayer_activities"), activity_section_mapping(spark, folder))
+
+
 def activity_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _act.activity_match_stats(_mapping(_t(spark, folder)))
 
@@ -537,10 +555,7 @@ def report_tab_bundle(spark: SparkSession, folder: str, tab: str = "Resumen") ->
     from tradeflow.plans.bundles import tab_reports
     t = _t(spark, folder)
     bundle = tab_reports(tab, t.declarations, _dims_of(t))
-    try:
-        summary_rows = [(tab, name, df.count(), ",".join(df.columns)) for name, df in bundle.reports.items()]
-    finally:
-        bundle.close()
+    summary_rows = [(tab, name, df.count(), ",".join(df.columns)) for name, df in bundle.reports.items()]
     return spark.createDataFrame(summary_rows, "tab string, report string, rows long, columns string")
 
 
@@ -548,8 +563,12 @@ def report_tab_bundle_rows(spark: SparkSession, folder: str, tab: str = "Resumen
     """Every row of every report of a tab, in long form (tab, report, row as JSON), written once as a table."""
     from tradeflow.plans.bundles import tab_reports, write_tab
     t = _t(spark, folder)
-    bundle = tab_reports(tab, t.declarations, _dims_of(t))
-    try:
-        return write_tab(bundle, new_work_dir(spark, "tab_bundle"))
-    finally:
-        bundle.close()
+    return write_tab(tab_reports(tab, t.declarations, _dims_of(t)), new_work_dir(spark, "tab_bundle"))
+
+
+def filtered_country_tab(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of the countries tab for machinery (chapters 84 and 85) imported from 2020 to 2025."""
+    from tradeflow.plans.bundles import tab_measures, tab_reports
+    t = _t(spark, folder)
+    chosen = ImportFilter(tariff_prefixes="84,85", date_from=_dt.date(2020, 1, 1), date_to=_dt.date(2025, 12, 31))
+    return tab_measures(tab_reports("Paises", t.declarations, _dims_of(t), chosen))
