@@ -31,3 +31,11 @@ def test_profile_of_import_lines(spark, sf001):
     assert r["dd_unreadable"] == dd
     nulls = duck(sf001, "SELECT count(*) - count(CIF_ITEM) AS n FROM import_lines").iloc[0]["n"]
     assert {x["column_name"]: x["nulls"] for x in rows}["CIF_ITEM"] == nulls
+
+
+def test_profile_shows_the_columns_of_the_file(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/import_lines.parquet").limit(50)
+    lines.drop("ADU").withColumn("NEW", lines.DD).union(lines.drop("ADU").withColumn("NEW", lines.DD)).write.parquet(f"{tmp_path}/import_lines.parquet")
+    out = {r["column_name"]: r for r in jobs.table_quality_profile(spark, str(tmp_path)).collect()}
+    assert out["ADU"]["present"] is False and out["NEW"]["present"] is True
+    assert out["DD"]["total_rows"] == 100 and out["DD"]["duplicate_rows"] >= 50

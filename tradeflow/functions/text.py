@@ -5,11 +5,8 @@ from __future__ import annotations
 import functools
 import unicodedata
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from tradeflow.schema import NULL_TOKENS, PRODUCT_COLUMNS
 
@@ -24,15 +21,15 @@ def _ascii_fold(text: str) -> str:
 
 
 @functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, str]:
+def _fold_tables() -> tuple[str, str, str, str]:
     """Tables derived from Unicode compatibility decomposition (NFKD).
 
     Returns (source chars, their single ASCII replacement, regex class of the
     chars whose decomposition keeps two or more ASCII characters, such as
-    ligatures).  Every other non-ASCII character decomposes to nothing ASCII
-    and is simply dropped.
+    ligatures, and these chars with their expansions as text).  Every other
+    non-ASCII character decomposes to nothing ASCII and is simply dropped.
     """
-    src, dst, multi = [], [], []
+    src, dst, multi = [], [], {}
     for cp in list(range(0x80, 0xD800)) + list(range(0xE000, 0x30000)):
         ch = chr(cp)
         folded = _ascii_fold(ch)
@@ -40,45 +37,22 @@ def _fold_tables() -> tuple[str, str, str]:
             src.append(ch)
             dst.append(folded)
         elif len(folded) > 1:
-            multi.append(ch)
+            multi[ch] = folded
     klass = "[" + "".join("\\x{%X}" % ord(ch) for ch in multi) + "]"
-    return "".join(src), "".join(dst), klass
-
-
-def _make_fold_udf():
-    """Vectorised exact NFKD fold; self-contained so workers need nothing but the standard library."""
-    def fold(s: pd.Series) -> pd.Series:
-        import unicodedata as ud
-        return s.map(lambda v: None if v is None else ud.normalize("NFKD", v).encode("ascii", "ignore").decode("ascii"))
-    return pandas_udf(fold, T.StringType())
+    return "".join(src), "".join(dst), klass, "\n".join(f"{ch}\t{folded}" for ch, folded in multi.items())
 
 
 def strip_accents(c: Column) -> Column:
-    """Decompose and drop every non-ASCII character inside the JVM: ``'ÑA'`` -> ``'NA'``.
-
-    Exact (same as NFKD + dropping non-ASCII) for every character whose
-    decomposition keeps at most one ASCII letter -- all accented letters.  A
-    multi-letter compatibility character (a ligature such as 'ﬁ', a fraction)
-    is dropped instead of expanded; ``strip_accents_exact`` handles those.
-    """
-    src, dst, _ = _fold_tables()
-    return F.regexp_replace(F.translate(c, src, dst), r"[^\x00-\x7F]", "")
-
-
-def strip_accents_exact(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Add ``out`` = exact NFKD fold of ``column`` with non-ASCII characters dropped.
+    """Decompose and drop every non-ASCII character: ``'ÑA'`` -> ``'NA'``, ``'ﬁn ½'`` -> ``'fin 12'``.
 
-    Rows holding a multi-letter compatibility character go through a
-    vectorised pandas UDF; every other row is folded by built-in functions in
-    the JVM.  (A UDF inside a CASE branch would still be evaluated for every
-    row, hence the split and union.)
+    The same as NFKD without its non-ASCII characters, in built-in functions.  The few characters that
+    stand for several letters are expanded one by one, in texts that hold one.
     """
-    _, _, multi = _fold_tables()
-    c = F.col(column)
-    needs = c.isNotNull() & c.rlike(multi)
-    rare = df.where(needs).withColumn(out, _make_fold_udf()(c))
-    common = df.where(~F.coalesce(needs, F.lit(False))).withColumn(out, strip_accents(c))
-    return common.unionByName(rare)
+    src, dst, klass, expansions = _fold_tables()
+    table = F.str_to_map(F.lit(expansions), F.lit("\n"), F.lit("\t"))
+    expanded = F.array_join(F.transform(F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0)),
+                                        lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
+    return F.regexp_replace(F.translate(F.when(c.rlike(klass), expanded).otherwise(c), src, dst), r"[^\x00-\x7F]", "")
 
 
 def match_key(c: Column) -> Column:

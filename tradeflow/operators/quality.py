@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions import normalise_dd, null_if_token
+from tradeflow.operators.joins import small_side
+from tradeflow.session import stage
 
 
 def profile(raw: DataFrame, expected: list[str], date_col: str = "DD") -> DataFrame:
@@ -18,8 +20,8 @@ def profile(raw: DataFrame, expected: list[str], date_col: str = "DD") -> DataFr
     dd_unreadable (non-null ``date_col`` whose normalised date does not exist).
 
     Null counts, totals, empty rows and unreadable dates come from one
-    aggregation pass; distinct rows from one grouped count whose map-side
-    combine collapses repeated rows before the shuffle.
+    aggregation pass.  Repeated rows are looked for by a hash: only rows whose
+    hash occurs again are compared in full.
     """
     cols = raw.columns
     types = dict(raw.dtypes)
@@ -33,7 +35,10 @@ def profile(raw: DataFrame, expected: list[str], date_col: str = "DD") -> DataFr
         figures.append(F.lit(None).cast("long").alias("dd_unreadable"))
     nulls = [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
     one = raw.agg(*figures, *nulls)
-    distinct_rows = raw.groupBy(*cols).count().agg(F.count("*").alias("d"))
+    hashed = raw.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
+    again = stage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-hashes")
+    groups = hashed.join(small_side(again), "_hash", "left_semi").groupBy("_hash", *[F.col(f"`{c}`") for c in cols]).agg((F.count("*") - 1).alias("more"))
+    repeated = groups.agg(F.coalesce(F.sum("more"), F.lit(0)).alias("d"))
     present = [F.struct(F.lit(c).alias("column_name"), F.lit(True).alias("present"),
                         F.lit(types[c]).alias("spark_type"), F.col(f"_n{i}").cast("long").alias("nulls"))
                for i, c in enumerate(cols)]
@@ -41,5 +46,5 @@ def profile(raw: DataFrame, expected: list[str], date_col: str = "DD") -> DataFr
                        F.lit(None).cast("string").alias("spark_type"), F.lit(None).cast("long").alias("nulls"))
               for c in expected if c not in cols]
     rows = one.select(F.explode(F.array(*present, *absent)).alias("p"), "total_rows", "empty_rows", "dd_unreadable")
-    return rows.select("p.*", "total_rows", (F.col("total_rows") - distinct_rows.scalar()).alias("duplicate_rows"),
+    return rows.select("p.*", "total_rows", repeated.scalar().alias("duplicate_rows"),
                        "empty_rows", F.col("dd_unreadable").cast("long").alias("dd_unreadable"))

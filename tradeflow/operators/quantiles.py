@@ -155,14 +155,15 @@ def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str]
     return out.drop("_all") if not keys else out
 
 
-def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
+def equal_width_histogram(df: DataFrame, value: str, bins: int = 50, times: str | None = None) -> DataFrame:
     """One row per non-empty bin of ``bins`` equal-width bins spanning [min, max] of ``value``.
 
     A value x falls in bin ``min(bins, 1 + floor((x - lo) / w))``; all values
-    are in bin 1 when the span is zero.  Columns: bin, bin_lo, bin_hi, n.
+    are in bin 1 when the span is zero.  ``times`` names a column that says how
+    often each value occurs (default: once).  Columns: bin, bin_lo, bin_hi, n.
     """
     x = F.col(value)
-    vals = df.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    vals = df.select(x.cast("double").alias("_x"), (F.col(times) if times else F.lit(1)).cast("long").alias("_n")).where(F.col("_x").isNotNull())
     # The span is one aggregate row; its two numbers enter the bin expression as literals.
     span = vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi")).first()
     if span is None or span["lo"] is None:
@@ -172,7 +173,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
     w = (hi - lo) / F.lit(bins)
     b = F.lit(1) if span["lo"] == span["hi"] else (
         F.least(F.lit(bins), (F.lit(1) + F.floor((F.col("_x") - lo) / w)).cast("int")))
-    counted = vals.select(b.cast("int").alias("bin")).groupBy("bin").agg(F.count("*").alias("n"))
+    counted = vals.select(b.cast("int").alias("bin"), "_n").groupBy("bin").agg(F.sum("_n").alias("n"))
     return counted.select(
         "bin",
         (lo + (F.col("bin") - 1) * w).alias("bin_lo"),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tradeflow.functions import parse_ddmmyyyy, ratio
 from tradeflow.operators.decode import decode
 from tradeflow.operators.quantiles import equal_width_histogram, exact_quantiles
-from tradeflow.session import keep_small, materialize, stage
+from tradeflow.operators.topk import text_rank, top_rows
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
+from tradeflow.session import keep_small, materialize, stage
 
 BINS = 50
 
@@ -50,7 +51,7 @@ def price_histogram(decl: DataFrame, top: int | None = 5000, bins: int = BINS) -
     prices = _positive_prices(decl)
     if top:
         # At most ``top`` rows: kept once so the later passes do not redo the scan.
-        prices = materialize(prices.orderBy(F.desc("price")).limit(top))
+        prices = materialize(top_rows(prices, [F.desc("price")], top, [-F.col("price")]))
     else:
         prices = stage(prices, "priced_lines")
     return equal_width_histogram(_below_p99(prices, bounded=bool(top)), "price", bins)
@@ -82,7 +83,8 @@ def price_box_origin(decl: DataFrame, dictionary: DataFrame, top_prices: int | N
     rows = decl.where(F.col("CIF_ITEM") > 0).select(
         "PA_ORIG", ratio(F.col("CIF_ITEM"), F.col("CANT_MERC")).alias("price")).where(F.col("price").isNotNull())
     if top_prices:
-        rows = materialize(rows.orderBy(F.desc("price"), F.asc_nulls_last("PA_ORIG")).limit(top_prices))
+        rows = materialize(top_rows(rows, [F.desc("price"), F.asc_nulls_last("PA_ORIG")], top_prices,
+                                    [-F.col("price"), text_rank(F.col("PA_ORIG"))]))
     else:
         rows = stage(rows, "priced_lines")
     kept = _below_p99(rows, bounded=bool(top_prices)).where(F.col("PA_ORIG").isNotNull())
@@ -122,8 +124,8 @@ PRICE_BOX_ORIGIN_FULL_SQL = _box_sql("")
 def dispatch_days(decl: DataFrame, bins: int = BINS) -> DataFrame:
     """Histogram of days from acceptance (FECACEP) to storage (FEC_ALMAC), kept between 0 and 364."""
     days = F.datediff(parse_ddmmyyyy(F.col("FEC_ALMAC")), parse_ddmmyyyy(F.col("FECACEP")))
-    d = decl.select(days.alias("days")).where(F.col("days").between(0, 364))
-    return equal_width_histogram(d, "days", bins)
+    d = decl.select(days.alias("days")).where(F.col("days").between(0, 364)).groupBy("days").agg(F.count("*").alias("lines"))
+    return equal_width_histogram(keep_small(d, 365), "days", bins, times="lines")
 
 
 DISPATCH_DAYS_SQL = L_CTE + f""", K AS (SELECT (TRY_STRPTIME(FEC_ALMAC, '%d%m%Y')::DATE - TRY_STRPTIME(FECACEP, '%d%m%Y')::DATE) AS price

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.operators.decode import decode, importer_names, names_for_few
+from tradeflow.operators.topk import NULLS_LAST, text_rank, top_rows
 from tradeflow.plans.sql import WITH_DIMS, dict_join, label
 from tradeflow.session import materialize, stage
 
@@ -21,16 +22,21 @@ def export_order() -> list:
             F.asc_nulls_last("DMARCA")]
 
 
+def export_ranks() -> list:
+    """Numbers that grow along ``export_order``: the date, then the beginning of the declaration number."""
+    return [F.coalesce(F.unix_date("fecha"), F.lit(NULLS_LAST)), text_rank(F.col("NUMENCRIPTADO"))]
+
+
 def declaration_export(decl: DataFrame, dictionary: DataFrame, registry_raw: DataFrame, path: str,
                        limit: int = 50_000, wide: bool = False) -> DataFrame:
     """Write up to ``limit`` lines (fixed order) with decoded countries, comuna, transport and importer names.
 
-    The ordered limit runs first as a per-task bounded top-k, so the decoding
+    The ordered limit runs first (see ``operators.topk.top_rows``), so the decoding
     joins and the registry lookup touch at most ``limit`` rows; the result is
     kept once (checkpoint) and written as one UTF-8 CSV file with a header.
     Returns the exported rows.
     """
-    top = decl.orderBy(*export_order()).limit(limit).withColumn("importer_id", F.trim("NUM_UNICO_IMPORTADOR"))
+    top = top_rows(decl, export_order(), limit, export_ranks()).withColumn("importer_id", F.trim("NUM_UNICO_IMPORTADOR"))
     rows = materialize(_decoded(names_for_few(top, registry_raw, limit, "importer_id", "importer"), dictionary, wide))
     rows.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
     return rows

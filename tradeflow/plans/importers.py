@@ -86,6 +86,30 @@ SELECT rut, razon_social FROM R WHERE contains(lower(rut), '0012') OR contains(l
 ORDER BY rut COLLATE "C" LIMIT 50"""
 
 
+GRAM = 3
+
+
+def write_search_index(registry: DataFrame, path: str) -> None:
+    """Write an index for ``indexed_search``: every entry under each three letters in a row of its id and name.
+
+    The index is sorted by these letters, so a search reads the few row groups that hold them.
+    """
+    def grams(text) -> F.Column:        # the last one has two letters, for terms of two
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1))), lambda i: F.substring(text, i, GRAM))
+
+    both = F.concat(grams(F.lower("rut")), F.coalesce(grams(F.lower("razon_social")), F.array().cast("array<string>")))
+    (registry.select(F.explode(F.array_distinct(both)).alias("gram"), "rut", "razon_social")
+     .repartitionByRange("gram", "rut").sortWithinPartitions("gram", "rut").write.parquet(path))
+
+
+def indexed_search(spark, path: str, term: str, limit: int = 50) -> DataFrame:
+    """The same entries as ``registry_search``, read from the index at ``path``."""
+    t = (term or "").strip().lower()
+    index = spark.read.parquet(path)
+    start = F.col("gram") == t[:GRAM] if len(t) >= GRAM else F.col("gram").startswith(t)
+    return registry_search(index.where(start).select("rut", "razon_social").distinct(), term, limit)
+
+
 def share_by_importer(decl: DataFrame, registry_raw: DataFrame, top: int = 30) -> DataFrame:
     """Share of all CIF by trimmed importer id, top 30, percent to 2 decimals, with registry names."""
     s = share_by(decl, F.trim("NUM_UNICO_IMPORTADOR"), top).withColumnRenamed("key", "importer_id")

@@ -9,6 +9,7 @@ that write (loads, exports) write below the session's shared folder
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce as _reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as _F
@@ -250,6 +251,14 @@ def registry_search(spark: SparkSession, folder: str) -> DataFrame:
     return _imp.registry_search(_t(spark, folder).registry, "0012")
 
 
+def registry_index_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the search index of the registry and look several terms up in it."""
+    path = f"{new_work_dir(spark, 'registry_index')}/grams"
+    _imp.write_search_index(_t(spark, folder).registry, path)
+    found = [_imp.indexed_search(spark, path, term).select(_F.lit(term).alias("term"), "*") for term in ("0012", "so", "Ltda")]
+    return _reduce(DataFrame.unionByName, found)
+
+
 def share_by_importer(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _imp.share_by_importer(t.declarations, t.registry_raw)
@@ -517,7 +526,7 @@ def activity_match_stats(spark: SparkSession, folder: str) -> DataFrame:
 def table_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     from tradeflow.operators.quality import profile
     from tradeflow.schema import EXPECTED_PROFILE_COLUMNS
-    return profile(_t(spark, folder).lines, EXPECTED_PROFILE_COLUMNS)
+    return profile(_t(spark, folder).read("import_lines"), EXPECTED_PROFILE_COLUMNS)
 
 
 # ---- exports ------------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions import product_text, ratio, strip_accents_exact
+from tradeflow.functions import product_text, ratio, strip_accents
 from tradeflow.operators.decode import decode, names_for_few
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
 from tradeflow.sources.dims import industry_labels
@@ -40,7 +40,7 @@ SELECT NUMENCRIPTADO, ARANC_NAC, CIF_ITEM, CANT_MERC,
 def plain_names(decl: DataFrame) -> DataFrame:
     """Distinct product names with accents removed (NFKD, non-ASCII dropped)."""
     names = decl.select("DNOMBRE").where(F.col("DNOMBRE").isNotNull()).distinct()
-    return strip_accents_exact(names, "DNOMBRE", "plain")
+    return names.withColumn("plain", strip_accents(F.col("DNOMBRE")))
 
 
 STRIP_ACCENTS_SQL = L_CTE + "SELECT DISTINCT DNOMBRE, strip_accents(DNOMBRE) AS plain FROM L WHERE DNOMBRE IS NOT NULL"

@@ -15,6 +15,7 @@ from tradeflow.operators.decode import decode, with_chapter
 from tradeflow.operators.joins import small_side
 from tradeflow.plans.sql import L_CTE, WITH_DIMS, dict_join, label
 from tradeflow.schema import DECODE_DICTIONARIES
+from tradeflow.session import materialize
 
 
 def _mes():
@@ -115,8 +116,9 @@ def country_month_matrix(decl: DataFrame, dictionary: DataFrame, column: str = "
     """
     base = decl.where(F.col("CIF_ITEM").isNotNull() & F.col("fecha").isNotNull() & F.col(column).isNotNull()) \
         .groupBy(F.col(column).alias("code"), _mes().alias("mes")).agg(F.sum("CIF_ITEM").alias("cif"))
-    lab = decode(base, "code", dictionary, DECODE_DICTIONARIES[column]) \
-        .groupBy("label", "mes").agg(F.sum("cif").alias("cif"))
+    # A cell per country and month: kept once, since labels, months and cells all come from it.
+    lab = materialize(decode(base, "code", dictionary, DECODE_DICTIONARIES[column])
+                      .groupBy("label", "mes").agg(F.sum("cif").alias("cif")))
     months = lab.agg(F.sort_array(F.collect_set("mes")).alias("m"))
     grid = lab.select("label").distinct().withColumn("mes", F.explode(months.scalar()))
     return grid.join(lab, ["label", "mes"], "left").select(
@@ -370,7 +372,7 @@ SELECT min(fecha) AS min_fecha, max(fecha) AS max_fecha, count(fecha) AS dated_r
 def section_options(decl: DataFrame, hs: DataFrame) -> DataFrame:
     """Sections and chapter descriptions whose chapter occurs among the lines' tariff codes."""
     chapters = decl.where(F.col("ARANC_NAC").isNotNull()).select(F.substring("ARANC_NAC", 1, 2).alias("chapter")).distinct()
-    return hs.join(small_side(chapters), "chapter", "left_semi").select("section", "hs_description")
+    return hs.join(small_side(materialize(chapters)), "chapter", "left_semi").select("section", "hs_description")
 
 
 SECTION_OPTIONS_SQL = WITH_DIMS + """
