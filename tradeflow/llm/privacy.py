@@ -12,6 +12,7 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +27,13 @@ from tradeflow.session import stage
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"[0-9](?:[\x20-]?+[0-9]){12,}+",        # shorter numbers are no cards, and texts may be full of them
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 TERM = "term"
-NEAR = 40            # characters before and after a value in which terms are looked for
+NEAR = 40            # characters before and after a value in which terms are looked for; one more shows a word cut there
+BLOCK = 256          # matches whose places are put together at a time
 WORD = r"\p{L}{3,}+"
 
 
@@ -54,25 +56,44 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _matches(text: Column, hits: Column, pattern: str | Column) -> Column:
     """Turn the matches of a pattern into (start, end, value, before, after), in code points.
 
-    Splitting by the same pattern gives the text between the matches, hence their places.
+    Splitting by the same pattern gives the text between the matches, hence their places.  Places are added up
+    in blocks: an array grows by copying, so one for all matches of a long text would take the square of
+    their number.
     """
     gaps = F.split(text, pattern, -1)
     items = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("value"),
                          F.slice(gaps, 2, F.size(hits)).alias("next"))
     kind = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
-    zero = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("found"))
+    zero = F.lit(0).cast("long")
 
     def add(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
         one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                       F.right(x["gap"], F.lit(NEAR)).alias("before"), F.left(x["next"], F.lit(NEAR)).alias("after"))
+                       F.right(x["gap"], F.lit(NEAR + 1)).alias("before"), F.left(x["next"], F.lit(NEAR + 1)).alias("after"))
         return F.struct(end.alias("at"), F.concat(acc["found"], F.array(one)).alias("found"))
 
-    return F.when(F.size(hits) > 0, F.aggregate(items, zero, add, lambda acc: acc["found"])).otherwise(F.array().cast(kind))
+    def begin(blocks: Column) -> Column:
+        """Each block with the place where it begins."""
+        length = lambda b: F.aggregate(b, zero, lambda n, x: n + F.length(x["gap"]) + F.length(x["value"]))
+        grow = lambda acc, n: F.struct((acc["at"] + n).alias("at"), F.concat(acc["starts"], F.array(acc["at"])).alias("starts"))
+        none = F.struct(zero.alias("at"), F.array().cast("array<bigint>").alias("starts"))
+        return F.arrays_zip(blocks.alias("block"), F.aggregate(F.transform(blocks, length), none, grow, lambda acc: acc["starts"]).alias("at"))
+
+    def placed(b: Column) -> Column:
+        return F.aggregate(b["block"], F.struct(b["at"].alias("at"), F.array().cast(kind).alias("found")), add, lambda acc: acc["found"])
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / BLOCK).cast("int"))
+    blocks = _let(items, lambda all_: F.transform(numbers, lambda i: F.slice(all_, i * BLOCK + 1, F.lit(BLOCK))))
+    return F.when(F.size(hits) > 0, F.flatten(F.transform(_let(blocks, begin), placed))).otherwise(F.array().cast(kind))
 
 
 def mark(docs: DataFrame) -> DataFrame:
@@ -101,11 +122,14 @@ def revealing_terms(marked: DataFrame, rule: Disclosure) -> DataFrame:
     values = marked.where(" or ".join(f"size({k}) > 0" for k in PATTERNS)).select(
         "row", F.xxhash64(text).alias("text_key"),
         F.explode(F.concat(*[F.transform(F.col(k), named(k)) for k in PATTERNS])).alias("v"))
-    sides = F.array(F.struct(F.col("v.at.before").alias("text"), (F.col("v.at.start") - F.length("v.at.before")).alias("from")),
-                    F.struct(F.col("v.at.after").alias("text"), F.col("v.at.end").alias("from")))
+    # ``cut`` is where a word may have been cut by the window: its first or last place, if the text goes on there.
+    before, after = F.col("v.at.before"), F.col("v.at.after")
+    sides = F.array(F.struct(before.alias("text"), (F.col("v.at.start") - F.length(before)).alias("from"), F.when(F.length(before) > NEAR, 0).alias("cut")),
+                    F.struct(after.alias("text"), F.col("v.at.end").alias("from"), F.when(F.length(after) > NEAR, NEAR + 1).alias("cut")))
     near = values.select("row", "text_key", F.concat_ws(":", "v.kind", "v.at.value").alias("value"), F.explode(sides).alias("side"))
-    words = near.select("row", "text_key", "value", F.col("side.from").alias("from"), F.explode(
+    words = near.select("row", "text_key", "value", F.col("side.from").alias("from"), F.col("side.cut").alias("cut"), F.explode(
         _matches(F.col("side.text"), F.regexp_extract_all("side.text", F.lit(WORD), F.lit(0)), WORD)).alias("w"))
+    words = words.where("cut is null or (w.start <> cut and w.end <> cut)")
     words = stage(words.select("row", "text_key", "value", F.lower("w.value").alias("term"),
                                (F.col("from") + F.col("w.start")).alias("start"), (F.col("from") + F.col("w.end")).alias("end")),
                   "privacy-terms")
@@ -114,11 +138,11 @@ def revealing_terms(marked: DataFrame, rule: Disclosure) -> DataFrame:
     both = stage(both, "privacy-pairs")
     if both.isEmpty():
         return words.select("row", "start", "end").limit(0)
-    # How many texts hold each candidate term, and each value, anywhere in the corpus.
-    terms = small_side(both.select("term").distinct())
-    everywhere = (marked.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(
-                      F.split(F.lower(text), r"[^\p{L}]+"))).alias("term"))
-                  .join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("n_term")))
+    # How many different texts hold each word, and each value: copies of a text are left to the first of them.
+    first = marked.groupBy(F.xxhash64(text).alias("text_key")).agg(F.min("row").alias("row")).select("row")
+    everywhere = (marked.select("row", text.alias("text")).join(first, "row", "left_semi")
+                  .select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+                  .groupBy("term").agg(F.count("*").alias("n_term")))
     of_value = words.select("value", "text_key").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     total = marked.agg(F.count("*").alias("n_all"))
     identity = F.log2(F.col("n_all") / F.col("n_value"))
