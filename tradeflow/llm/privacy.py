@@ -140,9 +140,9 @@ def revealing_terms(marked: DataFrame, rule: Disclosure) -> DataFrame:
         return words.select("row", "start", "end").limit(0)
     # How many different texts hold each word, and each value: copies of a text are left to the first of them.
     first = marked.groupBy(F.xxhash64(text).alias("text_key")).agg(F.min("row").alias("row")).select("row")
-    everywhere = (marked.select("row", text.alias("text")).join(first, "row", "left_semi")
-                  .select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("n_term")))
+    words_once = F.array_join(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), " ")       # shorter than the text on its way to the join
+    everywhere = (marked.select("row", words_once.alias("words")).join(first, "row", "left_semi")
+                  .select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
     of_value = words.select("value", "text_key").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     total = marked.agg(F.count("*").alias("n_all"))
     identity = F.log2(F.col("n_all") / F.col("n_value"))
