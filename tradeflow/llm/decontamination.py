@@ -4,7 +4,8 @@ Three-word sequences of the benchmark are looked for in all documents.  Each
 one that a text shares with an item is a seed, however frequent it is, since an
 edited copy may keep only frequent ones.  A Smith-Waterman alignment of the
 words around the seeds scores each pair, so that changed, missing or added
-words lower the score instead of hiding the copy.
+words lower the score instead of hiding the copy.  Items of one or two words
+are looked for as a whole.
 """
 
 from __future__ import annotations
@@ -68,24 +69,51 @@ def _copies(items: dict[int, tuple[str, ...]], min_score: float):
     """Finds the items that a text holds, and their scores."""
     def start():
         numbers = {w: n for n, w in enumerate(sorted({w for ws in items.values() for w in ws}), 1)}
-        coded = {i: np.array([numbers[w] for w in ws]) for i, ws in items.items()}
+        order = list(items)
+        coded = [np.array([numbers[w] for w in items[i]]) for i in order]
+        every, length = np.concatenate(coded), np.array([len(c) for c in coded])
+        begin = np.cumsum(length) - length
         holders: dict[tuple[str, ...], list[int]] = {}
-        for i, ws in items.items():
-            for g in {ws[k:k + GRAM] for k in range(max(1, len(ws) - GRAM + 1))}:
+        for i, name in enumerate(order):
+            ws = items[name]
+            for g in {ws[k:k + GRAM] for k in range(max(1, len(ws) - GRAM + 1))}:         # an item of fewer words is one sequence
                 holders.setdefault(g, []).append(i)
-        first = {g[0] for g in holders}
+        holders = {g: np.array(h) for g, h in holders.items()}
+        first, sizes = {g[0] for g in holders}, sorted({len(g) for g in holders})
+        present = np.zeros(len(numbers) + 1, bool)
+
+        def pairs(whole: np.ndarray, shared: dict[tuple[str, ...], list[int]]) -> dict[int, list[int]]:
+            """Items that the text may hold, and the places of the sequences they share.
+
+            A phrase may stand in very many items.  No score is above the share of an item's words that the
+            text has at all, and one pass over all items' words tells it, so only real candidates are looked at singly.
+            """
+            present[whole] = True
+            present[0] = False
+            able = np.add.reduceat(present[every], begin, dtype=np.int64) >= min_score * length
+            present[whole] = False
+            seeds: dict[int, list[int]] = {}
+            for g, places in shared.items():
+                for i in holders[g][able[holders[g]]].tolist():
+                    seeds.setdefault(i, []).extend(places)
+            return seeds
 
         def of(texts: list) -> list:
             out = []
             for text in texts:
-                words, seeds = words_of(text), {}
+                words, shared = words_of(text), {}
                 for k, w in enumerate(words):
                     if w in first:
-                        for i in holders.get(tuple(words[k:k + GRAM]), ()):
-                            seeds.setdefault(i, []).append(k)
-                whole = np.array([numbers.get(w, 0) for w in words]) if seeds else None
-                scores = {i: best_copy(coded[i], whole, at, min_score) for i, at in seeds.items()}
-                out.append([{"item": i, "score": float(s)} for i, s in scores.items() if s])
+                        for n in sizes:
+                            g = tuple(words[k:k + n])
+                            if g in holders and len(g) == n:
+                                shared.setdefault(g, []).append(k)
+                found = []
+                if shared:
+                    whole = np.array([numbers.get(w, 0) for w in words])
+                    scores = {i: best_copy(coded[i], whole, sorted(at), min_score) for i, at in pairs(whole, shared).items()}
+                    found = [{"item": order[i], "score": float(s)} for i, s in scores.items() if s]
+                out.append(found)
             return [out]
         return of
     return start
@@ -100,8 +128,8 @@ def _find(docs: DataFrame, items: dict[int, tuple[str, ...]], rule: Contaminatio
 def find_copies(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
     """Copies of ``benchmark`` (item_id, text) items in ``docs`` (doc_id, text): doc_id, item_id, score.
 
-    One row for each document and item, with the best score.  Null and empty texts have no copies, and
-    equal items are found alike.  The benchmark is a query set: it is taken in blocks of bounded size,
+    One row for each document and item, with the best score; rows with the same doc_id count as one document.
+    Null and empty texts have no copies, equal items are found alike, and texts are searched whole.  The benchmark is a query set: it is taken in blocks of bounded size,
     each against all documents.
     """
     texts = benchmark.where("item_id is not null").select("item_id", "text").distinct().orderBy("item_id", "text")
