@@ -187,6 +187,18 @@ def _results(new: str, function: Callable | None, definition: str) -> tuple[Stru
     return fields, batch_of
 
 
+def _packed(table: pa.Table, column: str) -> bytes:
+    """One column as Arrow bytes: a million words take a few megabytes of the driver this way, not hundreds."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.select([column]).schema) as out:
+        out.write_table(table.select([column]))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> list:
+    return pa.ipc.open_stream(data).read_all().column(0).to_pylist()
+
+
 def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: int = FREQUENT,
                  new: str = "ids array<int>", function: Callable | None = None) -> DataFrame:
     """Columns doc (struct of ``keep``) and ids, the encoding of ``docs.text``; a null text has no ids.
@@ -198,13 +210,13 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
     table, added = word_table(docs, definition), added_tokens(definition)
     hot = frequent_words(table, frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     context = docs.sparkSession.sparkContext         # no task needs both, so they travel apart
-    hot_words, hot_ids = context.broadcast(hot.column("word").to_pylist()), context.broadcast(hot.column("ids").to_pylist())
+    hot_words, hot_ids = context.broadcast(_packed(hot, "word")), context.broadcast(_packed(hot, "ids"))
     fields, batch_of = _results(new, function, definition)
 
     def lookup() -> Callable[[str | None], tuple[list[str], np.ndarray]]:
         return_memory()
         split = splitter(added)
-        place = {w: i for i, w in enumerate(hot_words.value, 1)}
+        place = {w: i for i, w in enumerate(_unpacked(hot_words.value), 1)}
 
         def codes(text: str | None) -> tuple[list[str], np.ndarray]:
             words = split(text)
@@ -235,7 +247,7 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
         return_memory()
         packed_ids = id_type(definition)
         unpack = lambda words: (np.frombuffer(b"".join(words), packed_ids), np.fromiter(map(len, words), np.int64, len(words)) // packed_ids.itemsize)
-        values, count = unpack([b"", *hot_ids.value])
+        values, count = unpack([b"", *_unpacked(hot_ids.value)])
         first = np.cumsum(count) - count
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             out = []
