@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -17,8 +16,6 @@ def spark():
     from tradeflow.session import create_session
     extra = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     s = create_session("local[*]", "tradeflow-tests", extra)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tradeflow-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -51,14 +51,16 @@ def shared_dir(spark: SparkSession) -> str:
     setting is required, since a machine-local folder is not visible to all
     executors.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        d = tempfile.mkdtemp(prefix="tradeflow-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+        # The setting itself cannot change in a running session; the context remembers the folder.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradeflow-"))
+        d = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(d)
     return d.rstrip("/")
 
 
