@@ -87,3 +87,19 @@ def test_duplicate_chapter_fails(spark):
         hs_categories(hs)
     ok = hs_categories(spark.createDataFrame([("7", "CH 07", "Veg")], "chapter string, hs_description string, section string"))
     assert ok.first()["chapter"] == "07"
+
+
+def test_lines_that_survive_are_found_in_one_read(spark, tmp_path):
+    """Made-up lines: delivery B replaces A's date, each file keeps its last undated lines."""
+    when = "timestamp'2024-01-01 00:00:0%d'"
+    rows = [("A", 1, "'05012024'"), ("A", 1, "'06012024'"), ("A", 1, "NULL"), ("B", 2, "'05012024'"), ("A", 3, "NULL"), ("A", 3, "NULL"), ("C", 4, "'07012024'")]
+    spark.sql("SELECT * FROM VALUES " + ", ".join(f"('{f}', {when % t}, {d})" for f, t, d in rows) + " AS t(src_file, src_mtime, DD)").write.parquet(
+        f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    winners = spark.sql(f"SELECT * FROM VALUES ('05012024', {when % 2}, 'B'), ('06012024', {when % 1}, 'A') AS t(DD, src_mtime, src_file)").selectExpr(
+        "DD", "struct(src_mtime, src_file) AS winner")
+    files = spark.sql(f"SELECT 'A' AS src_file, {when % 3} AS last")
+    kept = loads.lines_of(lines, winners, files)
+    assert sorted((r.src_file, r.src_mtime.second, r.DD or "") for r in kept.collect()) == [
+        ("A", 1, "06012024"), ("A", 3, ""), ("A", 3, ""), ("B", 2, "05012024")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count(" parquet") == 1
