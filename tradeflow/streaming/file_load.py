@@ -33,6 +33,8 @@ from tradeflow.schema import LINE_COLUMNS
 from tradeflow.session import materialize
 from tradeflow.sources.text_files import CSV_OPTIONS, _schema, _with_source
 
+FILES_PER_BATCH = 50
+
 
 def apply_deliveries(lines: DataFrame, table: str, ledger: str, kind: str = "stream") -> None:
     """Merge raw lines of one or more deliveries into the table (see module docstring).
@@ -72,7 +74,7 @@ def start_load(lines: DataFrame, checkpoint: str, *steps: Callable[[DataFrame],
 
 
 def start_file_load(spark: SparkSession, source: str, table: str, ledger: str, checkpoint: str,
-                    names: list[str] | None = None, files_per_batch: int = 50,
+                    names: list[str] | None = None, files_per_batch: int = FILES_PER_BATCH,
                     available_now: bool = True, glob: str | None = None,
                     also: Sequence[Callable[[DataFrame], None]] = ()) -> StreamingQuery:
     """Start the stream over text files under ``source``; returns the running query.
