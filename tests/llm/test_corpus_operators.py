@@ -1,12 +1,14 @@
 """The corpus operators against plain versions on small rows, odd ones included."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradeflow.llm import (bpe, decontamination, language_model, licenses, near_duplicates, neighbours, privacy, quality,
@@ -52,6 +54,29 @@ def test_words_are_cut_where_the_tokenizer_cuts():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_of_whole_batches_are_cut_where_the_tokenizer_cuts():
+    definition = bpe.read_definition()
+    tokenizer, split = bpe.load_tokenizer(definition), bpe.batch_splitter(bpe.added_tokens(definition))
+    rng = random.Random(3)
+    parts = [" ", " ", "\n", "a", "B", "'s", "é", "1", "!", "c", "\t", "\x85", "　", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choice(parts[:rng.choice([10, 14])]) for _ in range(rng.randint(0, 9))) for _ in range(5_000))]
+    seen = Counter()
+    for part, words, number in split(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})):
+        words = iter(words.to_pylist())
+        for text, n in zip(part.column("text").to_pylist(), number):
+            ids = [i for w in itertools.islice(words, int(n)) for i in tokenizer.encode(bpe.word_text(w), add_special_tokens=False).ids]
+            assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+            seen[text] += 1
+        assert next(words, None) is None
+    assert seen == Counter(texts)
+
+
+def test_rare_words_are_joined_before_the_texts_are_moved(spark, odd_docs):
+    """Else the shuffle files of both joins lie on disk together, more than the texts themselves take."""
+    encoded = bpe.encode_texts(odd_docs, bpe.read_definition(), ["doc_id"], frequent=2)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("Join ") == 1
+
+
 def test_language_model_equals_direct_counts(spark, no_docs):
     texts = {1: "a b a b c", 2: "a b", 3: "", 4: None, 5: "z"}
     pairs = {i: list(zip(["\n", *(t or "").split()], (t or "").split())) for i, t in texts.items()}

@@ -4,7 +4,9 @@ Texts repeat their words, so the tokenizer sees each distinct word once.  Texts
 are split where the tokenizer itself always splits, the distinct words are
 encoded into a table, and the ids are joined back by position: frequent words,
 a table of bounded size, inside the tasks that read the texts; all other words
-in a shuffled join.  Decoding looks every id up in the id-to-piece table.
+in a shuffled join, whose result is stored before the texts are put together, so
+that the shuffle files of both steps never lie on disk at once.  Decoding looks
+every id up in the id-to-piece table.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ import itertools
 import os
 import re
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -32,8 +34,7 @@ FREQUENT = 1_000_000          # words whose ids every task holds
 LONGEST = 64                  # characters of such a word; this and their number bound the broadcast
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-COUNTED = 250_000             # distinct words that a task counts before it hands them on
-SLICE = 500                   # texts whose ids a task puts together before it hands them on
+SLICE = 200                   # texts whose ids a task puts together before it hands them on
 
 # Unicode white space, apart from the blank and the line feed.
 _OTHER_SPACES = "\t\v\f\r\x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -41,7 +42,6 @@ _SPACE = " \n" + _OTHER_SPACES
 # A byte-level tokenizer always begins a new piece at a word with its leading blank and at a run of
 # white space, which leaves its last character to the word that follows.
 _WORD = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_PLAIN = re.compile(rf"[^{_SPACE}]+")
 # Words are kept without the blank that most of them begin with; this marks those kept as they are.
 _AS_IS = "\n\n"
 
@@ -81,15 +81,33 @@ def splitter(added: list[str]) -> Callable[[str], list[str]]:
             return []
         if any(a in text for a in added):
             return [w for i, p in enumerate(special.split(text)) for w in ([_AS_IS + p] if i % 2 else map(kept, _WORD.findall(p)))]
-        if (text[0] in " \n" or text[-1] in " \n" or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
-                or any(c in text for c in _OTHER_SPACES)):
-            return list(map(kept, _WORD.findall(text)))
-        words = text.replace("\n", " \n").split(" ")       # single blanks and line feeds only: the usual case
-        words[0] = _AS_IS + words[0]
-        return words
+        return list(map(kept, _WORD.findall(text)))
     return split
 
 
+def batch_splitter(added: list[str]) -> Callable[[pa.RecordBatch], Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]]:
+    """A function that cuts the column text of a batch into words like those of ``splitter``.
+
+    It parts the batch in two; each part comes with the words of all its texts in a row and the number in each text.
+    Texts with only single blanks and line feeds between words, the usual case, are cut by Arrow.
+    """
+    split = splitter(added)
+    unusual = "|".join([rf"^$|^[ \n]|[ \n]$|[ \n][ \n]|[{_OTHER_SPACES}]", *map(re.escape, added)])
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+        text = pc.fill_null(batch.column("text"), "")
+        others = pc.match_substring_regex(text, unusual)
+        usual = pc.invert(others)
+        if usual.true_count:
+            marked = pc.binary_join_element_wise(_AS_IS, pc.replace_substring(text.filter(usual), "\n", " \n"), "")
+            words = pc.split_pattern(marked, " ")
+            yield batch.filter(usual), words.flatten(), pc.list_value_length(words).to_numpy()
+        if others.true_count:
+            words = list(map(split, text.filter(others).to_pylist()))
+            yield batch.filter(others), pa.array(itertools.chain(*words), pa.string()), np.fromiter(map(len, words), np.int32, len(words))
+    return parts
+
+
 def pieces_of(tokenizer: Tokenizer) -> list[bytes]:
     """The id-to-piece table: the bytes each id stands for.
 
@@ -116,26 +134,28 @@ def id_type(definition: str) -> np.dtype:
     return np.min_scalar_type(len(load_pieces(definition)))
 
 
+def _objects(column: pa.Array | pa.ChunkedArray) -> list:
+    """Strings or bytes as Python objects, several times faster than ``to_pylist`` makes them."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _binary(edges: Sequence[int], data: np.ndarray) -> pa.Array:
+    """The pieces of the bytes of ``data`` between each edge and the next."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(np.array(edges, np.int32)), pa.py_buffer(data)])
+
+
 def word_table(docs: DataFrame, definition: str) -> DataFrame:
     """Every distinct word of ``docs.text`` once: word, n (occurrences) and ids (see ``id_type``)."""
     added = added_tokens(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
-        split, words = splitter(added), Counter()
-
-        def table() -> pa.RecordBatch:
-            order = sorted(words)           # neighbours alike: the shuffle compresses them better
-            return pa.RecordBatch.from_arrays([pa.array(order, pa.string()), pa.array(map(words.get, order), pa.int64())],
-                                              names=["word", "n"])
-
+        split = batch_splitter(added)
         for batch in batches:
-            for text in batch.column("text"):
-                words.update(split(text.as_py()))
-                if len(words) > COUNTED:
-                    yield table()
-                    words.clear()
-        yield table()
+            for _, words, _ in split(batch):
+                counts = words.value_counts()
+                table = pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], names=["word", "n"])
+                yield table.sort_by("word")         # neighbours alike: the shuffle compresses them better
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words without white space are encoded as one line: each begins with the only blank of its pieces."""
@@ -143,34 +163,32 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
         tokenizer = load_tokenizer(definition)
         begins, packed = np.array([piece.startswith(b" ") for piece in load_pieces(definition)]), id_type(definition)
         encoded = lambda texts: [np.array(e.ids, packed) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        with_ids = lambda words, ids: pa.RecordBatch.from_arrays([*words.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
+        with_ids = lambda words, ids: pa.RecordBatch.from_arrays([*words.columns, ids], names=["word", "n", "ids"])
         for batch in batches:
-            plain = np.array([_PLAIN.fullmatch(w.as_py()) is not None for w in batch.column("word")], bool)
-            usual, others = batch.filter(pa.array(plain)), batch.filter(pa.array(~plain))
+            spaced = pc.match_substring_regex(batch.column("word"), f"^$|[{_SPACE}]")
+            usual, others = batch.filter(pc.invert(spaced)), batch.filter(spaced)
             if usual.num_rows:
-                ids, = encoded([" " + " ".join(usual.column("word").to_pylist())])
-                edges = [*(np.flatnonzero(begins[ids]) * packed.itemsize).tolist(), ids.nbytes]
-                ids = ids.tobytes()
-                yield with_ids(usual, [ids[i:j] for i, j in itertools.pairwise(edges)])
+                ids, = encoded([" " + " ".join(_objects(usual.column("word")))])
+                yield with_ids(usual, _binary([*(np.flatnonzero(begins[ids]) * packed.itemsize), ids.nbytes], ids))
             if others.num_rows:
-                ids = encoded(list(map(word_text, others.column("word").to_pylist())))
-                yield with_ids(others, [x.tobytes() for x in ids])
+                ids = encoded(list(map(word_text, _objects(others.column("word")))))
+                yield with_ids(others, pa.array([x.tobytes() for x in ids], pa.binary()))
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stage(words.mapInArrow(encode, "word string, n long, ids binary"), "words")
+    return stage(words.mapInArrow(encode, "word string, n long, ids binary"), "words", "zstd")
 
 
-def frequent_words(table: DataFrame, most: int = FREQUENT) -> DataFrame:
-    """The most frequent words, at most ``most``: all those above a count that few enough words reach.
+def by_frequency(table: DataFrame, most: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
+    """The most frequent words, at most ``most``, and all others: a count that few enough words reach parts them.
 
-    Words of more than LONGEST characters are never among them.
+    Words of more than LONGEST characters are never among the frequent ones.
     """
-    table = table.where(F.length("word") <= LONGEST)
-    step = F.floor(F.log2("n") * 8)
-    reached = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()      # a few hundred rows
+    short, step = F.length("word") <= LONGEST, F.floor(F.log2("n") * 8)
+    reached = table.where(short).groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()      # a few hundred rows
     total = list(itertools.accumulate(r["count"] for r in reached))
     fits = [r.step for r, t in zip(reached, total) if t <= most]
-    return table.where(step >= (fits[-1] if fits else 1 << 30))
+    often = short & (step >= (fits[-1] if fits else 1 << 30))
+    return table.where(often), table.where(~often)
 
 
 def _results(new: str, function: Callable | None, definition: str) -> tuple[StructType, Callable]:
@@ -196,7 +214,7 @@ def _packed(table: pa.Table, column: str) -> bytes:
 
 
 def _unpacked(data: bytes) -> list:
-    return pa.ipc.open_stream(data).read_all().column(0).to_pylist()
+    return _objects(pa.ipc.open_stream(data).read_all().column(0))
 
 
 def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: int = FREQUENT,
@@ -208,38 +226,37 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
     its rows in the same order each time, as a stored table does.
     """
     table, added = word_table(docs, definition), added_tokens(definition)
-    hot = frequent_words(table, frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    hot, others = by_frequency(table, frequent)
+    hot = hot.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     context = docs.sparkSession.sparkContext         # no task needs both, so they travel apart
     hot_words, hot_ids = context.broadcast(_packed(hot, "word")), context.broadcast(_packed(hot, "ids"))
     fields, batch_of = _results(new, function, definition)
 
-    def lookup() -> Callable[[str | None], tuple[list[str], np.ndarray]]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+        """Parts of the batches with their words, the number of words in each text, and each word's place among the frequent, or 0."""
         return_memory()
-        split = splitter(added)
+        split = batch_splitter(added)
         place = {w: i for i, w in enumerate(_unpacked(hot_words.value), 1)}
-
-        def codes(text: str | None) -> tuple[list[str], np.ndarray]:
-            words = split(text)
-            return words, np.fromiter(map(place.get, words, itertools.repeat(0)), np.uint32, len(words))
-        return codes
+        for batch in batches:
+            for part, words, number in split(batch):
+                distinct = words.dictionary_encode()
+                codes = np.fromiter(map(place.get, _objects(distinct.dictionary), itertools.repeat(0)), np.uint32, len(distinct.dictionary))
+                yield part, words, number, codes[distinct.indices.to_numpy()]
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = lookup()
-        for batch in batches:
-            places, words = [np.empty(0, np.int64)], []
-            for text in batch.column("text"):
-                ws, c = codes(text.as_py())
-                places.append(np.flatnonzero(c == 0))
-                words += [ws[i] for i in places[-1]]
-            rows = np.repeat(batch.column("row").to_numpy(), [len(p) for p in places[1:]])
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.concatenate(places), pa.int32()), pa.array(words, pa.string())],
+        for part, words, number, codes in coded(batches):
+            at = np.flatnonzero(codes == 0)
+            text = np.repeat(np.arange(len(number)), number)[at]
+            place = (at - (np.cumsum(number) - number)[text]).astype(np.uint32)
+            place = _binary(range(0, place.nbytes + 1, place.itemsize), place)
+            yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(text)), place, words.take(pa.array(at))],
                                              names=["row", "place", "word"])
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = lookup()
-        for batch in batches:
-            packed = [zlib.compress(codes(t.as_py())[1].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("row"), pa.array(packed, pa.binary())],
+        for part, _, number, codes in coded(batches):
+            ends = np.cumsum(number).tolist()
+            packed = [zlib.compress(codes[i:j].view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for i, j in itertools.pairwise([0, *ends])]
+            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("row"), pa.array(packed, pa.binary())],
                                              names=["doc", "row", "codes"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,37 +266,31 @@ def encode_texts(docs: DataFrame, definition: str, keep: list[str], frequent: in
         unpack = lambda words: (np.frombuffer(b"".join(words), packed_ids), np.fromiter(map(len, words), np.int64, len(words)) // packed_ids.itemsize)
         values, count = unpack([b"", *_unpacked(hot_ids.value)])
         first = np.cumsum(count) - count
+        head = 4 // packed_ids.itemsize         # the place of a word stands before its ids
         for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
-            out = []
-            for packed, others in zip(batch.column("codes").to_pylist(), batch.column("others")):
-                c = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-                begin, n = first[c], count[c]
-                if others.is_valid:
-                    o = others.values
-                    at = o.field("place").to_numpy()
-                    tail, n[at] = unpack(o.field("ids").to_pylist())
-                    begin[at] = -1 - np.cumsum(n[at]) + n[at]
-                ends = np.cumsum(n)
-                total = int(ends[-1]) if len(ends) else 0
-                offset = np.arange(total) - np.repeat(ends - n, n)
-                where = np.repeat(begin, n)
-                if others.is_valid:
-                    inner = where < 0
-                    result = np.empty(total, np.int32)
-                    result[~inner] = values[where[~inner] + offset[~inner]]
-                    result[inner] = tail[-1 - where[inner] + offset[inner]]
-                else:
-                    result = values[where + offset].astype(np.int32)
-                out.append(result)
+            codes = [np.frombuffer(zlib.decompress(c), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                     for c in _objects(batch.column("codes"))]
+            ends = np.cumsum([0, *map(len, codes)])
+            codes = np.concatenate(codes)
+            begin, n = first[codes], count[codes]
+            others = batch.column("others")
+            tail, length = unpack(_objects(others.flatten()))
+            starts = np.cumsum(length) - length
+            at = tail[starts[:, None] + np.arange(head)].view(np.uint32).ravel()
+            at = at + np.repeat(ends[:-1], pc.fill_null(pc.list_value_length(others), 0).to_numpy())
+            begin[at], n[at] = len(values) + starts + head, length - head
+            last = np.concatenate([[0], np.cumsum(n)])
+            ids = np.concatenate([values, tail])[np.repeat(begin - last[:-1], n) + np.arange(last[-1])].astype(np.int32)
+            out = [ids[i:j] for i, j in itertools.pairwise(last[ends].tolist())]
             yield batch_of(batch.column("doc"), out)
 
     doc = StructField("doc", StructType([docs.schema[c] for c in keep]), False)
     row = F.monotonically_increasing_id().alias("row")
     packed = docs.select(F.struct(*keep).alias("doc"), row, "text").mapInArrow(
         known, StructType([doc, *StructType.fromDDL("row long, codes binary").fields]))
-    others = (docs.select(row, "text").mapInArrow(rare, "row long, place int, word string")
-              .join(table.select("word", "ids"), "word")
-              .groupBy("row").agg(F.collect_list(F.struct("place", "ids")).alias("others")))
+    found = stage(docs.select(row, "text").mapInArrow(rare, "row long, place binary, word string")
+                  .join(others.select("word", "ids"), "word").select("row", F.concat("place", "ids").alias("found")), "places", "zstd")
+    others = found.groupBy("row").agg(F.collect_list("found").alias("others"))
     return packed.join(others, "row", "left").select("doc", "codes", "others").mapInArrow(
         assemble, StructType([doc, *fields.fields]))
 
